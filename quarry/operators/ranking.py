@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.sources.storage import cut_lineage
+from quarry.sources.storage import cut_lineage, ship_package
 
 _PART = "_part"
 
@@ -39,6 +39,7 @@ def running_totals(
     so that every row has one position. Weights are summed as 64-bit integers.
     """
     names = list(weights)
+    ship_package(df.sparkSession)
     staged = df.select("*", *[weights[n].cast("long").alias(f"_w_{n}") for n in names])
     ranged = staged.repartitionByRange(_partitions(df, num_partitions), *order).sortWithinPartitions(*order)
     out_schema = T.StructType(

@@ -55,3 +55,29 @@ def local_path(path: str) -> str:
 
 def exists(path: str) -> bool:
     return os.path.exists(local_path(path))
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers (once per Spark context).
+
+    Operators that run Python on executors (``mapInPandas``) pickle references
+    to functions of this package; the package is zipped on the driver and
+    distributed with ``addPyFile``, as ``--py-files`` would do.
+    """
+    import importlib.util
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_quarry_shipped", False):
+        return
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    archive = os.path.join(tempfile.mkdtemp(prefix="quarry-code-"), "quarry.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    assert importlib.util.find_spec("quarry") is not None
+    sc.addPyFile(archive)
+    sc._quarry_shipped = True
