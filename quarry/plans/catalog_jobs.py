@@ -47,8 +47,18 @@ def language_leaders(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return publish(spark, result, folder, line, order=[F.col("rank")])
 
 
+def approx_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Approximate percentiles 1..99 of tract land area from a mergeable quantile sketch."""
+    from quarry.operators.sketches import approx_percentiles
+
+    probs = [round(i / 100, 2) for i in range(1, 100)]
+    tracts = read_table(spark, data_dir, "tracts").where(F.col("aland").isNotNull())
+    qs = tracts.agg(approx_percentiles(F.col("aland"), probs, accuracy).alias("q"))
+    return qs.select(F.inline(F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("p"), F.col("q").alias("q"))))
+
+
 TOP_LAND_AREA_SQL = """
-WITH g AS (SELECT usps AS state, sum(aland) AS land FROM tracts GROUP BY usps)
+WITH g AS (SELECT usps AS state, CAST(sum(aland) AS BIGINT) AS land FROM tracts GROUP BY usps)
 SELECT CAST(row_number() OVER (ORDER BY land DESC NULLS LAST, state ASC NULLS LAST) AS INTEGER) AS rank, state, land
 FROM g ORDER BY rank LIMIT 10
 """

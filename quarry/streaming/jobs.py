@@ -189,6 +189,6 @@ SELECT word, count(*) AS n, max(hour) AS last_hour, count(DISTINCT hour) AS n_ho
 """
 
 CURRENT_VERDICTS_SQL = """
-SELECT connection_id, arg_max(action, (logged_at, action)) AS action, max(logged_at) AS logged_at, count(*) AS n_verdicts
+SELECT connection_id, first(action ORDER BY logged_at DESC, action DESC NULLS LAST) AS action, max(logged_at) AS logged_at, count(*) AS n_verdicts
 FROM block_log GROUP BY connection_id
 """
