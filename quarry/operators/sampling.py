@@ -91,9 +91,11 @@ def bootstrap_replicate_means(df: DataFrame, id_col: str, value: str, replicates
 
     Each row gets a Poisson(1) weight per replicate; the weighted sums are
     aggregated straight after the expansion, so expanded rows never shuffle.
+    Sums are exact decimals, so the result does not depend on the order in
+    which partitions are merged.
     """
     rep = F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate")
-    expanded = df.select(F.col(id_col), F.col(value).cast("double").alias("x"), rep)
+    expanded = df.select(F.col(id_col), F.col(value).cast("decimal(30,12)").alias("x"), rep)
     weighted = expanded.withColumn("w", poisson_weight(unit_uniform(seed, "boot", F.col(id_col), F.col("replicate"))))
     sums = weighted.groupBy("replicate").agg(F.sum(F.col("w") * F.col("x")).alias("sx"), F.sum("w").alias("sw"))
-    return sums.select("replicate", F.try_divide(F.col("sx"), F.col("sw")).alias("mean"))
+    return sums.select("replicate", F.try_divide(F.col("sx").cast("double"), F.col("sw").cast("double")).alias("mean"))

@@ -81,3 +81,11 @@ def ship_package(spark: SparkSession) -> None:
     assert importlib.util.find_spec("quarry") is not None
     sc.addPyFile(archive)
     sc._quarry_shipped = True
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a directory, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())

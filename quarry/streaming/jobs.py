@@ -16,20 +16,24 @@ from quarry.functions.text import normalized_bigrams, word_tokens
 from quarry.operators.ranking import top_k
 from quarry.plans.common import output_folder
 from quarry.sources.sinks import write_lines
-from quarry.sources.tables import SCHEMAS
+from quarry.sources.storage import is_directory
+from quarry.sources.tables import SCHEMAS, table_path
 from quarry.streaming.keyed_table import KeyedTable
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def stream_table(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``source_dir`` (files named ``name*.parquet``)."""
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_dir)
-    )
+    """Stream table ``name`` of ``source_dir``: a folder ``name.parquet/`` receiving new files, or one file.
+
+    Each trigger takes at most ``max_files_per_trigger`` new files, so a
+    landing folder is consumed in micro-batches in arrival order.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger)
+    path = table_path(source_dir, name)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
 
 
 def run_to_table(stream: DataFrame, folder: str, keys: list[str]) -> KeyedTable:
