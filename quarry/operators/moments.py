@@ -1,10 +1,11 @@
 """Moments: the count, means and centred cross-products of a set of columns.
 
-One Spark aggregate reduces any number of rows to p means and a p x p
-co-moment matrix, optionally per group (fold, class, split). Spark's
-``covar_pop`` merges partial results with the pairwise update of Chan, Golub
-and LeVeque, so the centred sums are accurate without a separate pass for
-the means. Least squares, subset search, cross-validation, ridge, lasso,
+Two light aggregates reduce any number of rows to p means and a p x p
+co-moment matrix, optionally per group (fold, class, split): the first finds
+the means, the second sums cross-products of the centred values (plain sums,
+cheap to generate code for even with hundreds of them). Centring first keeps
+the sums accurate; per-group results are corrected from the common centre
+exactly, and groups merge with the pairwise update of Chan, Golub and LeVeque. Least squares, subset search, cross-validation, ridge, lasso,
 variance inflation and discriminant analysis all work from these matrices,
 which are the only data that reach the Spark driver.
 """
@@ -75,18 +76,49 @@ def _from_row(names: list[str], row) -> Moments:
     return Moments(names, n, mean, comoment)
 
 
+def _centred_pass(df: DataFrame, cols: dict[str, Column], by: list[str]) -> tuple[list[str], np.ndarray, list]:
+    names = list(cols)
+    projected = df.select(*by, *[cols[n].alias(f"_x{i}") for i, n in enumerate(names)]).dropna(
+        subset=[f"_x{i}" for i in range(len(names))]
+    ).persist()
+    try:
+        first = projected.agg(*[F.avg(f"_x{i}").alias(f"m{i}") for i in range(len(names))]).first()
+        centre = np.array([float(first[f"m{i}"]) if first[f"m{i}"] is not None else 0.0 for i in range(len(names))])
+        c = [F.col(f"_x{i}") - F.lit(float(centre[i])) for i in range(len(names))]
+        exprs = [F.count(F.lit(1)).alias("_n")]
+        exprs += [F.sum(c[i]).alias(f"_s{i}") for i in range(len(names))]
+        exprs += [F.sum(c[i] * c[j]).alias(f"_q{i}_{j}") for i in range(len(names)) for j in range(i, len(names))]
+        rows = (projected.groupBy(*by) if by else projected.groupBy()).agg(*exprs).collect()
+    finally:
+        projected.unpersist()
+    return names, centre, rows
+
+
+def _from_centred(names: list[str], centre: np.ndarray, row) -> Moments:
+    p = len(names)
+    n = float(row["_n"])
+    if n == 0:
+        return Moments.empty(names)
+    sums = np.array([float(row[f"_s{i}"]) for i in range(p)])
+    q = np.zeros((p, p))
+    for i in range(p):
+        for j in range(i, p):
+            q[i, j] = q[j, i] = float(row[f"_q{i}_{j}"])
+    return Moments(names, n, centre + sums / n, q - np.outer(sums, sums) / n)
+
+
 def compute_moments(df: DataFrame, columns: list[str] | dict[str, Column]) -> Moments:
-    """Moments of complete rows of ``df`` (the caller drops incomplete rows)."""
+    """Moments of the rows of ``df`` complete in all ``columns``."""
     cols = columns if isinstance(columns, dict) else {c: F.col(c).cast("double") for c in columns}
-    row = df.agg(*moment_columns(cols)).first()
-    return _from_row(list(cols), row)
+    names, centre, rows = _centred_pass(df, cols, [])
+    return _from_centred(names, centre, rows[0]) if rows else Moments.empty(names)
 
 
 def grouped_moments(df: DataFrame, columns: list[str] | dict[str, Column], by: list[str]) -> dict[tuple, Moments]:
     """Moments per distinct value of ``by``; the number of groups must be model-sized."""
     cols = columns if isinstance(columns, dict) else {c: F.col(c).cast("double") for c in columns}
-    rows = df.groupBy(*by).agg(*moment_columns(cols)).collect()
-    return {tuple(r[b] for b in by): _from_row(list(cols), r) for r in rows}
+    names, centre, rows = _centred_pass(df, cols, by)
+    return {tuple(r[b] for b in by): _from_centred(names, centre, r) for r in rows}
 
 
 def merge(parts: list[Moments], names: list[str]) -> Moments:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 _BUCKET_BITS = 16
 _COLLECT_LIMIT = 100_000
+_POISSON_TERMS = 20
 
 
 def row_hash(seed: int, purpose: str, *ids: Column) -> Column:
@@ -91,11 +92,18 @@ def bootstrap_replicate_means(df: DataFrame, id_col: str, value: str, replicates
 
     Each row gets a Poisson(1) weight per replicate; the weighted sums are
     aggregated straight after the expansion, so expanded rows never shuffle.
-    Sums are exact decimals, so the result does not depend on the order in
-    which partitions are merged.
+    Values are put on a fixed-point grid scaled to the largest magnitude, so
+    every weighted value is an integer below 2^52 / (n * max weight) and the
+    double sums are exact: the result does not depend on partitioning.
     """
+    rows = df.where(F.col(value).isNotNull())
+    stats = rows.agg(F.count(F.lit(1)).alias("n"), F.max(F.abs(F.col(value).cast("double"))).alias("top")).first()
+    n, top = int(stats["n"]), float(stats["top"] or 0.0)
+    bits = 52 - math.ceil(math.log2(max(n, 1) * _POISSON_TERMS))
+    scale = (2.0 ** bits) / top if top > 0 else 1.0
     rep = F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate")
-    expanded = df.select(F.col(id_col), F.col(value).cast("decimal(30,12)").alias("x"), rep)
-    weighted = expanded.withColumn("w", poisson_weight(unit_uniform(seed, "boot", F.col(id_col), F.col("replicate"))))
+    expanded = rows.select(F.col(id_col), F.bround(F.col(value).cast("double") * F.lit(scale)).alias("x"), rep)
+    u = unit_uniform(seed, "boot", F.col(id_col), F.col("replicate"))
+    weighted = expanded.withColumn("w", poisson_weight(u, _POISSON_TERMS))
     sums = weighted.groupBy("replicate").agg(F.sum(F.col("w") * F.col("x")).alias("sx"), F.sum("w").alias("sw"))
-    return sums.select("replicate", F.try_divide(F.col("sx").cast("double"), F.col("sw").cast("double")).alias("mean"))
+    return sums.select("replicate", F.try_divide(F.col("sx") / F.lit(scale), F.col("sw").cast("double")).alias("mean"))
