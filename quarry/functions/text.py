@@ -77,6 +77,11 @@ def bigram_tokens(text: Column) -> Column:
     return whitespace_tokens(strip_punctuation(text), spaces=REGEX_SPACE)
 
 
+def normalized_tokens(text: Column) -> Column:
+    """Lower-cased tokens split at single spaces after normalization (empty tokens kept)."""
+    return F.split(normalize_text(text), " ")
+
+
 def normalized_bigrams(text: Column) -> Column:
     """Lower-cased bigrams of tokens split at single spaces after normalization."""
-    return adjacent_pairs(F.split(normalize_text(text), " "))
+    return adjacent_pairs(normalized_tokens(text))

@@ -102,8 +102,8 @@ def bootstrap_replicate_means(df: DataFrame, id_col: str, value: str, replicates
     bits = 52 - math.ceil(math.log2(max(n, 1) * _POISSON_TERMS))
     scale = (2.0 ** bits) / top if top > 0 else 1.0
     rep = F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate")
-    expanded = rows.select(F.col(id_col), F.bround(F.col(value).cast("double") * F.lit(scale)).alias("x"), rep)
-    u = unit_uniform(seed, "boot", F.col(id_col), F.col("replicate"))
-    weighted = expanded.withColumn("w", poisson_weight(u, _POISSON_TERMS))
+    scaled = rows.select(F.col(id_col), F.rint(F.col(value).cast("double") * F.lit(scale)).alias("x"))
+    expanded = scaled.select(id_col, "x", rep).withColumn("u", unit_uniform(seed, "boot", F.col(id_col), F.col("replicate")))
+    weighted = expanded.withColumn("w", poisson_weight(F.col("u"), _POISSON_TERMS))
     sums = weighted.groupBy("replicate").agg(F.sum(F.col("w") * F.col("x")).alias("sx"), F.sum("w").alias("sw"))
     return sums.select("replicate", F.try_divide(F.col("sx") / F.lit(scale), F.col("sw").cast("double")).alias("mean"))

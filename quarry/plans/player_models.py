@@ -185,9 +185,8 @@ def log_response_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(int(m.n), fit.rss, fit.r2, mse)], "n bigint, rss_log double, r2_log double, mse double")
 
 
-def _poly_columns(basis, degree: int) -> dict:
-    vals = basis.values(F.col("years"), degree)
-    return {f"p{d}": F.get(vals, d - 1) for d in range(1, degree + 1)}
+def _poly_columns(degree: int) -> dict:
+    return {f"p{d}": F.get(F.col("_p"), d - 1) for d in range(1, degree + 1)}
 
 
 def polynomial_sweep(spark: SparkSession, data_dir: str, max_degree: int = 10) -> DataFrame:
@@ -196,7 +195,8 @@ def polynomial_sweep(spark: SparkSession, data_dir: str, max_degree: int = 10) -
 
     rows = complete_rows(spark, data_dir)
     basis = fit_basis(rows, "years", max_degree)
-    vals = basis.values(F.col("years"), max_degree)
+    rows = rows.select("salary", basis.values(F.col("years"), max_degree).alias("_p"))
+    vals = F.col("_p")
     y = F.col("salary")
     aggs = [F.count(F.lit(1)).alias("n"), F.avg(y).alias("ybar"), F.var_pop(y).alias("vy")]
     aggs += [F.sum(y * F.get(vals, d)).alias(f"c{d + 1}") for d in range(max_degree)]
@@ -218,7 +218,8 @@ def leave_one_out_cv(spark: SparkSession, data_dir: str, max_degree: int = 4) ->
     """Leave-one-out error of polynomial salary fits, from one fit per degree via leverages."""
     rows = complete_rows(spark, data_dir)
     basis = fit_basis(rows, "years", max_degree)
-    vals = basis.values(F.col("years"), max_degree)
+    rows = rows.select("salary", basis.values(F.col("years"), max_degree).alias("_p"))
+    vals = F.col("_p")
     y = F.col("salary")
     r = rows.agg(F.count(F.lit(1)).alias("n"), F.avg(y).alias("ybar"),
                  *[F.sum(y * F.get(vals, d)).alias(f"c{d + 1}") for d in range(max_degree)]).first()
@@ -239,7 +240,8 @@ def kfold_cross_validation(spark: SparkSession, data_dir: str, max_degree: int =
     """K-fold error (weighted by fold size) of polynomial salary fits, degrees 1..10."""
     rows = hash_folds(complete_rows(spark, data_dir), "player_id", k, seed)
     basis = fit_basis(rows, "years", max_degree)
-    cols = {"salary": F.col("salary").cast("double"), **_poly_columns(basis, max_degree)}
+    rows = rows.select("fold", "salary", basis.values(F.col("years"), max_degree).alias("_p"))
+    cols = {"salary": F.col("salary").cast("double"), **_poly_columns(max_degree)}
     folds = grouped_moments(rows, cols, ["fold"])
     names = list(cols)
     n = sum(m.n for m in folds.values())

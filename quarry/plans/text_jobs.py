@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.text import REGEX_SPACE, bigram_tokens, whitespace_tokens, word_tokens
+from quarry.functions.text import REGEX_SPACE, adjacent_pairs, bigram_tokens, whitespace_tokens, word_tokens
 from quarry.operators.ranking import rank_rows, top_k
 from quarry.plans.common import output_folder, publish
 from quarry.sources.tables import read_table
@@ -21,9 +21,15 @@ def corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "corpus_lines").select("line_id", "text").dropDuplicates(["line_id"])
 
 
-def count_tokens(lines: DataFrame, tokens, name: str = "word") -> DataFrame:
-    """Occurrences per distinct token of the array expression ``tokens`` over ``lines``."""
-    return lines.select(F.explode(tokens).alias(name)).groupBy(name).agg(F.count(F.lit(1)).alias("n"))
+def count_tokens(lines: DataFrame, tokens, name: str = "word", pairs: bool = False) -> DataFrame:
+    """Occurrences per distinct token of the array expression ``tokens`` over ``lines``.
+
+    The token array is projected once as a column, so an expression that
+    refers to it twice (pairing) does not run the regular expressions twice.
+    """
+    arrays = lines.select(tokens.alias("_tokens"))
+    items = adjacent_pairs(F.col("_tokens")) if pairs else F.col("_tokens")
+    return arrays.select(F.explode(items).alias(name)).groupBy(name).agg(F.count(F.lit(1)).alias("n"))
 
 
 def word_counts(lines: DataFrame) -> DataFrame:
@@ -40,9 +46,7 @@ def ranked_word_counts(lines: DataFrame) -> DataFrame:
 
 def bigram_counts(lines: DataFrame) -> DataFrame:
     """Case-sensitive adjacent-token pairs within a line, after deleting ASCII punctuation."""
-    from quarry.functions.text import adjacent_pairs
-
-    return count_tokens(lines, adjacent_pairs(bigram_tokens(F.col("text"))), "bigram")
+    return count_tokens(lines, bigram_tokens(F.col("text")), "bigram", pairs=True)
 
 
 def lower_word_counts(lines: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.text import normalized_bigrams, word_tokens
+from quarry.functions.text import adjacent_pairs, normalized_tokens, word_tokens
 from quarry.operators.ranking import top_k
 from quarry.plans.common import output_folder
 from quarry.sources.sinks import write_lines
@@ -63,7 +63,8 @@ def word_count_stream(lines: DataFrame) -> DataFrame:
 
 def bigram_count_stream(lines: DataFrame) -> DataFrame:
     """Running count per normalized lower-case bigram within a line."""
-    return lines.select(F.explode(normalized_bigrams(F.col("text"))).alias("bigram")).groupBy("bigram").agg(
+    tokens = lines.select(normalized_tokens(F.col("text")).alias("_tokens"))
+    return tokens.select(F.explode(adjacent_pairs(F.col("_tokens"))).alias("bigram")).groupBy("bigram").agg(
         F.count(F.lit(1)).alias("n")
     )
 
