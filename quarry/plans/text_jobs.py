@@ -88,9 +88,9 @@ def approx_top_words(spark: SparkSession, data_dir: str, support: float = 0.001,
     return frequent_items(words, "word", support, eps)
 
 
-def top_words_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 11 most frequent lower-cased words of the corpus (batch form of the streaming top list)."""
-    return top_words(lower_word_counts(corpus_lines(spark, data_dir)))
+def top_words_batch(spark: SparkSession, data_dir: str, k: int = 11) -> DataFrame:
+    """The ``k`` most frequent lower-cased words of the corpus (batch form of the streaming top list)."""
+    return top_words(lower_word_counts(corpus_lines(spark, data_dir)), k)
 
 
 # Reference SQL (DuckDB dialect, tables registered as views) stating what each job returns.
