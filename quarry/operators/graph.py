@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.sources.storage import cut_lineage
+
 
 def undirected_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Each undirected edge once as (u, v) with u < v; NULL ends and self-loops dropped."""
@@ -62,7 +64,7 @@ def oriented_edges(pairs: DataFrame) -> DataFrame:
 
 
 def _closing_vertices(edges: DataFrame) -> DataFrame:
-    oriented = oriented_edges(undirected_edges(edges))
+    oriented = cut_lineage(oriented_edges(undirected_edges(edges)))
     out_sets = oriented.groupBy(F.col("low").alias("vertex")).agg(F.collect_list("high").alias("out"))
     left = out_sets.select(F.col("vertex").alias("low"), F.col("out").alias("out_low"))
     right = out_sets.select(F.col("vertex").alias("high"), F.col("out").alias("out_high"))

@@ -47,6 +47,6 @@ def drop_missing(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return df.dropna(how="any", subset=columns)
 
 
-def distinct_by_key(df: DataFrame, key: str) -> DataFrame:
-    """One row per ``key`` for tables whose rows equal in ``key`` are exact copies."""
-    return df.dropDuplicates([key])
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Remove duplicate rows with a hash aggregate on all columns."""
+    return df.distinct()

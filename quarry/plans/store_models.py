@@ -25,8 +25,8 @@ FACTORS = ["shelve_loc", "urban", "us"]
 
 
 def stores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per store."""
-    return read_table(spark, data_dir, "carseat_stores").dropDuplicates(["store_id"])
+    """One row per store (repeated rows of a store are exact copies, so a hash ``distinct`` suffices)."""
+    return read_table(spark, data_dir, "carseat_stores").distinct()
 
 
 def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:

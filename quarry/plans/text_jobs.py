@@ -17,8 +17,12 @@ from quarry.sources.tables import read_table
 
 
 def corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus with each line once."""
-    return read_table(spark, data_dir, "corpus_lines").select("line_id", "text").dropDuplicates(["line_id"])
+    """The corpus with each line once.
+
+    Copies of a line are identical, so a hash-based ``distinct`` on
+    (line_id, text) removes them without sorting the text.
+    """
+    return read_table(spark, data_dir, "corpus_lines").select("line_id", "text").distinct()
 
 
 def count_tokens(lines: DataFrame, tokens, name: str = "word", pairs: bool = False) -> DataFrame:
