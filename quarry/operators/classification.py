@@ -177,7 +177,7 @@ def roc_points(df: DataFrame, score: Column, actual: Column) -> DataFrame:
     counts = _score_counts(df, score, actual)
     totals = counts.agg(F.sum("pos").alias("p"), F.sum("neg").alias("n")).first()
     p, n = totals["p"] or 0, totals["n"] or 0
-    cum = running_totals(counts, [F.col("score").desc()], {"pos": F.col("pos"), "neg": F.col("neg")})
+    cum = running_totals(counts, [("score", "desc")], {"pos": F.col("pos"), "neg": F.col("neg")})
     return cum.select(
         "score",
         (F.col("pos_through") / F.lit(p) if p else F.lit(None).cast("double")).alias("tpr"),
@@ -188,7 +188,7 @@ def roc_points(df: DataFrame, score: Column, actual: Column) -> DataFrame:
 def auc(df: DataFrame, score: Column, actual: Column) -> tuple[int, int, float | None]:
     """(n_pos, n_neg, AUC): the share of (positive, negative) pairs ranked correctly, ties counting one half."""
     counts = _score_counts(df, score, actual)
-    cum = running_totals(counts, [F.col("score").asc()], {"neg": F.col("neg")})
+    cum = running_totals(counts, [("score", "asc")], {"neg": F.col("neg")})
     row = cum.agg(
         F.sum("pos").alias("p"), F.sum("neg").alias("n"),
         F.sum(F.col("pos") * (F.col("neg_through") - F.col("neg") * 0.5)).alias("wins"),

@@ -1,24 +1,48 @@
 """Global ranks and running sums without a single-partition window.
 
-A window with an ORDER BY but no PARTITION BY runs on one task. Here the rows
-are range-partitioned on the order key instead; each partition computes its
-local running sums, the per-partition totals (one row per partition) give the
-offsets, and adding the offsets yields global values. The intermediate is
-checkpointed so that the offsets and the local sums come from the same pass.
+A window with an ORDER BY but no PARTITION BY runs on one task. Here the
+rows are cut into buckets of consecutive keys instead: cut keys come from a
+hash-seeded sample of the order keys, each row finds its bucket by comparing
+its key with the cut keys, a window partitioned by bucket computes local
+running sums, and the per-bucket totals (one row per bucket) give each
+bucket's offset. Everything runs in the JVM; the input is checkpointed once
+so that every pass reads the same rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from quarry.sources.storage import cut_lineage, ship_package
+from quarry.sources.storage import cut_lineage
+
+_SAMPLE_PER_BUCKET = 64
+
+# An order is a list of (column name, direction) with direction "asc" (NULLs
+# first), "asc_nulls_last" or "desc" (numeric columns only, NULLs last).
+Order = list[tuple[str, str]]
+
+
+def _order_key(order: Order) -> Column:
+    """A struct whose ascending order is the requested order."""
+    fields = []
+    for i, (name, direction) in enumerate(order):
+        c = F.col(name)
+        if direction == "asc":
+            fields += [c.isNotNull().alias(f"n{i}"), c.alias(f"v{i}")]
+        elif direction == "asc_nulls_last":
+            fields += [c.isNull().alias(f"n{i}"), c.alias(f"v{i}")]
+        elif direction == "desc":
+            fields += [c.isNull().alias(f"n{i}"), (-c).alias(f"v{i}")]
+        else:
+            raise ValueError(f"unknown direction {direction!r}")
+    return F.struct(*fields)
+
 
-_PART = "_part"
+def _struct_literal(row, dtype) -> Column:
+    return F.struct(*[
+        F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in dtype.fields
+    ])
 
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
@@ -27,61 +51,49 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def running_totals(
-    df: DataFrame,
-    order: list[Column],
-    weights: dict[str, Column],
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """Add ``<name>_through`` for each weight: the sum over all rows up to and including this one.
+def running_totals(df: DataFrame, order: Order, weights: dict[str, Column], num_partitions: int | None = None) -> DataFrame:
+    """Add ``<name>_through`` for each weight: its sum over all rows up to and including this one.
 
-    ``order`` must be a total order on the rows (no two rows compare equal),
-    so that every row has one position. Weights are summed as 64-bit integers.
+    ``order`` must be a total order on the rows (no two rows compare equal).
+    Weights are summed as 64-bit integers.
     """
     names = list(weights)
-    ship_package(df.sparkSession)
-    staged = df.select("*", *[weights[n].cast("long").alias(f"_w_{n}") for n in names])
-    ranged = staged.repartitionByRange(_partitions(df, num_partitions), *order).sortWithinPartitions(*order)
-    out_schema = T.StructType(
-        list(staged.schema.fields)
-        + [T.StructField(_PART, T.IntegerType(), False)]
-        + [T.StructField(f"_local_{n}", T.LongType(), False) for n in names]
-    )
-
-    def local_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-
-        part = TaskContext.get().partitionId()
-        carry = {n: 0 for n in names}
-        for pdf in batches:
-            pdf[_PART] = part
-            for n in names:
-                run = pdf[f"_w_{n}"].fillna(0).astype("int64").cumsum() + carry[n]
-                pdf[f"_local_{n}"] = run
-                if len(run):
-                    carry[n] = int(run.iloc[-1])
-            yield pdf
-
-    local = cut_lineage(ranged.mapInPandas(local_sums, out_schema))
-    totals = local.groupBy(_PART).agg(*[F.max(f"_local_{n}").alias(n) for n in names]).collect()
-    by_part = {row[_PART]: row for row in totals}
-    offsets: dict[str, list[int]] = {n: [] for n in names}
-    running = {n: 0 for n in names}
-    top = max(by_part) + 1 if by_part else 0
-    for p in range(top):
-        for n in names:
-            offsets[n].append(running[n])
-            if p in by_part:
-                running[n] += int(by_part[p][n] or 0)
-    result = local
-    for n in names:
-        table = F.array(*[F.lit(v).cast("long") for v in offsets[n]]) if offsets[n] else F.array().cast("array<bigint>")
-        result = result.withColumn(f"{n}_through", F.col(f"_local_{n}") + F.coalesce(F.get(table, F.col(_PART)), F.lit(0).cast("long")))
-    return result.drop(_PART, *[f"_w_{n}" for n in names], *[f"_local_{n}" for n in names])
-
-
-def rank_rows(df: DataFrame, order: list[Column], rank_col: str = "rank", num_partitions: int | None = None) -> DataFrame:
-    """Number the rows 1, 2, 3, ... in ``order`` (a total order), distributed over partitions."""
+    keyed = cut_lineage(df.select("*", _order_key(order).alias("_key"),
+                                  *[weights[n].cast("long").alias(f"_w_{n}") for n in names]))
+    buckets = _partitions(df, num_partitions)
+    n = keyed.count()
+    cuts: list = []
+    if buckets > 1 and n > buckets:
+        fraction = min(1.0, buckets * _SAMPLE_PER_BUCKET / n)
+        draw = F.shiftrightunsigned(F.xxhash64(F.lit("cut"), F.col("_key")), 11).cast("double") / float(1 << 53)
+        sample = keyed.where(draw < F.lit(fraction)).select("_key").orderBy("_key").collect()
+        step = len(sample) / buckets
+        cuts = [sample[int(i * step)]["_key"] for i in range(1, buckets) if int(i * step) < len(sample)]
+    key_type = keyed.schema["_key"].dataType
+    if cuts:
+        bounds = F.array(*[_struct_literal(c, key_type) for c in cuts])
+        bucket = F.size(F.filter(bounds, lambda b: b < F.col("_key")))
+    else:
+        bucket = F.lit(0)
+    bucketed = keyed.withColumn("_bucket", bucket.cast("int"))
+    totals = {r["_bucket"]: r for r in bucketed.groupBy("_bucket").agg(*[F.sum(f"_w_{x}").alias(x) for x in names]).collect()}
+    offsets: dict[str, list[int]] = {x: [] for x in names}
+    running = {x: 0 for x in names}
+    for b in range(len(cuts) + 1):
+        for x in names:
+            offsets[x].append(running[x])
+            if b in totals:
+                running[x] += int(totals[b][x] or 0)
+    window = Window.partitionBy("_bucket").orderBy("_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    result = bucketed
+    for x in names:
+        table = F.array(*[F.lit(v).cast("long") for v in offsets[x]])
+        result = result.withColumn(f"{x}_through", F.sum(f"_w_{x}").over(window) + F.get(table, F.col("_bucket")))
+    return result.drop("_key", "_bucket", *[f"_w_{x}" for x in names])
+
+
+def rank_rows(df: DataFrame, order: Order, rank_col: str = "rank", num_partitions: int | None = None) -> DataFrame:
+    """Number the rows 1, 2, 3, ... in ``order`` (a total order), distributed over buckets."""
     ranked = running_totals(df, order, {"_rows": F.lit(1)}, num_partitions)
     return ranked.withColumn(rank_col, F.col("_rows_through").cast("int")).drop("_rows_through")
 

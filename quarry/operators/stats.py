@@ -48,7 +48,7 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> di
             targets += [(c, start[c] + lo), (c, start[c] + hi)]
     if not targets:
         return {c: [None] * len(probs) for c in columns}
-    located = running_totals(counts, [F.col("column").asc(), F.col("value").asc()], {"_pos": F.col("_cnt")})
+    located = running_totals(counts, [("column", "asc"), ("value", "asc")], {"_pos": F.col("_cnt")})
     target_arr = F.array(*[F.lit(t).cast("long") for _, t in sorted(set(targets), key=lambda x: x[1])])
     first = F.col("_pos_through") - F.col("_cnt") + 1
     hits = located.select(

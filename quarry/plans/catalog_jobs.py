@@ -35,7 +35,7 @@ def language_leaders(spark: SparkSession, data_dir: str, out_dir: str | None = N
     leaders = groups.select(
         "language", "n_repos", F.col("top.item").alias("top_repo"), (-F.col("top.neg_score")).alias("stars")
     )
-    ranked = rank_rows(leaders, [F.col("n_repos").desc(), F.col("language").asc_nulls_last()])
+    ranked = rank_rows(leaders, [("n_repos", "desc"), ("language", "asc_nulls_last")])
     result = ranked.select("rank", "language", "n_repos", "top_repo", "stars")
 
     def line(d):

@@ -120,7 +120,7 @@ def _firewall(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[
         lambda d: F.concat_ws(" ", "time", "connection_id", "source", "destination", "action"),
     )
     per_source = log.groupBy("source").agg(F.count_distinct("connection_id").alias("n"))
-    ranked = rank_rows(per_source, [F.col("n").desc(), F.col("source").asc()]).select("rank", "source", "n")
+    ranked = rank_rows(per_source, [("n", "desc"), ("source", "asc")]).select("rank", "source", "n")
     summary = publish(spark, ranked, f"{folder}/by_source", lambda d: F.concat_ws("\t", "source", "n"), order=[F.col("rank")])
     return log, summary
 
@@ -147,7 +147,7 @@ def _firewall_hosts(spark: SparkSession, data_dir: str, out_dir: str | None) ->
         order=[F.col("connection_id")],
     )
     per_host = log.groupBy("source").agg(F.count(F.lit(1)).alias("n"))
-    ranked = rank_rows(per_host, [F.col("n").desc(), F.col("source").asc()]).select("rank", "n", "source")
+    ranked = rank_rows(per_host, [("n", "desc"), ("source", "asc")]).select("rank", "n", "source")
     summary = publish(
         spark, ranked, f"{folder}/by_host",
         lambda d: F.format_string("(%d,%s)", F.col("n"), F.col("source")), order=[F.col("rank")],

@@ -44,7 +44,7 @@ def word_counts(lines: DataFrame) -> DataFrame:
 def ranked_word_counts(lines: DataFrame) -> DataFrame:
     """Counts of tokens split on whitespace runs, keeping the empty token, ranked by count."""
     counts = count_tokens(lines, whitespace_tokens(F.col("text"), keep_empty=True, spaces=REGEX_SPACE))
-    ranked = rank_rows(counts, [F.col("n").desc(), F.col("word").asc()])
+    ranked = rank_rows(counts, [("n", "desc"), ("word", "asc")])
     return ranked.select("rank", "n", "word")
 
 

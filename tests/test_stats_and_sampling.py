@@ -34,15 +34,15 @@ def test_iqr_fence_example(spark, scratch_dir):
 
 def test_running_totals_do_not_depend_on_partitioning(spark):
     df = spark.range(1000).select(F.col("id").alias("k"), (F.col("id") % 7).alias("w"))
-    a = {r["k"]: r["w_through"] for r in running_totals(df.repartition(1), [F.col("k")], {"w": F.col("w")}).collect()}
-    b = {r["k"]: r["w_through"] for r in running_totals(df.repartition(13), [F.col("k")], {"w": F.col("w")}, 5).collect()}
+    a = {r["k"]: r["w_through"] for r in running_totals(df.repartition(1), [("k", "asc")], {"w": F.col("w")}).collect()}
+    b = {r["k"]: r["w_through"] for r in running_totals(df.repartition(13), [("k", "asc")], {"w": F.col("w")}, 5).collect()}
     expected = np.cumsum([k % 7 for k in range(1000)])
     assert a == b == {k: int(expected[k]) for k in range(1000)}
 
 
 def test_rank_rows_descending(spark):
     df = spark.createDataFrame([("a", 3), ("b", 5), ("c", 3)], "w string, n bigint")
-    got = {r["w"]: r["rank"] for r in rank_rows(df, [F.col("n").desc(), F.col("w").asc()]).collect()}
+    got = {r["w"]: r["rank"] for r in rank_rows(df, [("n", "desc"), ("w", "asc")]).collect()}
     assert got == {"b": 1, "a": 2, "c": 3}
 
 
