@@ -21,6 +21,16 @@ def top_land_area(spark: SparkSession, data_dir: str, k: int = 10, out_dir: str
     return publish(spark, result, folder, lambda d: F.concat_ws("\t", F.coalesce("state", F.lit("")), F.coalesce(F.col("land").cast("string"), F.lit(""))), order=[F.col("rank")])
 
 
+def language_groups(repos: DataFrame) -> DataFrame:
+    """Per language: repository count, most-starred repository (ties to the smaller name) and its stars."""
+    groups = repos.groupBy("language").agg(
+        F.count(F.lit(1)).alias("n_repos"), argmax_by(F.col("stars"), F.col("name")).alias("top")
+    )
+    return groups.select(
+        "language", "n_repos", F.col("top.item").alias("top_repo"), (-F.col("top.neg_score")).alias("stars")
+    )
+
+
 def language_leaders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Batch job: per language, the repository count and the most-starred repository.
 
@@ -28,13 +38,7 @@ def language_leaders(spark: SparkSession, data_dir: str, out_dir: str | None = N
     aggregates, so no language's repositories are ever gathered in one place.
     """
     folder = output_folder(spark, "language_leaders", out_dir)
-    repos = read_table(spark, data_dir, "repos")
-    groups = repos.groupBy("language").agg(
-        F.count(F.lit(1)).alias("n_repos"), argmax_by(F.col("stars"), F.col("name")).alias("top")
-    )
-    leaders = groups.select(
-        "language", "n_repos", F.col("top.item").alias("top_repo"), (-F.col("top.neg_score")).alias("stars")
-    )
+    leaders = language_groups(read_table(spark, data_dir, "repos"))
     ranked = rank_rows(leaders, [("n_repos", "desc"), ("language", "asc_nulls_last")])
     result = ranked.select("rank", "language", "n_repos", "top_repo", "stars")
 
