@@ -22,8 +22,9 @@ def range_boundaries(df: DataFrame, key: str, n: int) -> list:
     Spark driver.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_cnt"))
-    located = running_totals(counts, [(key, "asc")], {"_pos": F.col("_cnt")})
-    m = located.agg(F.max("_pos_through")).first()[0] or 0
+    totals: dict = {}
+    located = running_totals(counts, [(key, "asc")], {"_pos": F.col("_cnt")}, grand_totals=totals)
+    m = totals.get("_pos", 0)
     step = m // n
     targets = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(i * step).cast("long").alias("t")) for i in range(1, n)])
     first = F.col("_pos_through") - F.col("_cnt")

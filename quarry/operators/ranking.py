@@ -51,24 +51,29 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def running_totals(df: DataFrame, order: Order, weights: dict[str, Column], num_partitions: int | None = None) -> DataFrame:
+def running_totals(
+    df: DataFrame, order: Order, weights: dict[str, Column], num_partitions: int | None = None,
+    grand_totals: dict | None = None,
+) -> DataFrame:
     """Add ``<name>_through`` for each weight: its sum over all rows up to and including this one.
 
     ``order`` must be a total order on the rows (no two rows compare equal).
-    Weights are summed as 64-bit integers.
+    Weights are summed as 64-bit integers. When ``grand_totals`` is given it
+    receives the sum of each weight over all rows.
     """
     names = list(weights)
     keyed = cut_lineage(df.select("*", _order_key(order).alias("_key"),
                                   *[weights[n].cast("long").alias(f"_w_{n}") for n in names]))
     buckets = _partitions(df, num_partitions)
-    n = keyed.count()
     cuts: list = []
-    if buckets > 1 and n > buckets:
-        fraction = min(1.0, buckets * _SAMPLE_PER_BUCKET / n)
-        draw = F.shiftrightunsigned(F.xxhash64(F.lit("cut"), F.col("_key")), 11).cast("double") / float(1 << 53)
-        sample = keyed.where(draw < F.lit(fraction)).select("_key").orderBy("_key").collect()
-        step = len(sample) / buckets
-        cuts = [sample[int(i * step)]["_key"] for i in range(1, buckets) if int(i * step) < len(sample)]
+    if buckets > 1:
+        # A uniform sample of bounded size: the rows with the smallest hash draws (a top-k per partition).
+        draw = F.xxhash64(F.lit("cut"), F.col("_key"))
+        sample = keyed.select("_key", draw.alias("_draw")).orderBy("_draw").limit(buckets * _SAMPLE_PER_BUCKET)
+        rows = sample.orderBy("_key").select("_key").collect()
+        if len(rows) > buckets:
+            step = len(rows) / buckets
+            cuts = [rows[int(i * step)]["_key"] for i in range(1, buckets)]
     key_type = keyed.schema["_key"].dataType
     if cuts:
         bounds = F.array(*[_struct_literal(c, key_type) for c in cuts])
@@ -84,6 +89,8 @@ def running_totals(df: DataFrame, order: Order, weights: dict[str, Column], num_
             offsets[x].append(running[x])
             if b in totals:
                 running[x] += int(totals[b][x] or 0)
+    if grand_totals is not None:
+        grand_totals.update(running)
     window = Window.partitionBy("_bucket").orderBy("_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     result = bucketed
     for x in names:
