@@ -34,7 +34,7 @@ def fixed_width_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(records, rejects): key is characters 1-15, value from character 17; shorter lines are rejected."""
     long_enough = F.length("line") >= KEY_WIDTH + 1
     records = lines.where(long_enough).select(
-        F.substring("line", 1, KEY_WIDTH).alias("key"), F.expr(f"substr(line, {KEY_WIDTH + 2})").alias("value")
+        "line_no", F.substring("line", 1, KEY_WIDTH).alias("key"), F.expr(f"substr(line, {KEY_WIDTH + 2})").alias("value")
     )
     rejects = lines.where(~long_enough).withColumn("reason", F.lit("shorter than 16 characters"))
     return records, rejects
@@ -76,14 +76,16 @@ def total_order_sort(spark: SparkSession, data_dir: str, num_files: int = 10, ou
     """Batch job: write ``num_files`` files whose concatenation in name order is sorted by key.
 
     Spark's range exchange samples the keys to choose the file bounds; a larger
-    sample per partition keeps the files balanced even with a heavily repeated key.
+    sample per partition keeps the files balanced. The range is taken on
+    (key, line number), so a key repeated on a large share of the records is
+    spread over consecutive files instead of filling one.
     """
     folder = output_folder(spark, "total_order_sort", out_dir)
     staged = _stage(spark, data_dir, folder)
     with _range_sample_size(spark, 2000):
         (
-            staged.repartitionByRange(num_files, F.col("key"))
-            .sortWithinPartitions("key")
+            staged.repartitionByRange(num_files, F.col("key"), F.col("line_no"))
+            .sortWithinPartitions("key", "line_no")
             .select(F.concat(F.col("key"), F.lit("\t"), F.col("value")).alias("value"))
             .write.mode("overwrite").text(f"{folder}/sorted")
         )
@@ -93,7 +95,7 @@ def total_order_sort(spark: SparkSession, data_dir: str, num_files: int = 10, ou
 def sort_range_boundaries(spark: SparkSession, data_dir: str, num_ranges: int = 10) -> DataFrame:
     """The ``num_ranges - 1`` equal-depth cut keys of all record keys."""
     records, _ = fixed_width_records(read_table(spark, data_dir, "sort_records"))
-    cuts = range_boundaries(records, "key", num_ranges)
+    cuts = range_boundaries(records.select("key"), "key", num_ranges)
     return spark.createDataFrame([(i + 1, b) for i, b in enumerate(cuts)], "i int, boundary string")
 
 

@@ -71,10 +71,10 @@ def word_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 
 def word_count_ranked(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Batch job: token counts (empty token kept) ranked by count, written as ``count<TAB>word`` lines."""
+    """Batch job: token counts (empty token kept) ranked by count, written as ``(count,word)`` lines."""
     folder = output_folder(spark, "word_count_ranked", out_dir)
     result = ranked_word_counts(corpus_lines(spark, data_dir))
-    return publish(spark, result, folder, lambda d: F.concat_ws("\t", "n", "word"), order=[F.col("rank")])
+    return publish(spark, result, folder, lambda d: F.format_string("(%d,%s)", F.col("n"), F.col("word")), order=[F.col("rank")])
 
 
 def bigram_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

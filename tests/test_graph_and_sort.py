@@ -75,3 +75,15 @@ def test_sequence_file_round_trip_is_lossless(spark, scratch_dir):
     spark.createDataFrame(rows, "line_no bigint, line string").write.parquet(f"{data}/sort_records.parquet")
     got = sorted(tuple(r) for r in sort_jobs.sequence_file_roundtrip(spark, data, f"{scratch_dir}/out").collect())
     assert got == [("k1", "v\twith tab"), ("k2", ""), ("k4", "café;é"), ("nokey", "")]
+
+
+def test_hot_key_is_spread_over_files(spark, scratch_dir):
+    data = f"{scratch_dir}/in"
+    # Made-up records: one key on 40% of the lines.
+    rows = [(i, ("HOTKEYHOTKEY000" if i % 5 < 2 else f"K{i:014d}") + f"\tp{i}") for i in range(2000)]
+    spark.createDataFrame(rows, "line_no bigint, line string").write.parquet(f"{data}/sort_records.parquet")
+    out = sort_jobs.total_order_sort(spark, data, 10, f"{scratch_dir}/out").toPandas()
+    assert len(out) == 2000
+    assert out.groupby("file").size().max() <= 0.15 * len(out)
+    bounds = out.groupby("file")["key"].agg(["min", "max"]).sort_index()
+    assert all(bounds["max"].iloc[i] <= bounds["min"].iloc[i + 1] for i in range(len(bounds) - 1))
