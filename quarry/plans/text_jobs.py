@@ -92,6 +92,17 @@ def approx_top_words(spark: SparkSession, data_dir: str, support: float = 0.001,
     return frequent_items(words, "word", support, eps)
 
 
+def top_bigrams_batch(spark: SparkSession, data_dir: str, k: int = 11) -> DataFrame:
+    """The ``k`` most frequent normalized lower-case bigrams (batch form of the streaming top list)."""
+    from quarry.functions.text import normalized_tokens
+
+    tokens = corpus_lines(spark, data_dir).select(normalized_tokens(F.col("text")).alias("_tokens"))
+    counts = tokens.select(F.explode(adjacent_pairs(F.col("_tokens"))).alias("bigram")).groupBy("bigram").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return top_words(counts, k, key="bigram")
+
+
 def top_words_batch(spark: SparkSession, data_dir: str, k: int = 11) -> DataFrame:
     """The ``k`` most frequent lower-cased words of the corpus (batch form of the streaming top list)."""
     return top_words(lower_word_counts(corpus_lines(spark, data_dir)), k)

@@ -191,3 +191,13 @@ def test_variance_inflation_second_round_drops_worst(spark, sf):
     first = got[got["round"] == 1]
     worst = first.loc[first["vif"].idxmax(), "variable"]
     assert worst not in set(got[got["round"] == 2]["variable"])
+
+
+def test_degree_ten_basis_on_continuous_values(spark):
+    rng = np.random.default_rng(11)
+    x = np.concatenate([rng.gamma(2.0, 3.0, 3000), rng.uniform(40, 60, 50)])
+    df = spark.createDataFrame([(float(v),) for v in x], "x double")
+    basis = fit_basis(df, "x", 10)
+    vals = np.array([r[0] for r in df.select(basis.values(F.col("x"))).collect()])
+    assert np.allclose(vals.T @ vals, np.eye(10), atol=1e-8)
+    assert np.allclose(vals.sum(axis=0), 0.0, atol=1e-8)

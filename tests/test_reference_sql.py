@@ -12,6 +12,8 @@ CASES = [
     (text_jobs.word_count, text_jobs.WORD_COUNT_SQL),
     (text_jobs.word_count_ranked, text_jobs.WORD_COUNT_RANKED_SQL),
     (text_jobs.bigram_count, text_jobs.BIGRAM_COUNT_SQL),
+    (text_jobs.top_words_batch, streaming_jobs.STREAM_TOP_WORDS_SQL),
+    (text_jobs.top_bigrams_batch, streaming_jobs.STREAM_TOP_BIGRAMS_SQL),
     (network_jobs.load_ip_trace, network_jobs.LOAD_IP_TRACE_SQL),
     (network_jobs.address_forms, network_jobs.ADDRESS_FORMS_SQL),
     (network_jobs.tcp_fanout, network_jobs.TCP_FANOUT_SQL),
