@@ -71,7 +71,8 @@ def running_totals(
         draw = F.xxhash64(F.lit("cut"), F.col("_key"))
         sample = keyed.select("_key", draw.alias("_draw")).orderBy("_draw").limit(buckets * _SAMPLE_PER_BUCKET)
         rows = sample.orderBy("_key").select("_key").collect()
-        if len(rows) > buckets:
+        # A sample smaller than its limit is the whole input, which then fits one bounded bucket.
+        if len(rows) >= buckets * _SAMPLE_PER_BUCKET:
             step = len(rows) / buckets
             cuts = [rows[int(i * step)]["_key"] for i in range(1, buckets)]
     key_type = keyed.schema["_key"].dataType
