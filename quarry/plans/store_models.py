@@ -266,8 +266,8 @@ FIRST_ROWS_SQL = f"SELECT * FROM {_STORES_SQL} ORDER BY store_id LIMIT 10"
 SPLIT_BY_FLAG_SQL = f"SELECT store_id, CASE WHEN in_train THEN 'train' ELSE 'test' END AS split FROM {_STORES_SQL}"
 
 INTERACTION_TERMS_SQL = f"""
-SELECT store_id, CAST(price AS DOUBLE) AS price, CASE WHEN us = 'Yes' THEN 1.0 ELSE 0.0 END AS us_yes,
-       CAST(price AS DOUBLE) * CASE WHEN us = 'Yes' THEN 1.0 ELSE 0.0 END AS price_x_us_yes
+SELECT store_id, CAST(price AS DOUBLE) AS price, CAST(CASE WHEN us = 'Yes' THEN 1 ELSE 0 END AS DOUBLE) AS us_yes,
+       CAST(price AS DOUBLE) * CAST(CASE WHEN us = 'Yes' THEN 1 ELSE 0 END AS DOUBLE) AS price_x_us_yes
 FROM {_STORES_SQL} WHERE price IS NOT NULL AND us IS NOT NULL
 """
 

@@ -64,7 +64,7 @@ def test_naive_bayes_matches_numpy(spark, sf):
     for c in (0, 1):
         mu, var = x[y == c].mean(0), x[y == c].var(0, ddof=1)
         logp.append(np.log((y == c).mean()) - 0.5 * np.sum(np.log(2 * np.pi * var) + (x - mu) ** 2 / var, axis=1))
-    expected = 1 / (1 + np.exp(logp[0] - logp[1]))
+    expected = 1 / (1 + np.exp(np.clip(logp[0] - logp[1], -700, 700)))
     got = spam_models.naive_bayes_classify(spark, sf).toPandas().set_index("msg_id").loc[rows["msg_id"], "posterior"].to_numpy()
     assert np.allclose(got, expected, rtol=1e-6, atol=1e-9)
 
