@@ -352,3 +352,15 @@ FROM {rows}
 """
 
 UNIVARIATE_FITS_SQL = "\nUNION ALL\n".join(_SIMPLE_FIT_SQL.format(x=x, rows=_COMPLETE_SQL) for x in NUMERIC)
+
+_CORR_COLUMNS = NUMERIC + ["salary"]
+
+CORRELATION_MATRIX_SQL = f"""
+WITH r AS (
+  SELECT row_number() OVER () AS rid, {", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in _CORR_COLUMNS)}
+  FROM player_seasons WHERE {" AND ".join(f"{c} IS NOT NULL" for c in _CORR_COLUMNS)}
+),
+l AS (UNPIVOT r ON {", ".join(_CORR_COLUMNS)} INTO NAME col VALUE x)
+SELECT l1.col AS a, l2.col AS b, CASE WHEN l1.col = l2.col THEN 1.0::DOUBLE ELSE corr(l1.x, l2.x) END AS r
+FROM l l1 JOIN l l2 ON l1.rid = l2.rid GROUP BY l1.col, l2.col
+"""

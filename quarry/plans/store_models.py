@@ -294,3 +294,15 @@ SUMMARIZE_COLUMNS_SQL = "\nUNION ALL\n".join(
     f"FROM {_STORES_SQL}"
     for c in NUMERIC
 )
+
+_DESIGN_ROWS_SQL = f"(SELECT * FROM {_STORES_SQL} WHERE " + " AND ".join(f"{c} IS NOT NULL" for c in PREDICTORS) + ")"
+
+DESIGN_MATRIX_SQL = "\nUNION ALL\n".join(
+    [f"SELECT store_id, '{c}' AS term, CAST({c} AS DOUBLE) AS value FROM {_DESIGN_ROWS_SQL}" for c in PREDICTORS if c not in FACTORS]
+    + [
+        f"SELECT store_id, '{f}' || lv AS term, CAST(CASE WHEN {f} = lv THEN 1 ELSE 0 END AS DOUBLE) AS value "
+        f"FROM {_DESIGN_ROWS_SQL}, (SELECT DISTINCT {f} AS lv FROM {_DESIGN_ROWS_SQL} "
+        f"WHERE {f} > (SELECT min({f}) FROM {_DESIGN_ROWS_SQL}))"
+        for f in FACTORS
+    ]
+)

@@ -38,6 +38,8 @@ CASES = [
     (store_models.correlate_with_target, store_models.CORRELATE_WITH_TARGET_SQL),
     (store_models.interaction_terms, store_models.INTERACTION_TERMS_SQL),
     (store_models.split_by_flag, store_models.SPLIT_BY_FLAG_SQL),
+    (store_models.design_matrix, store_models.DESIGN_MATRIX_SQL),
+    (player_models.correlation_matrix, player_models.CORRELATION_MATRIX_SQL),
     (player_models.complete_players, player_models.COMPLETE_PLAYERS_SQL),
     (player_models.column_quantiles, player_models.COLUMN_QUANTILES_SQL),
     (player_models.iqr_outliers, player_models.IQR_OUTLIERS_SQL),
