@@ -4,7 +4,9 @@ The moments of every group (a whole table, or the training part of each
 cross-validation fold) are small and shipped to the tasks. ``spark.range``
 enumerates (group, mask) pairs; each task solves its masks in batches of
 equal size with stacked NumPy solves, and a ``min_by`` aggregate keeps the
-lowest-RSS subset per (group, size). Work grows as 2^p, not with the rows.
+lowest-RSS subset per (group, size); each task already keeps only its own best
+subset per (group, size), so almost nothing is shuffled. Work grows as 2^p,
+not with the rows.
 """
 
 from __future__ import annotations
@@ -76,7 +78,13 @@ def best_subsets_by_group(
                     sets = np.nonzero(member[sel])[1].reshape(len(sel), k) if k else np.zeros((len(sel), 0), int)
                     rss[sel] = _batch_rss(a, b, myy, sets)
             order_key = -(member * reversed_weight[None, :]).sum(axis=1)
-            yield pd.DataFrame({"g": g_idx.astype("int32"), "size": size.astype("int32"), "rss": rss, "tie": order_key, "mask": mask})
+            # Keep only this batch's best subset per (group, size) before anything leaves the task.
+            order = np.lexsort((order_key, rss, size, g_idx))
+            first = np.ones(len(order), dtype=bool)
+            first[1:] = (g_idx[order][1:] != g_idx[order][:-1]) | (size[order][1:] != size[order][:-1])
+            keep = order[first]
+            yield pd.DataFrame({"g": g_idx[keep].astype("int32"), "size": size[keep].astype("int32"),
+                                "rss": rss[keep], "tie": order_key[keep], "mask": mask[keep]})
 
     ship_package(spark)
     ranged = spark.range(0, total, numPartitions=num_slices or max(1, min(64, total // 8192 + 1)))
