@@ -47,8 +47,12 @@ def main() -> None:
     parser.add_argument("data_dir")
     parser.add_argument("--out", default=None, help="output folder for jobs that write files")
     parser.add_argument("--show", type=int, default=20, help="rows of the result to print")
+    parser.add_argument("--master", default=None, help="Spark master when not launched by spark-submit")
     args = parser.parse_args()
-    spark = SparkSession.builder.appName(f"quarry-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"quarry-{args.job}")
+    if args.master:
+        builder = builder.master(args.master)
+    spark = builder.getOrCreate()
     fn = available_jobs()[args.job]
     kwargs = {"out_dir": args.out} if "out_dir" in inspect.signature(fn).parameters and args.out else {}
     fn(spark, args.data_dir, **kwargs).show(args.show, truncate=False)

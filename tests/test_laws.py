@@ -147,3 +147,62 @@ def test_threshold_jobs_agree_with_probabilities(spark, sf):
     cm = spam_models.confusion_matrix(spark, sf).toPandas().set_index(["predicted", "actual"])["n"]
     assert cm.sum() == len(probs)
     assert cm.loc[(1, 1)] == rates.loc[0.5, "tp"] and cm.loc[(0, 1)] == rates.loc[0.5, "fn"]
+
+
+def _store_design(spark, sf):
+    rows = store_models.model_rows(spark, sf)
+    design = store_models.learn_design(rows, store_models.PREDICTORS, store_models.FACTORS)
+    pdf = rows.toPandas()
+    cols = {}
+    for p in store_models.PREDICTORS:
+        if p in design.factors:
+            for lv in design.factors[p][1:]:
+                cols[f"{p}{lv}"] = (pdf[p] == lv).astype(float).to_numpy()
+        else:
+            cols[p] = pdf[p].astype(float).to_numpy()
+    return pdf, design, cols
+
+
+def test_stepwise_aic_values_match_numpy(spark, sf):
+    pdf, design, cols = _store_design(spark, sf)
+    groups = dict(design.term_groups())
+    y = pdf["sales"].to_numpy()
+    n = len(y)
+
+    def aic(present):
+        x = np.column_stack([np.ones(n)] + [cols[t] for p in store_models.PREDICTORS if p in present for t in groups[p]])
+        r = y - x @ np.linalg.lstsq(x, y, rcond=None)[0]
+        return n * np.log(r @ r / n) + 2 * x.shape[1]
+
+    steps = store_models.stepwise_aic(spark, sf).orderBy("step").collect()
+    present = list(store_models.PREDICTORS)
+    assert steps[0]["aic"] == pytest.approx(aic(present), rel=1e-9)
+    for s in steps[1:]:
+        present = [p for p in present if p != s["term"]] if s["action"] == "drop" else present + [s["term"]]
+        assert s["aic"] == pytest.approx(aic(present), rel=1e-9)
+    assert all(steps[i]["aic"] < steps[i - 1]["aic"] for i in range(1, len(steps)))
+
+
+def test_backward_elimination_rss_never_falls(spark, sf):
+    got = salary_models.backward_elimination(spark, sf).orderBy(F.col("size").desc()).toPandas()
+    assert list(got["size"]) == list(range(19, 0, -1)) and got["removed"].iloc[0] is None
+    assert (np.diff(got["rss"]) >= -1e-6).all()
+    assert all(len(v) == s for v, s in zip(got["variables"], got["size"]))
+
+
+def test_sales_scenarios_match_model(spark, sf):
+    coef = store_models.ols_coefficients(spark, sf).toPandas().set_index("term")["estimate"].fillna(0.0)
+    rows = store_models.model_rows(spark, sf).toPandas()
+    base = coef["(Intercept)"] + coef["comp_price"] * rows["comp_price"].mean() + coef["income"] * rows["income"].median()
+    base += sum(coef[k] * v for k, v in store_models.SCENARIO_CONSTANTS.items())
+    base += coef.get("urbanYes", 0.0) + coef.get("usYes", 0.0)
+    got = store_models.sales_scenarios(spark, sf).toPandas().set_index("shelve_loc")["prediction"]
+    assert got["Bad"] == pytest.approx(base)
+    assert got["Good"] == pytest.approx(base + coef.get("shelve_locGood", 0.0))
+    assert got["Medium"] == pytest.approx(base + coef.get("shelve_locMedium", 0.0))
+
+
+def test_subset_validation_laws(spark, sf):
+    got = store_models.subset_validation(spark, sf).orderBy("size").toPandas()
+    assert (np.diff(got["train_rss"]) <= 1e-6).all() and (got["test_mse"] > 0).all()
+    assert all(len(v) == s for v, s in zip(got["variables"], got["size"]))
