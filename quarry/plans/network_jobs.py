@@ -41,7 +41,7 @@ def load_ip_trace(spark: SparkSession, data_dir: str, out_dir: str | None = None
     tagged = trace_validation(trace).withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     )
-    tagged.write.mode("overwrite").partitionBy("status").parquet(f"{folder}/trace")
+    tagged.write.partitionBy("status").parquet(f"{folder}/trace")
     clean_path = f"{folder}/trace/status=clean"
     from quarry.sources.storage import exists
 

@@ -58,8 +58,8 @@ def _range_sample_size(spark: SparkSession, per_partition: int):
 def _stage(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """Stage valid records as binary (Parquet) key-value files and quarantine short lines."""
     records, rejects = fixed_width_records(read_table(spark, data_dir, "sort_records"))
-    rejects.write.mode("overwrite").parquet(f"{folder}/quarantine")
-    records.write.mode("overwrite").parquet(f"{folder}/staged")
+    rejects.write.parquet(f"{folder}/quarantine")
+    records.write.parquet(f"{folder}/staged")
     return spark.read.parquet(f"{folder}/staged")
 
 
@@ -87,7 +87,7 @@ def total_order_sort(spark: SparkSession, data_dir: str, num_files: int = 10, ou
             staged.repartitionByRange(num_files, F.col("key"), F.col("line_no"))
             .sortWithinPartitions("key", "line_no")
             .select(F.concat(F.col("key"), F.lit("\t"), F.col("value")).alias("value"))
-            .write.mode("overwrite").text(f"{folder}/sorted")
+            .write.text(f"{folder}/sorted")
         )
     return _read_sorted_files(spark, f"{folder}/sorted", "file")
 
@@ -112,7 +112,7 @@ def range_partitioned_sort(spark: SparkSession, data_dir: str, num_ranges: int =
     (
         labelled.repartition(num_ranges, "bucket")
         .sortWithinPartitions("bucket", "key")
-        .write.mode("overwrite").partitionBy("bucket").parquet(f"{folder}/ranges")
+        .write.partitionBy("bucket").parquet(f"{folder}/ranges")
     )
     return spark.read.parquet(f"{folder}/ranges").select("key", "value", F.col("bucket").cast("int"))
 

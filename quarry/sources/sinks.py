@@ -9,21 +9,21 @@ from quarry.functions.parsing import delimited_line
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "\t", num_files: int | None = None) -> None:
-    """Unquoted ``sep``-separated part files; NULL is written as the empty string."""
+    """Unquoted ``sep``-separated part files; NULL is written as the empty string. ``path`` must not exist."""
     lines = df.select(delimited_line([F.col(c) for c in df.columns], sep).alias("value"))
     if num_files:
         lines = lines.coalesce(num_files) if num_files < lines.rdd.getNumPartitions() else lines
-    lines.write.mode("overwrite").text(path)
+    lines.write.text(path)
 
 
 def write_lines(df: DataFrame, path: str, line: Column) -> None:
     """One formatted text line per row, keeping the row order of ``df``."""
-    df.select(line.alias("value")).write.mode("overwrite").text(path)
+    df.select(line.alias("value")).write.text(path)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet and return the table read back from it."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

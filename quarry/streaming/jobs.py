@@ -9,6 +9,8 @@ Each micro-batch's changed keys are upserted into a ``KeyedTable``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,10 +86,12 @@ def stream_bigram_count(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def _top_list(spark: SparkSession, counts: DataFrame, key: str, folder: str, k: int) -> DataFrame:
+    """Write the top list of this run (table and 'key count' lines) into a fresh folder of its own."""
+    run = f"{folder}/top/run-{uuid.uuid4().hex}"
     best = top_k(counts, [F.col("n").desc(), F.col(key).asc()], k).select("rank", key, "n")
-    best.write.mode("overwrite").parquet(f"{folder}/top")
-    top = spark.read.parquet(f"{folder}/top")
-    write_lines(top.orderBy("rank").coalesce(1), f"{folder}/top_lines", F.concat_ws(" ", key, "n"))
+    best.write.parquet(f"{run}/table")
+    top = spark.read.parquet(f"{run}/table")
+    write_lines(top.orderBy("rank").coalesce(1), f"{run}/lines", F.concat_ws(" ", key, "n"))
     return top
 
 

@@ -40,7 +40,11 @@ class KeyedTable:
         return spark.read.parquet(f"{self.path}/versions/v={v}")
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
-        """Replace the rows of the changed keys (the batch has one row per key) and commit."""
+        """Replace the rows of the changed keys (the batch has one row per key) and commit.
+
+        The version folder of ``batch_id`` belongs to this table; a replay of the
+        batch after a restart replaces it with identical content.
+        """
         spark = changes.sparkSession
         previous = self.latest_version(spark, before=batch_id)
         merged = changes
