@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _BUCKET_BITS = 16
-_COLLECT_LIMIT = 100_000
+_COLLECT_LIMIT = 1024
 _POISSON_TERMS = 20
 
 
