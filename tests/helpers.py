@@ -1,4 +1,4 @@
-"""Comparison of a Spark result with reference rows, ignoring row order."""
+"""Comparison of a Spark result with expected rows, ignoring row order."""
 
 from __future__ import annotations
 
