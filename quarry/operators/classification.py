@@ -14,6 +14,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -64,7 +65,11 @@ class LogisticModel:
 
 
 def logistic_fit(df: DataFrame, label: str, features: list[str], max_iter: int = 100, tol: float = 1e-10) -> LogisticModel:
-    """Unpenalized logistic regression by iteratively reweighted least squares."""
+    """Unpenalized logistic regression by iteratively reweighted least squares.
+
+    Each iteration is one distributed pass; the assembled features are
+    persisted (memory, spilling to disk) so the passes do not re-read the table.
+    """
     assembled = VectorAssembler(inputCols=features, outputCol="_features").transform(
         df.select(F.col(label).cast("double").alias("_label"), *[F.col(f).cast("double").alias(f) for f in features])
     )
@@ -72,14 +77,19 @@ def logistic_fit(df: DataFrame, label: str, features: list[str], max_iter: int =
         family="binomial", link="logit", featuresCol="_features", labelCol="_label",
         maxIter=max_iter, tol=tol, regParam=0.0, fitIntercept=True,
     )
-    model = glr.fit(assembled)
-    summary = model.summary
-    errors = list(summary.coefficientStandardErrors)
+    assembled = assembled.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = glr.fit(assembled)
+        summary = model.summary
+        errors = list(summary.coefficientStandardErrors)
+        null_deviance, deviance = float(summary.nullDeviance), float(summary.deviance)
+    finally:
+        assembled.unpersist()
     se = {f: errors[i] for i, f in enumerate(features)}
     se[INTERCEPT] = errors[-1]
     return LogisticModel(
         list(features), float(model.intercept), {f: float(w) for f, w in zip(features, model.coefficients)},
-        se, float(summary.nullDeviance), float(summary.deviance),
+        se, null_deviance, deviance,
     )
 
 

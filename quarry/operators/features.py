@@ -44,10 +44,22 @@ class Design:
         return out
 
 
+MAX_LEVELS = 1000
+
+
 def factor_levels(df: DataFrame, factors: list[str]) -> dict[str, list[str]]:
-    """Sorted distinct non-null levels of each factor column (one small aggregate)."""
+    """Sorted distinct non-null levels of each factor column.
+
+    Level counts are checked first with a sketch, so a column with more than
+    ``MAX_LEVELS`` levels (not a usable model factor) is rejected before any
+    level list is gathered.
+    """
     if not factors:
         return {}
+    sizes = df.agg(*[F.approx_count_distinct(f, 0.05).alias(f) for f in factors]).first()
+    for f in factors:
+        if sizes[f] > MAX_LEVELS * 1.2:
+            raise ValueError(f"factor {f} has about {sizes[f]} levels; at most {MAX_LEVELS} are supported")
     row = df.agg(*[F.sort_array(F.collect_set(f)).alias(f) for f in factors]).first()
     return {f: list(row[f]) for f in factors}
 
