@@ -64,7 +64,6 @@ def ship_package(spark: SparkSession) -> None:
     to functions of this package; the package is zipped on the driver and
     distributed with ``addPyFile``, as ``--py-files`` would do.
     """
-    import importlib.util
     import zipfile
 
     sc = spark.sparkContext
@@ -78,7 +77,6 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(root)))
-    assert importlib.util.find_spec("quarry") is not None
     sc.addPyFile(archive)
     sc._quarry_shipped = True
 
