@@ -131,7 +131,7 @@ def stream_word_count_snapshots(spark: SparkSession, data_dir: str, out_dir: str
     def upsert(batch: DataFrame, batch_id: int) -> None:
         by_hour.merge(batch, batch_id)
         touched = batch.select("word").distinct()
-        current = batch.sparkSession.read.parquet(f"{by_hour.path}/versions/v={batch_id}")
+        current = by_hour.read(batch.sparkSession, as_of=batch_id)
         rows = current.join(touched, "word", "left_semi").groupBy("word").agg(
             F.sum("n").alias("n"), F.max("hour").alias("last_hour"), F.count(F.lit(1)).alias("n_hours")
         )

@@ -1,10 +1,16 @@
-"""A keyed table that micro-batches upsert into, one immutable version per batch.
+"""A keyed table that micro-batches upsert into, stored as a base snapshot plus per-batch deltas.
 
-Version ``v`` is the previous committed version with the batch's keys
-replaced by the batch's rows, written to ``versions/v=<batch id>`` and then
-marked committed. Re-running a batch after a restart reads the same previous
-version and rewrites the same version, so replays leave the table unchanged.
-Readers always see the newest committed version: exactly one row per key.
+Each batch writes only its changed rows (one per key) as a delta, so a batch
+costs in proportion to its changes, not to the table. Every ``compact_every``
+batches the table is compacted instead: the batch writes a new base snapshot
+holding exactly one row per key. A reader takes the newest committed base and
+the deltas committed after it, and keeps each key's row from the latest batch,
+so it always sees exactly one row per key with its newest value.
+
+A commit record per batch names the base it builds on. Re-running a batch
+after a restart reads the same previous commit, takes the same decision and
+rewrites the same folder with the same rows, so replays leave the table
+unchanged.
 """
 
 from __future__ import annotations
@@ -15,44 +21,73 @@ from pyspark.sql import functions as F
 
 
 class KeyedTable:
-    def __init__(self, path: str, keys: list[str]):
+    def __init__(self, path: str, keys: list[str], compact_every: int = 8):
         self.path = path.rstrip("/")
         self.keys = keys
+        self.compact_every = compact_every
 
-    def _committed(self, spark: SparkSession) -> list[int]:
+    def _commits(self, spark: SparkSession) -> dict[int, int]:
+        """Committed batch id -> the base version it builds on."""
         try:
-            rows = spark.read.schema("batch_id long").option("recursiveFileLookup", "true").json(f"{self.path}/_commits").collect()
+            rows = (
+                spark.read.schema("batch_id long, base long").option("recursiveFileLookup", "true")
+                .json(f"{self.path}/_commits").collect()
+            )
         except AnalysisException:
-            return []
-        return sorted(r["batch_id"] for r in rows if r["batch_id"] is not None)
+            return {}
+        return {r["batch_id"]: r["base"] for r in rows if r["batch_id"] is not None}
 
     def latest_version(self, spark: SparkSession, before: int | None = None) -> int | None:
-        versions = [v for v in self._committed(spark) if before is None or v < before]
-        return versions[-1] if versions else None
+        versions = [v for v in self._commits(spark) if before is None or v < before]
+        return max(versions) if versions else None
+
+    def _as_of(self, spark: SparkSession, commits: dict[int, int], batch: int) -> DataFrame:
+        base = commits[batch]
+        table = spark.read.parquet(f"{self.path}/base/v={base}")
+        deltas = sorted(b for b, v in commits.items() if v == base and base < b <= batch)
+        if not deltas:
+            return table
+        cols = table.columns
+        stacked = table.withColumn("_batch", F.lit(base).cast("long"))
+        for b in deltas:
+            stacked = stacked.unionByName(
+                spark.read.parquet(f"{self.path}/delta/batch={b}").select(*cols).withColumn("_batch", F.lit(b).cast("long"))
+            )
+        value_cols = [c for c in cols if c not in self.keys]
+        newest = stacked.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*value_cols), F.col("_batch")).alias("_row")
+        )
+        return newest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in value_cols]).select(*cols)
 
-    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
-        """The newest committed version (empty with ``schema`` when nothing is committed)."""
-        v = self.latest_version(spark)
-        if v is None:
+    def read(self, spark: SparkSession, schema: str | None = None, as_of: int | None = None) -> DataFrame:
+        """The table as of the newest committed batch (or ``as_of``); empty with ``schema`` when nothing is committed."""
+        commits = self._commits(spark)
+        batch = max(commits) if as_of is None and commits else as_of
+        if batch is None or batch not in commits:
             if schema is None:
                 raise ValueError(f"no committed version in {self.path}")
             return spark.createDataFrame([], schema)
-        return spark.read.parquet(f"{self.path}/versions/v={v}")
+        return self._as_of(spark, commits, batch)
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
-        """Replace the rows of the changed keys (the batch has one row per key) and commit.
+        """Upsert the batch's rows (one per key) and commit the batch.
 
-        The version folder of ``batch_id`` belongs to this table; a replay of the
-        batch after a restart replaces it with identical content.
+        The folders of ``batch_id`` belong to this table; a replay of the batch
+        after a restart replaces them with identical content.
         """
         spark = changes.sparkSession
-        previous = self.latest_version(spark, before=batch_id)
-        merged = changes
-        if previous is not None:
-            old = spark.read.parquet(f"{self.path}/versions/v={previous}")
-            kept = old.join(changes.select(*self.keys), self.keys, "left_anti")
-            merged = kept.unionByName(changes)
-        merged.write.mode("overwrite").parquet(f"{self.path}/versions/v={batch_id}")
-        spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1).write.mode("overwrite").json(
+        commits = {b: v for b, v in self._commits(spark).items() if b < batch_id}
+        previous = max(commits) if commits else None
+        if previous is None or batch_id - commits[previous] >= self.compact_every:
+            merged = changes
+            if previous is not None:
+                old = self._as_of(spark, commits, previous)
+                merged = old.join(changes.select(*self.keys), self.keys, "left_anti").unionByName(changes)
+            merged.write.mode("overwrite").parquet(f"{self.path}/base/v={batch_id}")
+            base = batch_id
+        else:
+            changes.write.mode("overwrite").parquet(f"{self.path}/delta/batch={batch_id}")
+            base = commits[previous]
+        spark.createDataFrame([(batch_id, base)], "batch_id long, base long").coalesce(1).write.mode("overwrite").json(
             f"{self.path}/_commits/{batch_id}"
         )

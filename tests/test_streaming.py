@@ -55,3 +55,18 @@ def test_late_older_verdict_never_wins(spark, scratch_dir):
     spark.createDataFrame([(5, "Blocked", t(1)), (6, "Blocked", t(3))], BLOCK_LOG).coalesce(1).write.mode("append").parquet(f"{src}/block_log.parquet")
     got = {r["connection_id"]: (r["action"], r["n_verdicts"]) for r in jobs.current_verdicts(spark, src, f"{scratch_dir}/o").collect()}
     assert got == {5: ("Allowed", 2), 6: ("Blocked", 2)}
+
+
+def test_keyed_table_deltas_compaction_and_replay(spark, scratch_dir):
+    from quarry.streaming.keyed_table import KeyedTable
+
+    table = KeyedTable(f"{scratch_dir}/t", ["k"], compact_every=3)
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 1)], [("b", 5)], [("a", 3), ("d", 1)]]
+    expected = {}
+    for i, rows in enumerate(batches):
+        table.merge(spark.createDataFrame(rows, "k string, n long"), i)
+        expected.update(dict(rows))
+        assert {r["k"]: r["n"] for r in table.read(spark).collect()} == expected
+    table.merge(spark.createDataFrame(batches[3], "k string, n long"), 3)
+    assert {r["k"]: r["n"] for r in table.read(spark).collect()} == expected
+    assert {r["k"]: r["n"] for r in table.read(spark, as_of=1).collect()} == {"a": 2, "b": 1}
