@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators import graph
 from quarry.operators.ranking import rank_rows
 from quarry.plans import catalog_jobs, network_jobs, player_models, store_models, text_jobs
 
@@ -47,3 +48,14 @@ def test_scans_read_only_needed_columns(spark, sf, build, unused):
     assert scans
     read = {c.split("#")[0] for cols in scans for c in cols.split(",")}
     assert not read & set(unused), read
+
+
+@pytest.mark.parametrize("build", [
+    lambda s, d: graph.triangles(s.read.parquet(f"{d}/graph_edges.parquet")),
+    lambda s, d: network_jobs.blocked_trace(s, d),
+    lambda s, d: catalog_jobs.language_groups(catalog_jobs.read_table(s, d, "repos")),
+    lambda s, d: store_models.histogram_bins(s, d),
+])
+def test_no_cross_products(spark, sf, build):
+    plan = _plan(build(spark, sf))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
