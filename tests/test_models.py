@@ -72,6 +72,7 @@ def test_residual_diagnostics_laws(spark, sf):
 def test_log_response_exact_fit_has_zero_error(spark, scratch_dir):
     from quarry.sources.tables import PLAYER_SEASONS
 
+    # Made-up player rows for the test, with salary an exact exponential of the predictors.
     rows = []
     for i in range(1, 40):
         vals = [i % 5 + 1, i % 7 + 2, i % 3, i % 11, i % 13, i % 4, i % 6 + 1, i, i * 2 % 17, i % 9, i % 8, i % 10, i % 12, i % 14, i % 15, i % 16]

@@ -32,6 +32,7 @@ def test_key_value_and_fixed_width(spark, scratch_dir):
 
 
 def test_fields_and_edge_list(spark, scratch_dir):
+    # Made-up trace lines for the test.
     path = _write(scratch_dir, "f.txt", "t1 12 10.0.0.1.80 > 10.0.0.2.22: tcp\nt2 bad h > d udp\n")
     got = readers.read_fields(spark, path, {"time": (0, "string"), "id": (1, "int"), "proto": (5, "string")}).collect()
     assert [tuple(r) for r in got] == [("t1", 12, "tcp"), ("t2", None, "udp")]

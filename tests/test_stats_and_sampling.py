@@ -23,6 +23,7 @@ def test_quantiles_match_numpy(spark):
 
 
 def test_iqr_fence_example(spark, scratch_dir):
+    # Made-up player rows for the test: salaries 1, 2, 3, 4, 100 and one missing.
     rows = [(i, None if i > 5 else float(v)) for i, v in enumerate([1, 2, 3, 4, 100, 0], start=1)]
     full = [(pid, 1, 1, 1, 1, 1, 1, 1, 1, 1, 1, 1, 1, 1, "A", "E", 1, 1, 1, sal, "A") for pid, sal in rows]
     from quarry.sources.tables import PLAYER_SEASONS

@@ -51,6 +51,7 @@ def test_late_older_verdict_never_wins(spark, scratch_dir):
     def t(m):
         return T0 + dt.timedelta(minutes=m)
 
+    # Made-up verdicts for the test: connection 5 gets an older verdict late.
     spark.createDataFrame([(5, "Allowed", t(10)), (6, None, t(3))], BLOCK_LOG).coalesce(1).write.mode("append").parquet(f"{src}/block_log.parquet")
     spark.createDataFrame([(5, "Blocked", t(1)), (6, "Blocked", t(3))], BLOCK_LOG).coalesce(1).write.mode("append").parquet(f"{src}/block_log.parquet")
     got = {r["connection_id"]: (r["action"], r["n_verdicts"]) for r in jobs.current_verdicts(spark, src, f"{scratch_dir}/o").collect()}

@@ -61,6 +61,7 @@ def test_word_counts_sum_to_token_total(spark, sf):
 def test_firewall_counts_distinct_connections_and_rows(spark, scratch_dir):
     from quarry.plans import network_jobs
 
+    # Made-up packet and verdict rows for the test.
     trace = spark.createDataFrame(
         [("t1", 7, "10.0.0.1.80", ">", "10.0.0.2.22:", "tcp", "0", None)],
         "time string, connection_id bigint, source string, s string, destination string, protocol string, data string, captured_at timestamp",
