@@ -1,6 +1,7 @@
 """Run one job from the command line.
 
-    spark-submit --py-files quarry.zip -m quarry JOB DATA_DIR [--out OUT_DIR] [--show N]
+    spark-submit --py-files quarry.zip quarry/__main__.py JOB DATA_DIR [--out OUT_DIR] [--show N]
+    python -m quarry JOB DATA_DIR --master "local[8]"
 
 JOB is the name of a job function in ``quarry.plans`` or ``quarry.streaming.jobs``
 taking (spark, data_dir). Without --out, outputs go under the session's
