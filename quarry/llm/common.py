@@ -38,6 +38,20 @@ def with_columns(rows: DataFrame, packed: str, **new: Column) -> DataFrame:
                        *[column.alias(name) for name, column in new.items()])
 
 
+def chunks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[list[tuple]]:
+    """Lists of rows whose last column, the text, comes as bytes; each list ends where its texts reach ``most`` bytes."""
+    rows, held = [], 0
+    for batch in batches:
+        for row in zip(*(c.to_pylist() for c in batch.columns[:-1]), utf8(batch.columns[-1])):
+            rows.append(row)
+            held += len(row[-1])
+            if held >= most:
+                yield rows
+                rows, held = [], 0
+    if rows:
+        yield rows
+
+
 def pieces(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     """The batches cut to at most ``rows`` rows, which bounds the memory of what is derived from them."""
     for batch in batches:

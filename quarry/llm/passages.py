@@ -1,12 +1,13 @@
 """Removes passages of words that an earlier document has, by relative Lempel-Ziv parsing.
 
-The collection is its own reference, indexed in blocks: each block holds all
-passages with one anchor, in order of doc_id. Each document is parsed against
-the blocks that its anchors name, which are all that can hold a match. A factor
-begins with the first window found in an earlier document and runs on as far as
-windows are found. Within a factor every window is looked up, also those across
-the border of two matches, so what a factor covers doesn't depend on which
-earlier document the match came from.
+The collection is its own reference, indexed in blocks. A chunk of neighbouring
+documents is the first block that they are parsed against. What it doesn't
+settle goes on to blocks that hold all passages with one anchor, in order of
+doc_id; these are all blocks that can hold a match. A factor begins with the
+first window found in an earlier document and runs on as far as windows are
+found. Within a factor every window is looked up, also those across the border
+of two matches, so what a factor covers doesn't depend on which earlier
+document the match came from.
 """
 
 from __future__ import annotations
@@ -19,71 +20,102 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from quarry.llm.anchors import run_hashes, runs, segments, window_anchors
-from quarry.llm.common import pieces, utf8
+from quarry.llm.anchors import common_runs, run_hashes, runs, window_anchors
+from quarry.llm.common import chunks, utf8
 from quarry.llm.decontamination import shingles
 from quarry.sources.storage import ship_package
 from quarry.sources.tables import read_table
 
 WINDOW = 13
+# Anchors are runs of 4 words.
+DOUBLINGS = 2
+CHUNK_BYTES = 4 << 20
 # Bytes kept of a window's hash; its block adds the 64 bits of the anchor.
 HASH_BYTES = 6
+FACTOR = "doc_id long, text_hash long, first long, n long"
 
 
-def passages(text: bytes, window: int = WINDOW) -> Iterator[tuple[int, int, bytes]]:
-    """(anchor, first word, hashes of the windows) for each stretch of windows with one anchor."""
+def word_hashes(text: bytes) -> np.ndarray:
     words = text.split()
-    if len(words) < window:
-        return
-    hashes = np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
-    pairs = run_hashes(hashes, 1)
-    anchors = window_anchors(pairs, window - 1)
-    first, count = segments(anchors)
-    keys = pairs[anchors[first]].view(np.int64).tolist()
-    windows = shingles(hashes, window).view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
-    for key, at, n in zip(keys, first.tolist(), count.tolist()):
-        yield key, at, windows[at * HASH_BYTES:(at + n) * HASH_BYTES]
+    return np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
+
+
+def parse_chunk(rows: list[tuple[int, int, bytes]], common: np.ndarray, window: int = WINDOW) -> pa.RecordBatch | None:
+    """Segments (anchor, doc_id, text_hash, first, n, windows) of the rows (doc_id, text_hash, text).
+
+    Windows of a segment share an anchor. ``windows`` has their hashes, or is empty where an earlier document of the
+    chunk has them all: then the segment is a factor.
+    """
+    rows = sorted(rows, key=lambda r: r[0])
+    lists = [word_hashes(text) for *_, text in rows]
+    hashes = np.concatenate(lists)
+    if len(hashes) < window:
+        return None
+    sizes = np.array([len(x) for x in lists])
+    owner, begins = np.repeat(np.arange(len(rows)), sizes), np.cumsum(sizes) - sizes
+    at = np.flatnonzero(owner[:len(owner) - window + 1] == owner[window - 1:])  # windows inside one document
+    if not len(at):
+        return None
+    ids = np.array([r[0] for r in rows], np.int64)
+    owner, windows = owner[at], shingles(hashes, window)[at]
+    _, earliest, same = np.unique(windows, return_index=True, return_inverse=True)
+    settled = ids[owner[earliest[same]]] < ids[owner]
+    short = run_hashes(hashes, DOUBLINGS)
+    anchors = window_anchors(short, window - (1 << DOUBLINGS) + 1, common)[at]
+    first = np.flatnonzero(np.concatenate([[True], (np.diff(at) > 1) | (np.diff(anchors) != 0) | (settled[1:] != settled[:-1])]))
+    n = np.diff(np.append(first, len(at)))
+    ends = np.cumsum(np.where(settled[first], 0, n)) * HASH_BYTES
+    data = windows[~settled].view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
+    packed = pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(data)])
+    owner = owner[first]
+    text_hashes = np.array([r[1] for r in rows], np.int64)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(short[anchors[first]].view(np.int64)), pa.array(ids[owner]), pa.array(text_hashes[owner]),
+         pa.array(at[first] - begins[owner]), pa.array(n), packed], ["anchor", "doc_id", "text_hash", "first", "n", "windows"])
 
 
 def parse_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words that factors cover, for rows (anchor, doc_id, first, windows) sorted by anchor and doc_id.
+    """Factors among segments sorted by anchor and doc_id.
 
     Of a block only the distinct windows are held, each with the smallest doc_id.
     """
     anchor, block = None, {}
     for batch in batches:
         found = []
-        for key, doc, first, windows in zip(*(c.to_pylist() for c in batch.columns)):
+        for key, doc, text_hash, first, n, windows in zip(*(c.to_pylist() for c in batch.columns)):
+            if not windows:
+                found.append((doc, text_hash, first, n))
+                continue
             if key != anchor:
                 anchor, block = key, {}
             begin = None
-            for i in range(len(windows) // HASH_BYTES):
+            for i in range(n):
                 earliest = block.setdefault(windows[i * HASH_BYTES:(i + 1) * HASH_BYTES], doc)
                 if earliest < doc:
                     begin = i if begin is None else begin
                 elif begin is not None:
-                    found.append((doc, first + begin, i - begin))
+                    found.append((doc, text_hash, first + begin, i - begin))
                     begin = None
             if begin is not None:
-                found.append((doc, first + begin, len(windows) // HASH_BYTES - begin))
+                found.append((doc, text_hash, first + begin, n - begin))
         if found:
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["doc_id", "first", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["doc_id", "text_hash", "first", "n"])
 
 
 def find_factors(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(doc_id, first, n): stretches of ``n`` windows from word ``first`` on that also start in a document with a smaller doc_id."""
+    """(doc_id, text_hash, first, n): ``n`` windows from word ``first`` on also start in a document with a smaller doc_id."""
     ship_package(docs.sparkSession)
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+    common = common_runs(texts.select("text"), lambda found: (run_hashes(h, DOUBLINGS) for h in map(word_hashes, found) if len(h) >= window),
+                         CHUNK_BYTES)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, 200):
-            rows = [(key, doc, first, windows) for doc, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1)))
-                    for key, first, windows in passages(text, window)]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int32(), pa.binary()))],
-                                                 ["anchor", "doc_id", "first", "windows"])
+        for rows in chunks(batches, CHUNK_BYTES):
+            if (parsed := parse_chunk(rows, common, window)) is not None:
+                yield parsed
 
-    cuts = docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(cut, "anchor long, doc_id long, first int, windows binary")
-    return cuts.repartition("anchor").sortWithinPartitions("anchor", "doc_id").mapInArrow(parse_blocks, "doc_id long, first long, n long")
+    cuts = texts.mapInArrow(cut, "anchor long, doc_id long, text_hash long, first long, n long, windows binary")
+    return cuts.repartition("anchor").sortWithinPartitions("anchor", "doc_id").mapInArrow(parse_blocks, FACTOR)
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -91,9 +123,9 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     ``spans`` lists what goes as (first word, end); ``kept_text`` is the rest joined by spaces. A document of under
     ``window`` words, a null or an empty text loses nothing. Rows with one doc_id never remove each other's words, and a
-    row without doc_id stays whole. doc_id is an integer.
+    row without doc_id stays whole. doc_id is an integer; ``window`` is at least 4. Other columns are left out.
     """
-    factors = find_factors(docs, window).groupBy("doc_id").agg(F.collect_list(F.struct("first", "n")).alias("factors"))
+    factors = find_factors(docs, window).groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("first", "n")).alias("factors"))
 
     @F.arrow_udf("struct<n_words: long, n_removed: long, spans: array<struct<first: long, end: long>>, kept_text: binary>")
     def remove(texts: pa.Array, factors: pa.Array) -> pa.Array:
@@ -111,8 +143,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         span = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))
         return pa.array(out, pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("spans", span), ("kept_text", pa.binary())]))
 
-    joined = docs.select("doc_id", "text").join(factors, "doc_id", "left")
-    return joined.select("doc_id", remove("text", "factors").alias("r")).select("doc_id", "r.*")
+    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    return keyed.join(factors, ["doc_id", "text_hash"], "left").select("doc_id", remove("text", "factors").alias("r")).select("doc_id", "r.*")
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

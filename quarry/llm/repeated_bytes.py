@@ -19,27 +19,34 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.anchors import run_hashes, runs, segments, window_anchors
-from quarry.llm.common import pieces, utf8
+from quarry.llm.anchors import common_runs, is_in, run_hashes, runs, window_anchors
+from quarry.llm.common import chunks, utf8
 from quarry.sources.storage import cut_lineage, ship_package
 from quarry.sources.tables import read_table
 
 LENGTH = 200
+# Anchors are runs of 32 bytes.
 DOUBLINGS = 5
-RUN = 1 << DOUBLINGS
+CHUNK_BYTES = 2 << 20
 # Segments sorted together. A single anchor's segments stay together, however many differ.
 TOGETHER = 4000
 SYMBOLS = np.random.default_rng(11).integers(0, 2**63, 256, dtype=np.uint64)
+SEGMENT = "anchor long, doc_id long, text_hash long, first long, n long, before int, body binary"
+KINDS = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
 
 
-def cut_segments(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def byte_runs(text: bytes) -> np.ndarray:
+    return run_hashes(SYMBOLS[np.frombuffer(text, np.uint8)], DOUBLINGS)
+
+
+def cut_segments(text: bytes, common: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Anchor, its place, first start and number of starts of each segment of the text."""
     if len(text) < length:
         return (np.zeros(0, np.int64),) * 4
-    hashes = run_hashes(SYMBOLS[np.frombuffer(text, np.uint8)], DOUBLINGS)
-    anchors = window_anchors(hashes, length - RUN + 1)
-    first, count = segments(anchors)
-    return hashes[anchors[first]].view(np.int64), anchors[first], first, count
+    hashes = byte_runs(text)
+    anchors = window_anchors(hashes, length - (1 << DOUBLINGS) + 1, common)
+    first = np.flatnonzero(np.append(True, np.diff(anchors)))
+    return hashes[anchors[first]].view(np.int64), anchors[first], first, np.diff(np.append(first, len(anchors)))
 
 
 def repeated_starts(bodies: list[bytes], before: np.ndarray, copies: np.ndarray, length: int = LENGTH) -> np.ndarray:
@@ -73,77 +80,109 @@ def repeated_starts(bodies: list[bytes], before: np.ndarray, copies: np.ndarray,
     return found
 
 
+def take_segments(rows: list[tuple], common: np.ndarray, length: int = LENGTH) -> list[tuple]:
+    """Segments around repeated anchors, for the rows (doc_id, text_hash, anchors, text) of a chunk.
+
+    Segments that are equal repeat from end to end. They come out as settled, without a body, and one more stands
+    for them all, without a text_hash.
+    """
+    places: dict[tuple[int, int, bytes], list[tuple[int, int, int]]] = {}
+    for doc, text_hash, anchors, text in rows:
+        keys, place, first, count = cut_segments(text, common, length)
+        for i in np.flatnonzero(is_in(keys, np.sort(np.array(anchors, np.int64)))).tolist():
+            a, n = int(first[i]), int(count[i])
+            places.setdefault((int(keys[i]), int(place[i]) - a, text[a:a + n + length - 1]), []).append((doc, text_hash, a))
+    out = []
+    for (anchor, before, body), found in places.items():
+        n = len(body) - length + 1
+        if len(found) == 1:
+            out.append((anchor, *found[0], n, before, body))
+        else:
+            out.append((anchor, None, None, 0, n, before, body))
+            out.extend((anchor, *place, n, before, None) for place in found)
+    return out
+
+
 def sort_segments(batches: Iterator[pa.RecordBatch], length: int = LENGTH) -> Iterator[pa.RecordBatch]:
-    """(doc_id, start) of repeated strings, for rows (anchor, doc_id, first, before, body) sorted by anchor."""
+    """(doc_id, text_hash, first, n) of repeated strings among segments sorted by anchor."""
     distinct: dict[tuple[int, bytes], int] = {}
-    places: list[tuple[int, int, int]] = []
+    copies: list[int] = []
+    places: list[tuple[int, int, int, int]] = []
+
+    def out(rows: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*rows) if rows else [()] * 4
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "text_hash", "first", "n"])
 
     def solve() -> pa.RecordBatch:
-        copies = np.bincount([p[2] for p in places], minlength=len(distinct))
-        found = repeated_starts([b for _, b in distinct], np.array([b for b, _ in distinct]), copies, length)
-        doc, first, n = [], [], []
-        for d, f, i in places:
-            for begin, end in runs(np.flatnonzero(found[i]), 1):
-                doc.append(d)
-                first.append(f + begin)
-                n.append(end - begin)
-        distinct.clear()
-        places.clear()
-        return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (doc, first, n)], ["doc_id", "first", "n"])
+        found = repeated_starts([b for _, b in distinct], np.array([b for b, _ in distinct]), np.array(copies), length)
+        stretches = [runs(np.flatnonzero(f), 1) for f in found]
+        rows = [(doc, text_hash, first + a, b - a) for doc, text_hash, first, i in places for a, b in stretches[i]]
+        for held in (distinct, copies, places):
+            held.clear()
+        return out(rows)
 
     last = None
     for batch in batches:
-        for anchor, doc, first, before, body in zip(*(c.to_pylist() for c in batch.columns)):
+        settled = []
+        for anchor, doc, text_hash, first, n, before, body in zip(*(c.to_pylist() for c in batch.columns)):
+            if body is None:
+                settled.append((doc, text_hash, first, n))
+                continue
             if anchor != last and len(distinct) >= TOGETHER:
                 yield solve()
             last = anchor
-            places.append((doc, first, distinct.setdefault((before, body), len(distinct))))
-    if places:
+            i = distinct.setdefault((before, body), len(distinct))
+            if i == len(copies):
+                copies.append(0)
+            copies[i] += 1 if text_hash is not None else 2
+            if text_hash is not None:
+                places.append((doc, text_hash, first, i))
+        yield out(settled)
+    if distinct:
         yield solve()
 
 
 def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """(doc_id, first, n): from byte ``first`` on, ``n`` strings of ``length`` bytes each occur elsewhere, too."""
+    """(doc_id, text_hash, first, n): from byte ``first`` on, ``n`` strings of ``length`` bytes each occur elsewhere, too."""
     ship_package(docs.sparkSession)
-    texts = docs.where("doc_id is not null").select("doc_id", "text")
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text").where(F.octet_length("text") >= length)
+    common = common_runs(texts.select("text"), lambda found: map(byte_runs, found), CHUNK_BYTES)
 
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, 200):
-            keys = [cut_segments(t, length)[0] for t in utf8(batch.column(1))]
-            ids = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(k) for k in keys])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(ids, pa.int64())], ["anchor", "doc_id"])
-
-    listed = cut_lineage(texts.mapInArrow(list_anchors, "anchor long, doc_id long"))
-    repeated = listed.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    wanted = listed.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-
-    def take_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, 200):
-            rows = []
-            for doc, text, anchors in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), batch.column(2).to_pylist()):
-                keys, place, first, count = cut_segments(text, length)
-                for i in np.flatnonzero(np.isin(keys, np.array(anchors, np.int64))).tolist():
-                    a = int(first[i])
-                    rows.append((int(keys[i]), doc, a, int(place[i]) - a, text[a:a + int(count[i]) + length - 1]))
-            if rows:
-                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)],
-                                                 ["anchor", "doc_id", "first", "before", "body"])
-
-    taken = texts.join(wanted, "doc_id").select("doc_id", "text", "anchors").mapInArrow(
-        take_segments, "anchor long, doc_id long, first long, before int, body binary")
+        for rows in chunks(batches, CHUNK_BYTES):
+            keys = [cut_segments(text, common, length)[0] for *_, text in rows]
+            sizes = [len(k) for k in keys]
+            owner = np.repeat(np.arange(len(rows)), sizes)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(keys)), *(pa.array([r[i] for r in rows], pa.int64()).take(pa.array(owner)) for i in range(2))],
+                ["anchor", "doc_id", "text_hash"])
+
+    listed = cut_lineage(texts.mapInArrow(list_anchors, "anchor long, doc_id long, text_hash long"))
+    repeated = cut_lineage(listed.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"))
+    wanted = listed.join(repeated, "anchor").groupBy(F.col("doc_id").alias("of"), F.col("text_hash").alias("of_text")).agg(
+        F.collect_set("anchor").alias("anchors"))
+
+    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in chunks(batches, CHUNK_BYTES):
+            if taken := take_segments(rows, common, length):
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*taken), KINDS)],
+                                                 ["anchor", "doc_id", "text_hash", "first", "n", "before", "body"])
+
+    taken = texts.join(wanted, (F.col("text_hash") == F.col("of_text")) & F.col("doc_id").eqNullSafe(F.col("of")))
+    taken = taken.select("doc_id", "text_hash", "anchors", "text").mapInArrow(take, SEGMENT)
     return taken.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        lambda batches: sort_segments(batches, length), "doc_id long, first long, n long")
+        lambda batches: sort_segments(batches, length), "doc_id long, text_hash long, first long, n long")
 
 
 def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) for each document; ``kept`` is what no repeated string covers.
 
     Texts are UTF-8 bytes; what is kept may begin or end inside a character. Null and empty texts, and those shorter than
-    ``length``, lose nothing. A repeated row is another document of the same text, so all its long strings go. A row
-    without doc_id stays whole. Each doc_id has one text.
+    ``length``, lose nothing. A repeated row is another document of the same text, so all its long strings go; so it is
+    for rows without doc_id. doc_id is an integer; ``length`` is at least 32. Other columns are left out.
     """
-    repeats = find_repeats(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("first", "n")).alias("repeats"))
+    repeats = find_repeats(docs, length).groupBy(F.col("doc_id").alias("of"), F.col("text_hash").alias("of_text")).agg(
+        F.collect_list(F.struct("first", "n")).alias("repeats"))
 
     @F.arrow_udf("struct<n_bytes: long, n_removed: long, n_spans: long, kept: binary>")
     def remove(texts: pa.Array, repeats: pa.Array) -> pa.Array:
@@ -158,7 +197,8 @@ def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             out.append({"n_bytes": len(text), "n_removed": len(text) - len(kept), "n_spans": len(spans), "kept": kept})
         return pa.array(out, pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]))
 
-    joined = docs.select("doc_id", "text").join(repeats, "doc_id", "left")
+    joined = docs.select("doc_id", "text").join(
+        repeats, (F.xxhash64("text") == F.col("of_text")) & F.col("doc_id").eqNullSafe(F.col("of")), "left")
     return joined.select("doc_id", remove("text", "repeats").alias("r")).select("doc_id", "r.*")
 
 

@@ -2,7 +2,7 @@
 
 The forest sees length, changes between kinds of characters, how much of the
 candidate is made of the collection's common words, what the path looks like,
-and the words in front. It learns from labelled findings.
+and the words around it. It learns from labelled findings.
 """
 
 from __future__ import annotations
@@ -13,40 +13,49 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.sources.storage import cut_lineage
 
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
-# Up to two words in front, then the word with the candidate.
-IN_CONTEXT = rf"(?:[^\s]{{1,40}}\s+){{0,2}}[^\s]{{0,40}}?{CANDIDATE}"
-FEATURES = ("length", "changes", "digits", "dictionary", "test_path", "assigned", "named_secret", "named_digest")
+LETTER = "[A-Za-z0-9+/_=-]"
+CANDIDATE = rf"(?<!{LETTER}){LETTER}{{20,}}+"
+# Characters looked at in front of a candidate and behind it.
+NEIGHBOURHOOD = 60
+CHANGES = "(?<=[a-z])(?=[A-Z0-9])|(?<=[A-Z])(?=[a-z0-9])|(?<=[0-9])(?=[A-Za-z])"
+FEATURES = ("length", "changes", "digits", "dictionary", "test_path", "assigned", "quoted", "named_secret", "named_digest")
 COMMON_WORDS = 200
+# Labelled findings that the forest is fitted on at most.
+SAMPLE = 20_000
 
 
 def common_words(docs: DataFrame) -> list[str]:
-    """The most frequent words of three letters or more."""
-    words = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\b\p{L}{3,12}\b"), F.lit(0))).alias("word"))
+    """The most frequent words of 3 to 12 letters in all texts, ties by code point."""
+    words = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(?<!\p{L})\p{L}{3,12}+(?!\p{L})"), F.lit(0))).alias("word"))
     return [r["word"] for r in words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(COMMON_WORDS).collect()]
 
 
-def find_candidates(docs: DataFrame, dictionary: list[str]) -> DataFrame:
-    """(doc_id, candidate, and the features) for each candidate in ``docs`` (doc_id, source, text), repeats included.
+def find_candidates(docs: DataFrame, dictionary: list[str], *keep: str) -> DataFrame:
+    """(doc_id, ``keep``, number, candidate, and the features) for each candidate in ``docs`` (doc_id, source, text).
 
-    Null and empty texts have none. ``source`` is taken for the path.
+    ``number`` counts a document's candidates from 0. Null and empty texts have none. ``source`` is taken for the path.
     """
-    found = docs.select("doc_id", "source", F.explode(F.regexp_extract_all("text", F.lit(IN_CONTEXT), F.lit(0))).alias("context"))
-    found = found.withColumn("candidate", F.regexp_extract("context", rf"({CANDIDATE})$", 1))
-    front = F.lower(F.expr("left(context, length(context) - length(candidate))"))
+    between, found = F.split("text", CANDIDATE, -1), F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
+    rows = docs.where(F.col("text").rlike(CANDIDATE)).select("doc_id", "source", *keep, between.alias("between"), found.alias("found"))
+    rows = rows.select("doc_id", "source", *keep, "between", F.posexplode("found").alias("number", "candidate"))
+    rows = rows.select("doc_id", "source", *keep, "number", "candidate",
+                       F.lower(F.right(F.get("between", F.col("number")), F.lit(NEIGHBOURHOOD))).alias("front"),
+                       F.lower(F.left(F.get("between", F.col("number") + 1), F.lit(NEIGHBOURHOOD))).alias("behind"))
     size = F.length("candidate")
-    changes = r"(?<=[a-z])(?=[A-Z0-9])|(?<=[A-Z])(?=[a-z0-9])|(?<=[0-9])(?=[A-Za-z])"
     known = "|".join(sorted(dictionary, key=lambda w: (-len(w), w))) or "(?!)"
-    return found.select(
-        "doc_id", "candidate", size.cast("double").alias("length"),
-        (F.regexp_count("candidate", F.lit(changes)) / size).alias("changes"),
+    around = F.concat_ws(" ", "front", "behind")
+    return rows.select(
+        "doc_id", *keep, "number", "candidate", size.cast("double").alias("length"),
+        (F.regexp_count("candidate", F.lit(CHANGES)) / size).alias("changes"),
         (F.regexp_count("candidate", F.lit("[0-9]")) / size).alias("digits"),
         (1 - F.length(F.regexp_replace(F.lower("candidate"), known, "")) / size).alias("dictionary"),
         F.coalesce(F.lower("source").rlike("test|example|sample|fixture|lock"), F.lit(False)).cast("double").alias("test_path"),
-        front.rlike(r"[=:]\s*[\"']?$").cast("double").alias("assigned"),
-        front.rlike("token|secret|passw|api|auth|key|credential").cast("double").alias("named_secret"),
-        front.rlike("commit|sha|md5|digest|checksum|hash|uuid|revision").cast("double").alias("named_digest"))
+        F.col("front").rlike("[=:]\\s*[\"']?$").cast("double").alias("assigned"),
+        F.col("behind").rlike("^[\"']").cast("double").alias("quoted"),
+        around.rlike("token|secret|passw|api|auth|key|credential").cast("double").alias("named_secret"),
+        around.rlike("commit|sha|md5|digest|checksum|hash|uuid|revision").cast("double").alias("named_digest"))
 
 
 def fit_filter(findings: DataFrame) -> RandomForestClassificationModel:
@@ -55,15 +64,20 @@ def fit_filter(findings: DataFrame) -> RandomForestClassificationModel:
     return forest.fit(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(findings))
 
 
-def scan_secrets(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """(doc_id, candidate, score, is_secret) for each candidate in ``docs``.
+def scan_secrets(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE) -> DataFrame:
+    """(doc_id, number, candidate, score, is_secret) for each candidate in ``docs``; ``number`` counts them in a document.
 
-    ``labelled`` (doc_id, source, text, label) has texts whose candidates are all secrets or all false positives, and at
-    least one candidate of each kind.
+    ``labelled`` (doc_id, source, text, label) has texts whose candidates are all secrets (1) or all false positives (0).
+    The forest is fitted on at most ``sample`` of these texts, drawn by a hash. Without candidates of both
+    kinds nothing can be told apart: then every candidate counts as a secret, with a null score. Repeated rows are
+    reported each. Further columns play no part.
     """
     dictionary = common_words(docs)
-    findings = find_candidates(labelled, dictionary).join(labelled.select("doc_id", "label").distinct(), "doc_id")
-    scored = fit_filter(findings).transform(
-        VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(find_candidates(docs, dictionary)))
+    drawn = labelled.where("label is not null").orderBy(F.xxhash64("doc_id", "text"), "doc_id", "text", "label").limit(sample)
+    findings = cut_lineage(find_candidates(drawn.withColumn("label", F.col("label").cast("double")), dictionary, "label"))
+    candidates = find_candidates(docs, dictionary)
+    if findings.select("label").distinct().count() < 2:
+        return candidates.select("doc_id", "number", "candidate", F.lit(None).cast("double").alias("score"), F.lit(True).alias("is_secret"))
+    scored = fit_filter(findings).transform(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(candidates))
     score = F.get(vector_to_array("probability"), F.lit(1))
-    return scored.select("doc_id", "candidate", score.alias("score"), (score >= 0.5).alias("is_secret"))
+    return scored.select("doc_id", "number", "candidate", score.alias("score"), (score >= 0.5).alias("is_secret"))
