@@ -44,7 +44,7 @@ def parse_chunk(rows: list[tuple[int, int, bytes]], common: np.ndarray, window:
     """Segments (anchor, doc_id, text_hash, first, n, windows) of the rows (doc_id, text_hash, text).
 
     Windows of a segment share an anchor. ``windows`` has their hashes, or is empty where an earlier document of the
-    chunk has them all: then the segment is a factor.
+    chunk has them all: then the segment is a factor, and its anchor only spreads such rows.
     """
     rows = sorted(rows, key=lambda r: r[0])
     lists = [word_hashes(text) for *_, text in rows]
@@ -62,15 +62,17 @@ def parse_chunk(rows: list[tuple[int, int, bytes]], common: np.ndarray, window:
     settled = ids[owner[earliest[same]]] < ids[owner]
     short = run_hashes(hashes, DOUBLINGS)
     anchors = window_anchors(short, window - (1 << DOUBLINGS) + 1, common)[at]
-    first = np.flatnonzero(np.concatenate([[True], (np.diff(at) > 1) | (np.diff(anchors) != 0) | (settled[1:] != settled[:-1])]))
+    apart = (np.diff(at) > 1) | (settled[1:] != settled[:-1]) | (np.diff(anchors) != 0) & ~settled[1:]
+    first = np.flatnonzero(np.append(True, apart))
     n = np.diff(np.append(first, len(at)))
     ends = np.cumsum(np.where(settled[first], 0, n)) * HASH_BYTES
     data = windows[~settled].view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
     packed = pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(data)])
+    keys = np.where(settled[first], windows[first] ^ ids[owner[first]].astype(np.uint64), short[anchors[first]])
     owner = owner[first]
     text_hashes = np.array([r[1] for r in rows], np.int64)
     return pa.RecordBatch.from_arrays(
-        [pa.array(short[anchors[first]].view(np.int64)), pa.array(ids[owner]), pa.array(text_hashes[owner]),
+        [pa.array(keys.view(np.int64)), pa.array(ids[owner]), pa.array(text_hashes[owner]),
          pa.array(at[first] - begins[owner]), pa.array(n), packed], ["anchor", "doc_id", "text_hash", "first", "n", "windows"])
 
 
