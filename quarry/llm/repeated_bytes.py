@@ -83,8 +83,8 @@ def repeated_starts(bodies: list[bytes], before: np.ndarray, copies: np.ndarray,
 def take_segments(rows: list[tuple], common: np.ndarray, length: int = LENGTH) -> list[tuple]:
     """Segments around repeated anchors, for the rows (doc_id, text_hash, anchors, text) of a chunk.
 
-    Segments that are equal repeat from end to end. They come out as settled, without a body, and one more stands
-    for them all, without a text_hash.
+    Segments that are equal repeat from end to end. They come out as settled, joined to stretches without a body and
+    with an anchor that spreads them, and one more segment stands for them all, without a text_hash.
     """
     places: dict[tuple[int, int, bytes], list[tuple[int, int, int]]] = {}
     for doc, text_hash, anchors, text in rows:
@@ -92,14 +92,17 @@ def take_segments(rows: list[tuple], common: np.ndarray, length: int = LENGTH) -
         for i in np.flatnonzero(is_in(keys, np.sort(np.array(anchors, np.int64)))).tolist():
             a, n = int(first[i]), int(count[i])
             places.setdefault((int(keys[i]), int(place[i]) - a, text[a:a + n + length - 1]), []).append((doc, text_hash, a))
-    out = []
+    out, settled = [], {}
     for (anchor, before, body), found in places.items():
         n = len(body) - length + 1
         if len(found) == 1:
             out.append((anchor, *found[0], n, before, body))
         else:
             out.append((anchor, None, None, 0, n, before, body))
-            out.extend((anchor, *place, n, before, None) for place in found)
+            for doc, text_hash, first in found:
+                settled.setdefault((doc, text_hash), []).append(np.arange(first, first + n))
+    for spread, ((doc, text_hash), starts) in enumerate(settled.items()):
+        out.extend((text_hash ^ spread, doc, text_hash, a, b - a, 0, None) for a, b in runs(np.concatenate(starts), 1))
     return out
 
 
