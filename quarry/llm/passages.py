@@ -32,7 +32,8 @@ DOUBLINGS = 2
 CHUNK_BYTES = 4 << 20
 # Bytes kept of a window's hash; its block adds the 64 bits of the anchor.
 HASH_BYTES = 6
-FACTOR = "doc_id long, text_hash long, first long, n long"
+FACTOR = "doc_id long, text_hash int, first long, n long"
+FACTOR_KINDS = (pa.int64(), pa.int32(), pa.int64(), pa.int64())
 
 
 def word_hashes(text: bytes) -> np.ndarray:
@@ -43,6 +44,7 @@ def word_hashes(text: bytes) -> np.ndarray:
 def parse_chunk(rows: list[tuple[int, int, bytes]], common: np.ndarray, window: int = WINDOW) -> pa.RecordBatch | None:
     """Segments (anchor, doc_id, text_hash, first, n, windows) of the rows (doc_id, text_hash, text).
 
+    ``text_hash`` tells apart texts that share a doc_id.
     Windows of a segment share an anchor. ``windows`` has their hashes, or is empty where an earlier document of the
     chunk has them all: then the segment is a factor, and its anchor only spreads such rows.
     """
@@ -70,10 +72,10 @@ def parse_chunk(rows: list[tuple[int, int, bytes]], common: np.ndarray, window:
     packed = pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(data)])
     keys = np.where(settled[first], windows[first] ^ ids[owner[first]].astype(np.uint64), short[anchors[first]])
     owner = owner[first]
-    text_hashes = np.array([r[1] for r in rows], np.int64)
+    text_hashes = np.array([r[1] for r in rows], np.int32)
     return pa.RecordBatch.from_arrays(
         [pa.array(keys.view(np.int64)), pa.array(ids[owner]), pa.array(text_hashes[owner]),
-         pa.array(at[first] - begins[owner]), pa.array(n), packed], ["anchor", "doc_id", "text_hash", "first", "n", "windows"])
+         pa.array((at[first] - begins[owner]).astype(np.int32)), pa.array(n.astype(np.int32)), packed], ["anchor", "doc_id", "text_hash", "first", "n", "windows"])
 
 
 def parse_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,13 +103,13 @@ def parse_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if begin is not None:
                 found.append((doc, text_hash, first + begin, n - begin))
         if found:
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["doc_id", "text_hash", "first", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), FACTOR_KINDS)], ["doc_id", "text_hash", "first", "n"])
 
 
 def find_factors(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """(doc_id, text_hash, first, n): ``n`` windows from word ``first`` on also start in a document with a smaller doc_id."""
     ship_package(docs.sparkSession)
-    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.hash("text").alias("text_hash"), "text")
     common = common_runs(texts.select("text"), lambda found: (run_hashes(h, DOUBLINGS) for h in map(word_hashes, found) if len(h) >= window),
                          CHUNK_BYTES)
 
@@ -116,7 +118,7 @@ def find_factors(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             if (parsed := parse_chunk(rows, common, window)) is not None:
                 yield parsed
 
-    cuts = texts.mapInArrow(cut, "anchor long, doc_id long, text_hash long, first long, n long, windows binary")
+    cuts = texts.mapInArrow(cut, "anchor long, doc_id long, text_hash int, first int, n int, windows binary")
     return cuts.repartition("anchor").sortWithinPartitions("anchor", "doc_id").mapInArrow(parse_blocks, FACTOR)
 
 
@@ -145,7 +147,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         span = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))
         return pa.array(out, pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("spans", span), ("kept_text", pa.binary())]))
 
-    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    keyed = docs.select("doc_id", F.hash("text").alias("text_hash"), "text")
     return keyed.join(factors, ["doc_id", "text_hash"], "left").select("doc_id", remove("text", "factors").alias("r")).select("doc_id", "r.*")
 
 
