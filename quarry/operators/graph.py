@@ -52,7 +52,8 @@ def adjacency(edges: DataFrame) -> DataFrame:
 
 def oriented_edges(pairs: DataFrame) -> DataFrame:
     """Direct each undirected edge from the smaller (degree, id) endpoint to the larger."""
-    degrees = symmetrize(pairs).groupBy(F.col("src").alias("vertex")).agg(F.count(F.lit(1)).alias("degree"))
+    # Written out first: adaptive execution splits the edges of a hub only where no aggregate precedes the join.
+    degrees = cut_lineage(symmetrize(pairs).groupBy(F.col("src").alias("vertex")).agg(F.count(F.lit(1)).alias("degree")))
     du = degrees.select(F.col("vertex").alias("u"), F.col("degree").alias("du"))
     dv = degrees.select(F.col("vertex").alias("v"), F.col("degree").alias("dv"))
     ranked = pairs.join(du, "u").join(dv, "v")
@@ -65,7 +66,7 @@ def oriented_edges(pairs: DataFrame) -> DataFrame:
 
 def _closing_vertices(edges: DataFrame) -> DataFrame:
     oriented = cut_lineage(oriented_edges(undirected_edges(edges)))
-    out_sets = oriented.groupBy(F.col("low").alias("vertex")).agg(F.collect_list("high").alias("out"))
+    out_sets = cut_lineage(oriented.groupBy(F.col("low").alias("vertex")).agg(F.collect_list("high").alias("out")))
     left = out_sets.select(F.col("vertex").alias("low"), F.col("out").alias("out_low"))
     right = out_sets.select(F.col("vertex").alias("high"), F.col("out").alias("out_high"))
     return (

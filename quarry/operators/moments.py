@@ -87,6 +87,7 @@ def _centred_pass(df: DataFrame, cols: dict[str, Column], by: list[str]) -> tupl
         c = [F.col(f"_x{i}") - F.lit(float(centre[i])) for i in range(len(names))]
         exprs = [F.count(F.lit(1)).alias("_n")]
         exprs += [F.sum(c[i]).alias(f"_s{i}") for i in range(len(names))]
+        exprs += [(F.min(f"_x{i}") == F.max(f"_x{i}")).alias(f"_k{i}") for i in range(len(names))]
         exprs += [F.sum(c[i] * c[j]).alias(f"_q{i}_{j}") for i in range(len(names)) for j in range(i, len(names))]
         rows = (projected.groupBy(*by) if by else projected.groupBy()).agg(*exprs).collect()
     finally:
@@ -104,7 +105,10 @@ def _from_centred(names: list[str], centre: np.ndarray, row) -> Moments:
     for i in range(p):
         for j in range(i, p):
             q[i, j] = q[j, i] = float(row[f"_q{i}_{j}"])
-    return Moments(names, n, centre + sums / n, q - np.outer(sums, sums) / n)
+    comoment = q - np.outer(sums, sums) / n
+    constant = [i for i in range(p) if row[f"_k{i}"]]
+    comoment[constant, :] = comoment[:, constant] = 0.0  # not the rounding error of the subtraction
+    return Moments(names, n, centre + sums / n, comoment)
 
 
 def compute_moments(df: DataFrame, columns: list[str] | dict[str, Column]) -> Moments:

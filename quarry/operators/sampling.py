@@ -92,18 +92,18 @@ def bootstrap_replicate_means(df: DataFrame, id_col: str, value: str, replicates
 
     Each row gets a Poisson(1) weight per replicate; the weighted sums are
     aggregated straight after the expansion, so expanded rows never shuffle.
-    Values are put on a fixed-point grid scaled to the largest magnitude, so
-    every weighted value is an integer below 2^52 / (n * max weight) and the
-    double sums are exact: the result does not depend on partitioning.
+    Values become integers of up to 40 bits, scaled to the largest magnitude,
+    and their upper and lower halves are summed apart. The sums are exact for
+    up to 2^38 rows, so the result does not depend on partitioning.
     """
     rows = df.where(F.col(value).isNotNull())
-    stats = rows.agg(F.count(F.lit(1)).alias("n"), F.max(F.abs(F.col(value).cast("double"))).alias("top")).first()
-    n, top = int(stats["n"]), float(stats["top"] or 0.0)
-    bits = 52 - math.ceil(math.log2(max(n, 1) * _POISSON_TERMS))
-    scale = (2.0 ** bits) / top if top > 0 else 1.0
+    top = float(rows.agg(F.max(F.abs(F.col(value).cast("double")))).first()[0] or 0.0)
+    scale, half = 2.0**40 / top if top > 0 else 1.0, 1 << 20
     rep = F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate")
-    scaled = rows.select(F.col(id_col), F.rint(F.col(value).cast("double") * F.lit(scale)).alias("x"))
-    expanded = scaled.select(id_col, "x", rep).withColumn("u", unit_uniform(seed, "boot", F.col(id_col), F.col("replicate")))
+    scaled = rows.select(F.col(id_col), F.rint(F.col(value).cast("double") * F.lit(scale)).cast("long").alias("x"))
+    halves = scaled.select(id_col, F.floor(F.col("x") / half).alias("high"), F.pmod("x", F.lit(half)).alias("low"))
+    expanded = halves.select(id_col, "high", "low", rep).withColumn("u", unit_uniform(seed, "boot", F.col(id_col), F.col("replicate")))
     weighted = expanded.withColumn("w", poisson_weight(F.col("u"), _POISSON_TERMS))
-    sums = weighted.groupBy("replicate").agg(F.sum(F.col("w") * F.col("x")).alias("sx"), F.sum("w").alias("sw"))
+    sums = weighted.groupBy("replicate").agg(
+        (F.sum(F.col("w") * F.col("high")) * F.lit(float(half)) + F.sum(F.col("w") * F.col("low"))).alias("sx"), F.sum("w").alias("sw"))
     return sums.select("replicate", F.try_divide(F.col("sx") / F.lit(scale), F.col("sw").cast("double")).alias("mean"))

@@ -1,50 +1,21 @@
-"""Approximate aggregates with stated error bounds.
-
-Frequent items: each partition counts its own tokens and keeps only those
-above ``eps`` times its token count, so at most 1/eps rows per partition
-cross the shuffle. A word loses at most eps * n_p in each partition, hence
-at most eps * N in total: estimates never exceed the exact count and fall
-short of it by at most eps * N.
-"""
+"""Approximate aggregates with stated error bounds."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.sources.storage import ship_package
+from quarry.sources.storage import cut_lineage
 
 
-def frequent_items(df: DataFrame, item: str, support: float, eps: float) -> DataFrame:
-    """Every item with share >= ``support`` (and none below ``support - 2 eps``), with a count estimate.
+def frequent_items(df: DataFrame, item: str, support: float) -> DataFrame:
+    """(item, n_est) for every item whose share of the rows with an item is at least ``support``.
 
-    Returns (item, n_est) where exact - eps*N <= n_est <= exact.
+    The counts are exact. They merge before rows move, so a frequent item costs one row for each task.
     """
-    ship_package(df.sparkSession)
-
-    def local_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        total = 0
-        for pdf in batches:
-            vc = pdf[item].value_counts()
-            total += int(len(pdf))
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None:
-            return
-        kept = counts[counts > eps * total]
-        yield pd.DataFrame({"item": list(kept.index) + [None], "n": [int(v) for v in kept.values] + [total]})
-
-    partial = df.select(F.col(item)).mapInPandas(local_counts, "item string, n long")
-    merged = partial.groupBy("item").agg(F.sum("n").alias("n"))
-    total = merged.where(F.col("item").isNull()).select("n").first()
-    n_total = int(total[0]) if total else 0
-    threshold = (support - eps) * n_total
-    return merged.where(F.col("item").isNotNull() & (F.col("n") >= F.lit(threshold))).select(
-        F.col("item").alias(item), F.col("n").alias("n_est")
-    )
+    counts = cut_lineage(df.where(F.col(item).isNotNull()).groupBy(item).agg(F.count("*").alias("n_est")))
+    total = counts.agg(F.coalesce(F.sum("n_est"), F.lit(0))).first()[0]
+    return counts.where(F.col("n_est") >= F.lit(support * total))
 
 
 def approx_percentiles(values: Column, probs: list[float], accuracy: int = 10000) -> Column:

@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 from quarry.operators.moments import Moments
 from quarry.sources.storage import ship_package
 
-MAX_CANDIDATES = 20
-
 
 def _standardized(m: Moments, y: str, xs: list[str]) -> tuple[np.ndarray, np.ndarray, float]:
     idx = [m.index(x) for x in xs]
@@ -55,8 +53,6 @@ def best_subsets_by_group(
     positions lexicographically.
     """
     p = len(candidates)
-    if p > MAX_CANDIDATES:
-        raise ValueError(f"exhaustive search is limited to {MAX_CANDIDATES} candidates; use a stepwise search")
     keys = list(groups)
     systems = [_standardized(groups[g], y, candidates) for g in keys]
     masks = 1 << p
@@ -87,7 +83,7 @@ def best_subsets_by_group(
                                 "rss": rss[keep], "tie": order_key[keep], "mask": mask[keep]})
 
     ship_package(spark)
-    ranged = spark.range(0, total, numPartitions=num_slices or max(1, min(64, total // 8192 + 1)))
+    ranged = spark.range(0, total, numPartitions=num_slices or max(1, min(10_000, total // 8192)))
     scored = ranged.mapInPandas(solve, "g int, size int, rss double, tie long, mask long")
     best = scored.where(F.col("size") > 0).groupBy("g", "size").agg(
         F.min(F.struct("rss", "tie", "mask")).alias("best")

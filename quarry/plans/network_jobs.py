@@ -42,12 +42,7 @@ def load_ip_trace(spark: SparkSession, data_dir: str, out_dir: str | None = None
         "status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     )
     tagged.write.partitionBy("status").parquet(f"{folder}/trace")
-    clean_path = f"{folder}/trace/status=clean"
-    from quarry.sources.storage import exists
-
-    if not exists(clean_path):
-        return spark.createDataFrame([], IP_TRACE)
-    return spark.read.schema(IP_TRACE).parquet(clean_path).select(*TRACE_COLUMNS)
+    return spark.read.schema(tagged.schema).parquet(f"{folder}/trace").where("status = 'clean'").select(*TRACE_COLUMNS)
 
 
 def address_forms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,10 +81,13 @@ def tcp_fanout(spark: SparkSession, data_dir: str, k: int = 10, out_dir: str | N
     return publish(spark, result, folder, lambda d: F.concat_ws("\t", "source", "n_destinations"), order=[F.col("rank")])
 
 
-def tcp_fanout_approx(spark: SparkSession, data_dir: str, relative_error: float = 0.02) -> DataFrame:
-    """Estimated distinct destination hosts per TCP source, from fixed-size HyperLogLog++ sketches."""
+def tcp_fanout_approx(spark: SparkSession, data_dir: str, log_size: int = 14) -> DataFrame:
+    """Estimated distinct destination hosts per TCP source, from sketches of at most 2 to the power ``log_size`` bytes.
+
+    A source with few destinations has a small sketch that counts nearly exactly.
+    """
     return tcp_host_pairs(spark, data_dir).groupBy("source").agg(
-        F.approx_count_distinct("destination", relative_error).alias("n_destinations_est")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("destination", log_size)), F.lit(0)).alias("n_destinations_est")
     )
 
 

@@ -239,7 +239,7 @@ def subset_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best training subset of each size over the model terms, with its test error."""
     rows = model_rows(spark, data_dir)
     design = learn_design(rows, PREDICTORS, FACTORS)
-    terms = design.terms()
+    terms = sorted(design.terms(), key=lambda t: t not in PREDICTORS)  # numeric columns, then dummies
     cols = {"sales": F.col("sales").cast("double"), **design.columns()}
     parts = grouped_moments(rows, cols, ["in_train"])
     from quarry.operators.moments import Moments

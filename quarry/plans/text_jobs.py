@@ -84,12 +84,12 @@ def bigram_count(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return publish(spark, result, folder, lambda d: F.concat_ws("\t", "bigram", "n"))
 
 
-def approx_top_words(spark: SparkSession, data_dir: str, support: float = 0.001, eps: float = 0.00025) -> DataFrame:
-    """Every lower-cased word with at least ``support`` of all tokens, with a bounded-error count."""
+def approx_top_words(spark: SparkSession, data_dir: str, support: float = 0.001) -> DataFrame:
+    """Every lower-cased word with at least ``support`` of all tokens, with its count."""
     from quarry.operators.sketches import frequent_items
 
     words = corpus_lines(spark, data_dir).select(F.explode(word_tokens(F.col("text"))).alias("word"))
-    return frequent_items(words, "word", support, eps)
+    return frequent_items(words, "word", support)
 
 
 def top_bigrams_batch(spark: SparkSession, data_dir: str, k: int = 11) -> DataFrame:

@@ -48,15 +48,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that plain Python can open a local path."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
-
-
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in executor Python workers (once per Spark context).
 

@@ -25,13 +25,13 @@ from quarry.streaming.keyed_table import KeyedTable
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def stream_table(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, source_dir: str, name: str, bytes_per_trigger: int = 4 << 30) -> DataFrame:
     """Stream table ``name`` of ``source_dir``: a folder ``name.parquet/`` receiving new files, or one file.
 
-    Each trigger takes at most ``max_files_per_trigger`` new files, so a
-    landing folder is consumed in micro-batches in arrival order.
+    Each trigger takes new files in arrival order until they reach
+    ``bytes_per_trigger``, so many small files make few batches.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_trigger)
     path = table_path(source_dir, name)
     if is_directory(spark, path):
         return reader.parquet(path)
@@ -45,7 +45,7 @@ def run_to_table(stream: DataFrame, folder: str, keys: list[str]) -> KeyedTable:
     table = KeyedTable(f"{folder}/table", keys)
     query = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: table.merge(batch, batch_id))
+        .foreachBatch(table.merge)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -129,8 +129,7 @@ def stream_word_count_snapshots(spark: SparkSession, data_dir: str, out_dir: str
     words = KeyedTable(f"{folder}/table", ["word"])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        by_hour.merge(batch, batch_id)
-        touched = batch.select("word").distinct()
+        touched = by_hour.merge(batch, batch_id).select("word").distinct()
         current = by_hour.read(batch.sparkSession, as_of=batch_id)
         rows = current.join(touched, "word", "left_semi").groupBy("word").agg(
             F.sum("n").alias("n"), F.max("hour").alias("last_hour"), F.count(F.lit(1)).alias("n_hours")

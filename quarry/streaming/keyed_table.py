@@ -1,55 +1,53 @@
 """A keyed table that micro-batches upsert into, stored as a base snapshot plus per-batch deltas.
 
 Each batch writes only its changed rows (one per key) as a delta, so a batch
-costs in proportion to its changes, not to the table. Every ``compact_every``
-batches the table is compacted instead: the batch writes a new base snapshot
-holding exactly one row per key. A reader takes the newest committed base and
-the deltas committed after it, and keeps each key's row from the latest batch,
-so it always sees exactly one row per key with its newest value.
+costs in proportion to its changes, not to the table. When the deltas have
+half as many rows as the base, the table is compacted, too: the batch
+writes a new base snapshot holding exactly one row per key. A reader takes the
+newest committed base and the deltas committed after it, and keeps each key's
+row from the latest batch, so it always sees exactly one row per key with its
+newest value.
 
-A commit record per batch names the base it builds on. Re-running a batch
-after a restart reads the same previous commit, takes the same decision and
-rewrites the same folder with the same rows, so replays leave the table
-unchanged.
+A commit record per batch names the base and the deltas that it builds on, so
+a batch reads one record only. Re-running a batch after a restart reads the
+same previous commit, takes the same decision and rewrites the same folder
+with the same rows, so replays leave the table unchanged.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+COMMIT = "batch_id long, base long, deltas array<long>, base_rows long, delta_rows long"
+
 
 class KeyedTable:
-    def __init__(self, path: str, keys: list[str], compact_every: int = 8):
+    def __init__(self, path: str, keys: list[str], compact_every: int = 50, compact_share: float = 0.5):
+        """Compaction comes after ``compact_every`` batches at the latest, which bounds the folders that a read merges."""
         self.path = path.rstrip("/")
         self.keys = keys
         self.compact_every = compact_every
+        self.compact_share = compact_share
 
-    def _commits(self, spark: SparkSession) -> dict[int, int]:
-        """Committed batch id -> the base version it builds on."""
+    def _commit(self, spark: SparkSession, batch_id: int | None = None, before: int | None = None) -> Row | None:
+        """The record of a batch, or else the newest one (older than ``before``)."""
+        name = "" if batch_id is None else f"/{batch_id}"
         try:
-            rows = (
-                spark.read.schema("batch_id long, base long").option("recursiveFileLookup", "true")
-                .json(f"{self.path}/_commits").collect()
-            )
+            found = spark.read.schema(COMMIT).option("recursiveFileLookup", "true").json(f"{self.path}/_commits{name}")
         except AnalysisException:
-            return {}
-        return {r["batch_id"]: r["base"] for r in rows if r["batch_id"] is not None}
+            return None
+        found = found.where("batch_id is not null")
+        return (found if before is None else found.where(F.col("batch_id") < before)).orderBy(F.desc("batch_id")).first()
 
-    def latest_version(self, spark: SparkSession, before: int | None = None) -> int | None:
-        versions = [v for v in self._commits(spark) if before is None or v < before]
-        return max(versions) if versions else None
-
-    def _as_of(self, spark: SparkSession, commits: dict[int, int], batch: int) -> DataFrame:
-        base = commits[batch]
-        table = spark.read.parquet(f"{self.path}/base/v={base}")
-        deltas = sorted(b for b, v in commits.items() if v == base and base < b <= batch)
-        if not deltas:
+    def _as_of(self, spark: SparkSession, commit: Row) -> DataFrame:
+        table = spark.read.parquet(f"{self.path}/base/v={commit['base']}")
+        if not commit["deltas"]:
             return table
         cols = table.columns
-        stacked = table.withColumn("_batch", F.lit(base).cast("long"))
-        for b in deltas:
+        stacked = table.withColumn("_batch", F.lit(commit["base"]).cast("long"))
+        for b in commit["deltas"]:
             stacked = stacked.unionByName(
                 spark.read.parquet(f"{self.path}/delta/batch={b}").select(*cols).withColumn("_batch", F.lit(b).cast("long"))
             )
@@ -61,33 +59,33 @@ class KeyedTable:
 
     def read(self, spark: SparkSession, schema: str | None = None, as_of: int | None = None) -> DataFrame:
         """The table as of the newest committed batch (or ``as_of``); empty with ``schema`` when nothing is committed."""
-        commits = self._commits(spark)
-        batch = max(commits) if as_of is None and commits else as_of
-        if batch is None or batch not in commits:
+        commit = self._commit(spark, as_of)
+        if commit is None:
             if schema is None:
                 raise ValueError(f"no committed version in {self.path}")
             return spark.createDataFrame([], schema)
-        return self._as_of(spark, commits, batch)
+        return self._as_of(spark, commit)
 
-    def merge(self, changes: DataFrame, batch_id: int) -> None:
-        """Upsert the batch's rows (one per key) and commit the batch.
+    def merge(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """Upsert the batch's rows (one per key), commit the batch, and return the rows as written.
 
         The folders of ``batch_id`` belong to this table; a replay of the batch
         after a restart replaces them with identical content.
         """
         spark = changes.sparkSession
-        commits = {b: v for b, v in self._commits(spark).items() if b < batch_id}
-        previous = max(commits) if commits else None
-        if previous is None or batch_id - commits[previous] >= self.compact_every:
-            merged = changes
-            if previous is not None:
-                old = self._as_of(spark, commits, previous)
-                merged = old.join(changes.select(*self.keys), self.keys, "left_anti").unionByName(changes)
-            merged.write.mode("overwrite").parquet(f"{self.path}/base/v={batch_id}")
-            base = batch_id
+        last = self._commit(spark, batch_id - 1) or self._commit(spark, before=batch_id)
+        delta, base = f"{self.path}/delta/batch={batch_id}", f"{self.path}/base/v={batch_id}"
+        changes.write.mode("overwrite").parquet(delta)
+        written = spark.read.schema(changes.schema).parquet(delta)
+        rows = written.count()
+        if (last is None or batch_id - last["base"] >= self.compact_every
+                or last["delta_rows"] + rows > self.compact_share * last["base_rows"]):
+            merged = written
+            if last is not None:
+                merged = self._as_of(spark, last).join(written.select(*self.keys), self.keys, "left_anti").unionByName(written)
+            merged.write.mode("overwrite").parquet(base)
+            record = (batch_id, batch_id, [], spark.read.schema(changes.schema).parquet(base).count(), 0)
         else:
-            changes.write.mode("overwrite").parquet(f"{self.path}/delta/batch={batch_id}")
-            base = commits[previous]
-        spark.createDataFrame([(batch_id, base)], "batch_id long, base long").coalesce(1).write.mode("overwrite").json(
-            f"{self.path}/_commits/{batch_id}"
-        )
+            record = (batch_id, last["base"], [*last["deltas"], batch_id], last["base_rows"], last["delta_rows"] + rows)
+        spark.createDataFrame([record], COMMIT).coalesce(1).write.mode("overwrite").json(f"{self.path}/_commits/{batch_id}")
+        return written

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from quarry.sources.tables import BLOCK_LOG, CORPUS_LINES
 from quarry.streaming import jobs
@@ -61,7 +62,7 @@ def test_late_older_verdict_never_wins(spark, scratch_dir):
 def test_keyed_table_deltas_compaction_and_replay(spark, scratch_dir):
     from quarry.streaming.keyed_table import KeyedTable
 
-    table = KeyedTable(f"{scratch_dir}/t", ["k"], compact_every=3)
+    table = KeyedTable(f"{scratch_dir}/t", ["k"], compact_every=3, compact_share=2.0)
     batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 1)], [("b", 5)], [("a", 3), ("d", 1)]]
     expected = {}
     for i, rows in enumerate(batches):
@@ -71,3 +72,14 @@ def test_keyed_table_deltas_compaction_and_replay(spark, scratch_dir):
     table.merge(spark.createDataFrame(batches[3], "k string, n long"), 3)
     assert {r["k"]: r["n"] for r in table.read(spark).collect()} == expected
     assert {r["k"]: r["n"] for r in table.read(spark, as_of=1).collect()} == {"a": 2, "b": 1}
+
+
+def test_many_small_files_make_few_batches(spark, scratch_dir):
+    src, out = f"{scratch_dir}/src", f"{scratch_dir}/o"
+    for i in range(20):
+        _lines(spark, src, [(i, f"common word{i % 3}", 0)])
+    expected = {"common": 20, "word0": 7, "word1": 7, "word2": 6}
+    assert _counts(jobs.stream_word_count(spark, src, out), "word") == expected
+    assert len([d for d in os.listdir(f"{out}/table/_commits") if d.isdigit()]) <= 2
+    _lines(spark, src, [(99, "common", 0)])
+    assert _counts(jobs.stream_word_count(spark, src, out), "word") == expected | {"common": 21}
