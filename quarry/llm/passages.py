@@ -30,8 +30,8 @@ WINDOW = 13
 # Anchors are runs of 4 words.
 DOUBLINGS = 2
 CHUNK_BYTES = 4 << 20
-# Bytes kept of a window's hash; its block adds the 64 bits of the anchor.
-HASH_BYTES = 6
+# Bytes kept of a window's hash, and bits of its anchor's. Together they tell apart the windows of 100 TB of text.
+HASH_BYTES, ANCHOR_BITS = 6, 40
 FACTOR = "doc_id long, text_hash int, first long, n long"
 FACTOR_KINDS = (pa.int64(), pa.int32(), pa.int64(), pa.int64())
 
@@ -74,7 +74,7 @@ def parse_chunk(rows: list[tuple[int, int, bytes]], common: np.ndarray, window:
     owner = owner[first]
     text_hashes = np.array([r[1] for r in rows], np.int32)
     return pa.RecordBatch.from_arrays(
-        [pa.array(keys.view(np.int64)), pa.array(ids[owner]), pa.array(text_hashes[owner]),
+        [pa.array((keys >> np.uint64(64 - ANCHOR_BITS)).view(np.int64)), pa.array(ids[owner]), pa.array(text_hashes[owner]),
          pa.array((at[first] - begins[owner]).astype(np.int32)), pa.array(n.astype(np.int32)), packed], ["anchor", "doc_id", "text_hash", "first", "n", "windows"])
 
 
