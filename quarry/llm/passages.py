@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from quarry.llm.anchors import common_runs, run_hashes, runs, window_anchors
+from quarry.llm.anchors import PLACE, common_runs, run_hashes, runs, window_anchors
 from quarry.llm.common import chunks, utf8
 from quarry.llm.decontamination import shingles
 from quarry.sources.storage import ship_package
@@ -42,11 +42,11 @@ def word_hashes(text: bytes) -> np.ndarray:
 
 
 def parse_chunk(rows: list[tuple[int, int, bytes]], common: np.ndarray, window: int = WINDOW) -> pa.RecordBatch | None:
-    """Segments (anchor, doc_id, text_hash, first, n, windows) of the rows (doc_id, text_hash, text).
+    """Segments (anchor, doc_id, text_hash, first, windows) of the rows (doc_id, text_hash, text).
 
     ``text_hash`` tells apart texts that share a doc_id.
     Windows of a segment share an anchor. ``windows`` has their hashes, or is empty where an earlier document of the
-    chunk has them all: then the segment is a factor, and its anchor only spreads such rows.
+    chunk has them all: then the segment is a factor, and its anchor holds their number below 32 bits that spread such rows.
     """
     rows = sorted(rows, key=lambda r: r[0])
     lists = [word_hashes(text) for *_, text in rows]
@@ -70,12 +70,13 @@ def parse_chunk(rows: list[tuple[int, int, bytes]], common: np.ndarray, window:
     ends = np.cumsum(np.where(settled[first], 0, n)) * HASH_BYTES
     data = windows[~settled].view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
     packed = pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(data)])
-    keys = np.where(settled[first], windows[first] ^ ids[owner[first]].astype(np.uint64), short[anchors[first]])
+    spread = (windows[first] ^ ids[owner[first]].astype(np.uint64)) & ~PLACE | n.astype(np.uint64)
+    keys = np.where(settled[first], spread, short[anchors[first]])
     owner = owner[first]
     text_hashes = np.array([r[1] for r in rows], np.int32)
     return pa.RecordBatch.from_arrays(
         [pa.array(keys.view(np.int64)), pa.array(ids[owner]), pa.array(text_hashes[owner]),
-         pa.array((at[first] - begins[owner]).astype(np.int32)), pa.array(n.astype(np.int32)), packed], ["anchor", "doc_id", "text_hash", "first", "n", "windows"])
+         pa.array((at[first] - begins[owner]).astype(np.int32)), packed], ["anchor", "doc_id", "text_hash", "first", "windows"])
 
 
 def parse_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,10 +87,11 @@ def parse_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     anchor, block = None, {}
     for batch in batches:
         found = []
-        for key, doc, text_hash, first, n, windows in zip(*(c.to_pylist() for c in batch.columns)):
+        for key, doc, text_hash, first, windows in zip(*(c.to_pylist() for c in batch.columns)):
             if not windows:
-                found.append((doc, text_hash, first, n))
+                found.append((doc, text_hash, first, key & int(PLACE)))
                 continue
+            n = len(windows) // HASH_BYTES
             if key != anchor:
                 anchor, block = key, {}
             begin = None
@@ -118,7 +120,7 @@ def find_factors(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             if (parsed := parse_chunk(rows, common, window)) is not None:
                 yield parsed
 
-    cuts = texts.mapInArrow(cut, "anchor long, doc_id long, text_hash int, first int, n int, windows binary")
+    cuts = texts.mapInArrow(cut, "anchor long, doc_id long, text_hash int, first int, windows binary")
     return cuts.repartition("anchor").sortWithinPartitions("anchor", "doc_id").mapInArrow(parse_blocks, FACTOR)
 
 
