@@ -88,3 +88,12 @@ def triangles(edges: DataFrame) -> DataFrame:
 def triangle_count(edges: DataFrame) -> DataFrame:
     """The number of distinct triangles, without listing them."""
     return _closing_vertices(edges).agg(F.coalesce(F.sum(F.size("closing")), F.lit(0)).cast("long").alias("n"))
+
+
+def clustering(edges: DataFrame) -> DataFrame:
+    """(vertex, degree, n_triangles, coefficient): the share of a vertex's pairs of neighbours that are joined."""
+    degrees = clean_edges(edges).groupBy(F.col("src").alias("vertex")).agg(F.count("*").alias("degree"))
+    corners = triangles(edges).select(F.explode(F.array("a", "b", "c")).alias("vertex")).groupBy("vertex").agg(F.count("*").alias("n_triangles"))
+    joined = degrees.join(corners, "vertex", "left").select("vertex", "degree", F.coalesce("n_triangles", F.lit(0)).alias("n_triangles"))
+    pairs = F.col("degree") * (F.col("degree") - 1)
+    return joined.withColumn("coefficient", F.when(F.col("degree") > 1, 2 * F.col("n_triangles") / pairs))

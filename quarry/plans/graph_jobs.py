@@ -29,6 +29,11 @@ def triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.triangles(_edges(spark, data_dir))
 
 
+def clustering_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely the neighbours of each vertex are joined to each other."""
+    return graph.clustering(_edges(spark, data_dir))
+
+
 def triangle_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Batch job: the number of triangles, written as one text line."""
     folder = output_folder(spark, "triangle_count", out_dir)

@@ -8,7 +8,7 @@ repeated verdict still multiplies the output as a join would.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.network import dot_components, ipv4_host, strip_port
@@ -91,6 +91,54 @@ def tcp_fanout_approx(spark: SparkSession, data_dir: str, log_size: int = 14) ->
     )
 
 
+def _packets(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
+    trace = read_table(spark, data_dir, "ip_trace").select("time", "connection_id", "source", "destination")
+    judged = read_table(spark, data_dir, "block_log").select("connection_id").distinct()
+    return trace.join(judged, "connection_id", how).select("time", "connection_id", "source", "destination")
+
+
+def packets_with_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace rows whose connection has any entry in the verdict log."""
+    return _packets(spark, data_dir, "left_semi")
+
+
+def packets_without_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace rows whose connection has no entry in the verdict log; those without a connection are among them."""
+    return _packets(spark, data_dir, "left_anti")
+
+
+def firewall_coverage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Batch job: packets of each source host, and how many of them the firewall never judged.
+
+    The packets without a verdict are written as a table of their own.
+    """
+    folder = output_folder(spark, "firewall_coverage", out_dir)
+    unjudged = publish(spark, packets_without_verdict(spark, data_dir), f"{folder}/unjudged")
+    rows = read_table(spark, data_dir, "ip_trace").select("source", F.lit(0).alias("u")).unionByName(unjudged.select("source", F.lit(1).alias("u")))
+    counts = rows.groupBy(ipv4_host(F.col("source")).alias("source")).agg(
+        F.count_if(F.col("u") == 0).alias("n_packets"), F.count_if(F.col("u") == 1).alias("n_unjudged"))
+    return counts.withColumn("share", F.col("n_unjudged") / F.col("n_packets"))
+
+
+def packets_after_block(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Firewall leaks: packets captured while the newest verdict of their connection was ``Blocked``.
+
+    Packets and verdicts of a connection are laid in order of time, so each packet looks back at one verdict and no pairs
+    are formed.
+    """
+    none = lambda kind: F.lit(None).cast(kind)
+    log = read_table(spark, data_dir, "block_log").where("connection_id is not null and logged_at is not null").select(
+        "connection_id", F.col("logged_at").alias("at"), F.struct("logged_at", "action").alias("verdict"), F.lit(0).alias("is_packet"),
+        none("string").alias("time"), none("string").alias("source"), none("string").alias("destination"))
+    trace = read_table(spark, data_dir, "ip_trace").where("connection_id is not null and captured_at is not null").select(
+        "connection_id", F.col("captured_at").alias("at"), none(log.schema["verdict"].dataType).alias("verdict"), F.lit(1).alias("is_packet"),
+        "time", "source", "destination")
+    order = Window.partitionBy("connection_id").orderBy("at", "is_packet", F.col("verdict.action").asc_nulls_first())
+    placed = log.unionByName(trace).withColumn("last", F.last("verdict", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return placed.where("is_packet = 1 and last.action = 'Blocked'").select(
+        "time", "connection_id", "source", "destination", F.col("at").alias("captured_at"), F.col("last.logged_at").alias("blocked_at"))
+
+
 def blocked_verdicts(block_log: DataFrame) -> DataFrame:
     """Connections with a verdict spelled exactly ``Blocked``, with the number of such verdicts."""
     return (
@@ -213,3 +261,21 @@ SELECT * FROM ip_trace
 WHERE connection_id IS NOT NULL AND protocol IS NOT NULL
   AND len(string_split(source, '.')) >= 4 AND len(string_split(destination, '.')) >= 4
 """
+
+PACKETS_WITH_VERDICT_SQL = """
+SELECT time, connection_id, source, destination FROM ip_trace
+WHERE connection_id IN (SELECT connection_id FROM block_log WHERE connection_id IS NOT NULL)
+"""
+
+PACKETS_WITHOUT_VERDICT_SQL = """
+SELECT time, connection_id, source, destination FROM ip_trace t
+WHERE NOT EXISTS (SELECT 1 FROM block_log b WHERE b.connection_id = t.connection_id)
+"""
+
+PACKETS_AFTER_BLOCK_SQL = """
+WITH v AS (SELECT connection_id, logged_at, CASE WHEN bool_or(action IS NOT NULL) THEN max(action) END AS action
+           FROM block_log WHERE connection_id IS NOT NULL GROUP BY ALL)
+SELECT t.time, t.connection_id, t.source, t.destination, t.captured_at, v.logged_at AS blocked_at
+FROM ip_trace t ASOF JOIN v ON t.connection_id = v.connection_id AND t.captured_at >= v.logged_at
+WHERE v.action = 'Blocked'
+"""

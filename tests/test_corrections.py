@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from quarry.operators.classification import naive_bayes_fit
-from quarry.operators.graph import triangle_count
+from quarry.operators.graph import clustering, triangle_count
 from quarry.operators.moments import compute_moments, grouped_moments
 from quarry.plans import network_jobs, store_models
 from quarry.sources.tables import IP_TRACE
@@ -46,3 +46,16 @@ def test_clean_trace_is_returned_whole_or_empty(spark, scratch_dir):
 def test_a_star_with_one_closing_edge_has_one_triangle(spark):
     edges = [(0, i) for i in range(1, 2000)] + [(7, 9), (9, 7)]
     assert triangle_count(spark.createDataFrame(edges, "src long, dst long")).first().n == 1
+
+
+def test_clustering_of_a_triangle_with_a_tail(spark):
+    edges = spark.createDataFrame([(1, 2), (1, 3), (2, 3), (3, 4), (4, 3), (4, 4), (4, None)], "src long, dst long")
+    found = {r.vertex: (r.degree, r.n_triangles, r.coefficient) for r in clustering(edges).collect()}
+    assert found == {1: (2, 1, 1.0), 2: (2, 1, 1.0), 3: (3, 1, pytest.approx(1 / 3)), 4: (1, 0, None)}
+
+
+def test_coverage_adds_up(spark, odd):
+    found = network_jobs.firewall_coverage(spark, odd).collect()
+    trace = spark.read.parquet(f"{odd}/ip_trace.parquet").count()
+    assert sum(r.n_packets for r in found) == trace
+    assert sum(r.n_unjudged for r in found) == network_jobs.packets_without_verdict(spark, odd).count()

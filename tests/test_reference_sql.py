@@ -21,6 +21,9 @@ CASES = [
     (network_jobs.blocked_connections_by_source, network_jobs.BLOCKED_CONNECTIONS_BY_SOURCE_SQL),
     (network_jobs.firewall_log_hosts, network_jobs.FIREWALL_LOG_HOSTS_SQL),
     (network_jobs.blocked_rows_by_host, network_jobs.BLOCKED_ROWS_BY_HOST_SQL),
+    (network_jobs.packets_with_verdict, network_jobs.PACKETS_WITH_VERDICT_SQL),
+    (network_jobs.packets_without_verdict, network_jobs.PACKETS_WITHOUT_VERDICT_SQL),
+    (network_jobs.packets_after_block, network_jobs.PACKETS_AFTER_BLOCK_SQL),
     (catalog_jobs.top_land_area, catalog_jobs.TOP_LAND_AREA_SQL),
     (catalog_jobs.language_leaders, catalog_jobs.LANGUAGE_LEADERS_SQL),
     (graph_jobs.clean_edges, graph_jobs.CLEAN_EDGES_SQL),
