@@ -20,6 +20,11 @@ def ipv4_host(address: Column) -> Column:
     return F.substring_index(address, ".", 4)
 
 
+def payload_bytes(data: Column) -> Column:
+    """The whole number that a packet's data starts with, up to the first space; NULL if data starts otherwise."""
+    return F.regexp_extract(data, r"^([0-9]+)( |\z)", 1).try_cast("bigint")
+
+
 def dot_components(address: Column) -> Column:
     """Number of dot-separated components of an address."""
     return F.size(F.split(address, r"\."))

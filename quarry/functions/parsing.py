@@ -11,9 +11,26 @@ def parse_number(text: Column, type_name: str = "bigint", strict: bool = False)
     return text.cast(type_name) if strict else text.try_cast(type_name)
 
 
-def format_record(template: str, *cols: Column) -> Column:
-    """A report line built from fields with a printf-style template."""
-    return F.format_string(template, *cols)
+# What stands for white space and the escape sign itself where a text field ends at white space.
+ESCAPES = {"%": "%25", " ": "%20", "\t": "%09", "\n": "%0A", "\v": "%0B", "\f": "%0C", "\r": "%0D", "\0": "%00"}
+EMPTY = "%-"
+
+
+def escape_field(text: Column, keep: str = "") -> Column:
+    """A text without white space, other than the characters in ``keep``; the empty text becomes a sign of its own."""
+    out = text
+    for character, code in ESCAPES.items():
+        if character not in keep:
+            out = F.replace(out, F.lit(character), F.lit(code))
+    return F.when(text == "", F.lit(EMPTY)).otherwise(out)
+
+
+def unescape_field(text: Column) -> Column:
+    """The text that ``escape_field`` was given."""
+    out = F.replace(text, F.lit(EMPTY), F.lit(""))
+    for character, code in reversed(ESCAPES.items()):
+        out = F.replace(out, F.lit(code), F.lit(character))
+    return out
 
 
 def delimited_line(cols: list[Column], sep: str = "\t") -> Column:

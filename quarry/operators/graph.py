@@ -10,10 +10,13 @@ are materialized and no group larger than the sqrt(2m) bound is gathered.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.sources.storage import cut_lineage
+from quarry.sources.sinks import write_table
+from quarry.sources.storage import cut_lineage, job_folder
 
 
 def undirected_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -97,3 +100,39 @@ def clustering(edges: DataFrame) -> DataFrame:
     joined = degrees.join(corners, "vertex", "left").select("vertex", "degree", F.coalesce("n_triangles", F.lit(0)).alias("n_triangles"))
     pairs = F.col("degree") * (F.col("degree") - 1)
     return joined.withColumn("coefficient", F.when(F.col("degree") > 1, 2 * F.col("n_triangles") / pairs))
+
+
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, slice_edges: int = 100_000) -> DataFrame:
+    """(vertex, degree, score) of the undirected graph, each score within ``tolerance`` of its exact value, relatively.
+
+    Scores solve score = (1 - damping) / N + damping * inflow. On an undirected graph the steps can be weighted by Chebyshev
+    polynomials, which needs about a quarter of the plain number of steps; their number follows from N and the tolerance.
+    A vertex with many edges is cut into slices of about ``slice_edges``, so no task has to send all of its score. Every
+    vertex also has a link to itself that carries its own state, so a step reads the scores once.
+    """
+    spark, folder = edges.sparkSession, job_folder(edges.sparkSession, "page-rank")
+    both = write_table(clean_edges(edges), f"{folder}/edges")
+    degrees = write_table(both.groupBy(F.col("src").alias("vertex")).agg(F.count(F.lit(1)).alias("degree")), f"{folder}/degrees")
+    n = degrees.count()
+    if n == 0:
+        return degrees.withColumn("score", F.lit(0.0))
+    slices = F.ceil(F.col("degree") / slice_edges).cast("int")
+    links = both.join(degrees, both.src == degrees.vertex).select("src", F.pmod(F.xxhash64("dst"), slices).cast("int").alias("part"), "dst")
+    own = degrees.select(F.col("vertex").alias("src"), F.lit(0).alias("part"), F.col("vertex").alias("dst"))
+    links = cut_lineage(links.unionByName(own).repartition("src", "part"))
+
+    rate = damping / (1 + math.sqrt(1 - damping**2))
+    steps = math.ceil(math.log(tolerance * (1 - damping) / (4 * n)) / math.log(rate))
+    state, weight = degrees.select("vertex", "degree", F.lit(1 / n).alias("score"), F.lit(0.0).alias("before")), 1.0
+    is_own = F.col("src") == F.col("dst")
+    for step in range(1, steps + 1):
+        sent = state.select("*", F.explode(F.sequence(F.lit(0), slices - 1)).alias("part")).withColumnRenamed("vertex", "src")
+        met = links.join(sent, ["src", "part"]).groupBy(F.col("dst").alias("vertex")).agg(
+            F.sum(F.when(~is_own, F.col("score") / F.col("degree"))).alias("inflow"),
+            *[F.max(F.when(is_own, F.col(c))).alias(c) for c in ("degree", "score", "before")])
+        plain = (1 - damping) / n + damping * F.col("inflow")
+        state = met.select("vertex", "degree", (weight * (plain - F.col("before")) + F.col("before")).alias("score"), F.col("score").alias("before"))
+        weight = 1 / (1 - damping**2 * (weight / 4 if step > 1 else 0.5))
+        if step % 5 == 0 or step == steps:
+            state = write_table(state, f"{folder}/scores-{step}")
+    return state.select("vertex", "degree", "score")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from quarry.operators import graph
 from quarry.plans.common import output_folder, publish
+from quarry.sources.readers import read_edge_list
+from quarry.sources.sinks import write_delimited
 from quarry.sources.tables import read_table
 
 
@@ -34,6 +36,13 @@ def clustering_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.clustering(_edges(spark, data_dir))
 
 
+def page_rank(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Batch job: PageRank of every vertex, from an edge list in text files."""
+    path = f"{output_folder(spark, 'page_rank', out_dir)}/edges"
+    write_delimited(_edges(spark, data_dir).select("src", "dst"), path, " ")
+    return graph.page_rank(read_edge_list(spark, path))
+
+
 def triangle_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Batch job: the number of triangles, written as one text line."""
     folder = output_folder(spark, "triangle_count", out_dir)

@@ -8,12 +8,15 @@ repeated verdict still multiplies the output as a join would.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.network import dot_components, ipv4_host, strip_port
+from quarry.functions.network import dot_components, ipv4_host, payload_bytes, strip_port
+from quarry.functions.parsing import escape_field, unescape_field
 from quarry.operators.ranking import rank_rows, top_k
 from quarry.plans.common import output_folder, publish
+from quarry.sources.readers import read_fields
+from quarry.sources.sinks import write_delimited
 from quarry.sources.tables import IP_TRACE, read_table, table_path
 
 TRACE_COLUMNS = [f.name for f in IP_TRACE.fields]
@@ -120,6 +123,31 @@ def firewall_coverage(spark: SparkSession, data_dir: str, out_dir: str | None =
     return counts.withColumn("share", F.col("n_unjudged") / F.col("n_packets"))
 
 
+PACKET_FIELDS = ("time", "connection_id", "source", "s", "destination", "protocol", "data")
+
+
+def write_packet_lines(trace: DataFrame, path: str) -> None:
+    """One line per packet, its fields separated by single spaces; ``data`` comes last and may hold spaces."""
+    texts = [escape_field(F.col(c).cast("string"), " " if c == "data" else "").alias(c) for c in PACKET_FIELDS]
+    write_delimited(trace.select(*texts), path, " ")
+
+
+def host_traffic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Batch job: packets and payload bytes that each host sent and received, from a trace in text files."""
+    path = f"{output_folder(spark, 'host_traffic', out_dir)}/packets"
+    write_packet_lines(read_table(spark, data_dir, "ip_trace"), path)
+    fields = {c: (PACKET_FIELDS.index(c), "string") for c in ("source", "destination", "data")}
+    packets = read_fields(spark, path, fields, pattern=" ", limit=len(PACKET_FIELDS)).select(*[unescape_field(F.col(c)).alias(c) for c in fields])
+    size, none = F.coalesce(payload_bytes(F.col("data")), F.lit(0)), F.lit(0).cast("long")
+    totals = ("packets_sent", "bytes_sent", "packets_received", "bytes_received")
+
+    def side(address: str, *values: Column) -> Column:
+        return F.struct(ipv4_host(F.col(address)).alias("host"), *[v.cast("long").alias(t) for v, t in zip(values, totals)])
+
+    sides = F.array(side("source", F.lit(1), size, none, none), side("destination", none, none, F.lit(1), size))
+    return packets.select(F.inline(sides)).groupBy("host").agg(*[F.sum(t).alias(t) for t in totals])
+
+
 def packets_after_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """Firewall leaks: packets captured while the newest verdict of their connection was ``Blocked``.
 
@@ -279,3 +307,15 @@ SELECT t.time, t.connection_id, t.source, t.destination, t.captured_at, v.logged
 FROM ip_trace t ASOF JOIN v ON t.connection_id = v.connection_id AND t.captured_at >= v.logged_at
 WHERE v.action = 'Blocked'
 """
+
+PAYLOAD_SQL = "coalesce(TRY_CAST(regexp_extract(data, '^([0-9]+)( |$)', 1) AS BIGINT), 0)"
+
+HOST_TRAFFIC_SQL = f"""
+WITH p AS (SELECT {_HOST_SQL.format(c='source')} AS source, {_HOST_SQL.format(c='destination')} AS destination, {PAYLOAD_SQL} AS size
+           FROM ip_trace),
+sides AS (SELECT source AS host, 1 AS sent, size AS sent_size, 0 AS got, 0 AS got_size FROM p
+          UNION ALL SELECT destination, 0, 0, 1, size FROM p)
+SELECT host, CAST(sum(sent) AS BIGINT) AS packets_sent, CAST(sum(sent_size) AS BIGINT) AS bytes_sent,
+       CAST(sum(got) AS BIGINT) AS packets_received, CAST(sum(got_size) AS BIGINT) AS bytes_received
+FROM sides GROUP BY host
+"""

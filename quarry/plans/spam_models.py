@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from quarry.operators import classification as clf
 from quarry.operators.sampling import exact_split
-from quarry.sources.tables import MAIL_FEATURES, read_table
+from quarry.plans.common import output_folder
+from quarry.sources.readers import read_csv
+from quarry.sources.tables import MAIL_FEATURES, MAIL_MESSAGES, read_table
 
 THRESHOLDS = [0.5, 0.35, 0.17]
 LABEL = "is_spam"
@@ -22,6 +24,20 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "mail_messages")
 
 
+def spam_feature_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Mean of each feature over spam and over other messages, from a CSV file without a header line."""
+    path = f"{output_folder(spark, 'spam_feature_profile', out_dir)}/messages"
+    messages(spark, data_dir).write.option("header", "false").csv(path)
+    spam = F.col(LABEL) == 1
+    sides = {"spam": spam, "other": ~spam}
+    means = read_csv(spark, path, header=False, schema=MAIL_MESSAGES).agg(
+        *[F.count_if(side).alias(f"n_{name}") for name, side in sides.items()],
+        *[F.avg(F.when(side, F.col(f))).alias(f"{name}_{f}") for f in MAIL_FEATURES for name, side in sides.items()])
+    rows = [F.struct(F.lit(f).alias("feature"), F.col("n_spam"), F.col(f"spam_{f}").alias("mean_spam"), F.col("n_other"),
+                     F.col(f"other_{f}").alias("mean_other")) for f in MAIL_FEATURES]
+    return means.select(F.inline(F.array(*rows)))
+
+
 def _logistic(spark: SparkSession, data_dir: str) -> tuple[DataFrame, clf.LogisticModel]:
     rows = messages(spark, data_dir)
     return rows, clf.logistic_fit(rows, LABEL, MAIL_FEATURES)
@@ -135,3 +151,9 @@ SELECT d.score, (SELECT count(*) FROM s WHERE s.score >= d.score AND y = 1) / t.
        (SELECT count(*) FROM s WHERE s.score >= d.score AND y = 0) / t.n AS fpr
 FROM (SELECT DISTINCT score FROM s) d, t
 """
+
+SPAM_FEATURE_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{f}' AS feature, count(*) FILTER (WHERE is_spam = 1) AS n_spam, avg({f}) FILTER (WHERE is_spam = 1) AS mean_spam, "
+    f"count(*) FILTER (WHERE is_spam <> 1) AS n_other, avg({f}) FILTER (WHERE is_spam <> 1) AS mean_other FROM mail_messages"
+    for f in MAIL_FEATURES
+)

@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 from quarry.operators import linear
 from quarry.operators.features import Design, learn_design, long_form
 from quarry.operators.moments import compute_moments, grouped_moments
+from quarry.operators.relational import replace_where
 from quarry.operators.stats import exact_quantiles, histogram_counts, pairwise_correlation, summarize
 from quarry.operators.subsets import best_subsets_by_group
-from quarry.sources.tables import read_table
+from quarry.plans.common import output_folder
+from quarry.sources.readers import read_headed_fields
+from quarry.sources.sinks import write_headed_fields
+from quarry.sources.tables import CARSEAT_STORES, read_table
 
 NUMERIC = ["sales", "comp_price", "income", "advertising", "population", "price", "age", "education"]
 PREDICTORS = ["comp_price", "income", "advertising", "population", "price", "shelve_loc", "age", "education", "urban", "us"]
@@ -34,6 +38,13 @@ def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores(spark, data_dir).dropna(subset=["sales"] + PREDICTORS)
 
 
+def load_store_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The store table by way of a text file whose header line names the columns; every value comes back as it was."""
+    path = f"{output_folder(spark, 'load_store_table', out_dir)}/stores"
+    write_headed_fields(read_table(spark, data_dir, "carseat_stores"), path)
+    return read_headed_fields(spark, path, CARSEAT_STORES)
+
+
 def summarize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, counts, extremes, quartiles and mean of each numeric store column."""
     return summarize(stores(spark, data_dir), NUMERIC)
@@ -200,6 +211,36 @@ def sales_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(scenarios, "shelve_loc string, prediction double")
 
 
+def predict_scenarios_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted sales of every store at each shelf location, with the usual competitor price and income."""
+    rows = model_rows(spark, data_dir)
+    design, fit = _fit(rows)
+    usual = {"comp_price": rows.agg(F.avg("comp_price")).first()[0], "income": exact_quantiles(rows, ["income"], [0.5])["income"][0]}
+    scenarios = stores(spark, data_dir).withColumns({c: F.lit(v).cast("double") for c, v in usual.items()})
+    levels = F.explode(F.array(*[F.lit(level) for level in ("Bad", "Good", "Medium")]))
+    return scenarios.withColumn("shelve_loc", levels).select(
+        F.col("store_id").alias("scenario"), "shelve_loc", fit.prediction(design.columns()).alias("prediction"))
+
+
+PRICE_CASES = ("own", "50", "150", "250", "350", "450")
+
+
+def clamp_negative_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-store predictions at several prices, with negative ones set to zero before they are scored."""
+    rows = model_rows(spark, data_dir)
+    design, fit = _fit(rows.where(F.col("in_train")))
+    cases = rows.where(~F.col("in_train")).withColumn("price_case", F.explode(F.array(*[F.lit(c) for c in PRICE_CASES])))
+    priced = cases.withColumn("price", F.coalesce(F.col("price_case").try_cast("int"), F.col("price")))
+    scored = priced.select("price_case", "sales", fit.prediction(design.columns()).alias("prediction"))
+    clamped = replace_where(scored.withColumn("below", F.col("prediction") < 0), "prediction", F.col("below"), 0.0)
+    found = {r["price_case"]: r for r in clamped.groupBy("price_case").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("below").alias("n_clamped"), F.avg("prediction").alias("mean"),
+        F.avg((F.col("sales") - F.col("prediction")) ** 2).alias("mse")).collect()}
+    out = [(c, r["n"], r["n_clamped"], r["mean"], r["mse"] if c == "own" else None) if (r := found.get(c)) else (c, 0, 0, None, None)
+           for c in PRICE_CASES]
+    return spark.createDataFrame(out, "price_case string, n bigint, n_clamped bigint, mean_prediction double, mse double")
+
+
 def stepwise_aic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-way stepwise search over whole terms, from the full model, while AIC falls."""
     rows = model_rows(spark, data_dir)
@@ -306,3 +347,5 @@ DESIGN_MATRIX_SQL = "\nUNION ALL\n".join(
         for f in FACTORS
     ]
 )
+
+LOAD_STORE_TABLE_SQL = "SELECT * FROM carseat_stores"

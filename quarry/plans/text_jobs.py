@@ -116,6 +116,18 @@ FROM (SELECT unnest(regexp_extract_all(text, '[^ \t\n\r\f]+')) AS word FROM line
 GROUP BY word
 """
 
+
+def inverted_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Batch job: for each lower-cased word and file, its occurrences and the lines that hold it, as a search index.
+
+    Occurrences are first counted for each line, which spreads a word that fills a whole file over many tasks.
+    """
+    lines = read_table(spark, data_dir, "corpus_lines").select("line_id", "doc", "line_no", "text").distinct()
+    by_line = lines.select("doc", "line_no", F.explode(word_tokens(F.col("text"))).alias("word")).groupBy("word", "doc", "line_no").count()
+    index = by_line.groupBy("word", "doc").agg(F.sum("count").alias("n"), F.sort_array(F.collect_list("line_no")).alias("lines"))
+    return publish(spark, index, output_folder(spark, "inverted_index", out_dir))
+
+
 WORD_COUNT_RANKED_SQL = r"""
 WITH lines AS (SELECT DISTINCT ON (line_id) line_id, text FROM corpus_lines),
 toks AS (
@@ -140,3 +152,9 @@ SELECT bigram, count(*) AS n
 FROM (SELECT unnest(list_transform(range(1, len(t)), lambda i: t[i] || ' ' || t[i + 1])) AS bigram FROM toks WHERE len(t) > 1)
 GROUP BY bigram
 """
+
+INVERTED_INDEX_SQL = """
+WITH lines AS (SELECT DISTINCT ON (line_id) doc, line_no, text FROM corpus_lines),
+w AS (SELECT unnest(regexp_extract_all(lower(text), '[a-z0-9_]+')) AS word, doc, line_no FROM lines)
+SELECT word, doc, count(*) AS n, list_sort(list(DISTINCT line_no)) AS lines FROM w GROUP BY word, doc
+"""

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.functions.parsing import parse_number
+from quarry.functions.parsing import parse_number, unescape_field
+from quarry.sources.sinks import HEADED_FIELDS
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -47,14 +48,16 @@ def read_fixed_width(spark: SparkSession, path: str, key_width: int = 15, skip:
 
 
 def read_fields(
-    spark: SparkSession, path: str, fields: dict[str, tuple[int, str]], pattern: str = r"\s+", strict: bool = False
+    spark: SparkSession, path: str, fields: dict[str, tuple[int, str]], pattern: str = r"\s+", strict: bool = False,
+    limit: int = -1,
 ) -> DataFrame:
     """Pick fields by 0-based position after splitting each line on ``pattern``.
 
     ``fields`` maps an output name to (position, Spark type name). A short
-    line gives NULL for the missing positions.
+    line gives NULL for the missing positions. With ``limit`` fields, the last
+    one takes the rest of the line.
     """
-    parts = F.split(F.col("value"), pattern)
+    parts = F.split(F.col("value"), pattern, limit)
     cols = []
     for name, (pos, type_name) in fields.items():
         raw = F.get(parts, pos)
@@ -70,9 +73,18 @@ def read_edge_list(spark: SparkSession, path: str, strict: bool = False) -> Data
                         parse_number(F.get(parts, 1), "bigint", strict).alias("dst"))
 
 
-def read_csv(spark: SparkSession, path: str, header: bool, infer_schema: bool = True) -> DataFrame:
-    """CSV with inferred types; whether the first line is a header must be stated."""
-    return spark.read.option("header", str(header).lower()).option("inferSchema", str(infer_schema).lower()).csv(path)
+def read_csv(spark: SparkSession, path: str, header: bool, schema: T.StructType | None = None) -> DataFrame:
+    """CSV; whether the first line is a header must be stated. Without a schema, types are inferred by one more pass."""
+    reader = spark.read.option("header", str(header).lower())
+    return reader.schema(schema).csv(path) if schema else reader.option("inferSchema", "true").csv(path)
+
+
+def read_headed_fields(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """What ``write_headed_fields`` wrote. Columns are found by their names in the header line."""
+    lines = spark.read.options(**HEADED_FIELDS).csv(path)
+    return lines.select(*[
+        (unescape_field(F.col(f"`{f.name}`")) if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`").cast(f.dataType)).alias(f.name)
+        for f in schema.fields])
 
 
 _NUMERIC_ORDER = ("bigint", "double")

@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.parsing import delimited_line
+from quarry.functions.parsing import delimited_line, escape_field
+
+# Fields hold no white space, so lines need no quotes and files can be split anywhere. No escaped text is a lone %.
+HEADED_FIELDS = {"sep": " ", "header": "true", "quote": "", "escape": "", "nullValue": "%", "ignoreLeadingWhiteSpace": "false",
+                 "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "\t", num_files: int | None = None) -> None:
@@ -16,6 +20,13 @@ def write_delimited(df: DataFrame, path: str, sep: str = "\t", num_files: int |
     lines.write.text(path)
 
 
+def write_headed_fields(df: DataFrame, path: str) -> None:
+    """Fields separated by spaces, under a header line with their names; white space inside a text is escaped."""
+    texts = {name for name, kind in df.dtypes if kind == "string"}
+    fields = [(escape_field(F.col(f"`{c}`")) if c in texts else F.col(f"`{c}`").cast("string")).alias(c) for c in df.columns]
+    df.select(*fields).write.options(**HEADED_FIELDS).csv(path)
+
+
 def write_lines(df: DataFrame, path: str, line: Column) -> None:
     """One formatted text line per row, keeping the row order of ``df``."""
     df.select(line.alias("value")).write.text(path)

@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.network import payload_bytes
 from quarry.functions.text import adjacent_pairs, normalized_tokens, word_tokens
 from quarry.operators.ranking import top_k
 from quarry.plans.common import output_folder
@@ -145,6 +146,19 @@ def stream_word_count_snapshots(spark: SparkSession, data_dir: str, out_dir: str
     return words.read(spark, "word string, n bigint, last_hour timestamp, n_hours bigint")
 
 
+def stream_hourly_traffic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Streaming job: packets and payload bytes of each UTC hour and protocol.
+
+    Hours stay open, so a packet counts in the hour of its capture however late it arrives.
+    """
+    folder = output_folder(spark, "stream_hourly_traffic", out_dir)
+    packets = stream_table(spark, data_dir, "ip_trace").groupBy(
+        utc_hour(F.col("captured_at")).alias("hour"), F.lower("protocol").alias("protocol"))
+    traffic = packets.agg(F.count(F.lit(1)).alias("n_packets"), F.sum(F.coalesce(payload_bytes(F.col("data")), F.lit(0))).alias("n_bytes"))
+    table = run_to_table(traffic, folder, ["hour", "protocol"])
+    return table.read(spark, "hour timestamp, protocol string, n_packets bigint, n_bytes bigint")
+
+
 def current_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Streaming upsert of the verdict log into each connection's latest verdict.
 
@@ -162,7 +176,6 @@ def current_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 
-
 _LOWER_WORDS_SQL = r"""
 WITH lines AS (SELECT DISTINCT ON (line_id) line_id, text FROM corpus_lines)
 SELECT word, count(*) AS n FROM (SELECT unnest(regexp_extract_all(lower(text), '[a-z0-9_]+')) AS word FROM lines) GROUP BY word
@@ -200,3 +213,9 @@ CURRENT_VERDICTS_SQL = """
 SELECT connection_id, first(action ORDER BY logged_at DESC, action DESC NULLS LAST) AS action, max(logged_at) AS logged_at, count(*) AS n_verdicts
 FROM block_log GROUP BY connection_id
 """
+
+STREAM_HOURLY_TRAFFIC_SQL = """
+SELECT to_timestamp(floor(epoch(captured_at) / 3600) * 3600) AS hour, lower(protocol) AS protocol, count(*) AS n_packets,
+       CAST(sum(coalesce(TRY_CAST(regexp_extract(data, '^([0-9]+)( |$)', 1) AS BIGINT), 0)) AS BIGINT) AS n_bytes
+FROM ip_trace GROUP BY 1, 2
+"""

@@ -82,7 +82,9 @@ class KeyedTable:
                 or last["delta_rows"] + rows > self.compact_share * last["base_rows"]):
             merged = written
             if last is not None:
-                merged = self._as_of(spark, last).join(written.select(*self.keys), self.keys, "left_anti").unionByName(written)
+                old, new = self._as_of(spark, last), written.select(*[F.col(k).alias(f"new_{k}") for k in self.keys])
+                same = [F.col(k).eqNullSafe(F.col(f"new_{k}")) for k in self.keys]
+                merged = old.join(new, same, "left_anti").unionByName(written)
             merged.write.mode("overwrite").parquet(base)
             record = (batch_id, batch_id, [], spark.read.schema(changes.schema).parquet(base).count(), 0)
         else:

@@ -12,6 +12,7 @@ CASES = [
     (text_jobs.word_count, text_jobs.WORD_COUNT_SQL),
     (text_jobs.word_count_ranked, text_jobs.WORD_COUNT_RANKED_SQL),
     (text_jobs.bigram_count, text_jobs.BIGRAM_COUNT_SQL),
+    (text_jobs.inverted_index, text_jobs.INVERTED_INDEX_SQL),
     (text_jobs.top_words_batch, streaming_jobs.STREAM_TOP_WORDS_SQL),
     (text_jobs.top_bigrams_batch, streaming_jobs.STREAM_TOP_BIGRAMS_SQL),
     (network_jobs.load_ip_trace, network_jobs.LOAD_IP_TRACE_SQL),
@@ -24,6 +25,7 @@ CASES = [
     (network_jobs.packets_with_verdict, network_jobs.PACKETS_WITH_VERDICT_SQL),
     (network_jobs.packets_without_verdict, network_jobs.PACKETS_WITHOUT_VERDICT_SQL),
     (network_jobs.packets_after_block, network_jobs.PACKETS_AFTER_BLOCK_SQL),
+    (network_jobs.host_traffic, network_jobs.HOST_TRAFFIC_SQL),
     (catalog_jobs.top_land_area, catalog_jobs.TOP_LAND_AREA_SQL),
     (catalog_jobs.language_leaders, catalog_jobs.LANGUAGE_LEADERS_SQL),
     (graph_jobs.clean_edges, graph_jobs.CLEAN_EDGES_SQL),
@@ -42,6 +44,7 @@ CASES = [
     (store_models.interaction_terms, store_models.INTERACTION_TERMS_SQL),
     (store_models.split_by_flag, store_models.SPLIT_BY_FLAG_SQL),
     (store_models.design_matrix, store_models.DESIGN_MATRIX_SQL),
+    (store_models.load_store_table, store_models.LOAD_STORE_TABLE_SQL),
     (player_models.correlation_matrix, player_models.CORRELATION_MATRIX_SQL),
     (player_models.complete_players, player_models.COMPLETE_PLAYERS_SQL),
     (player_models.column_quantiles, player_models.COLUMN_QUANTILES_SQL),
@@ -49,12 +52,14 @@ CASES = [
     (player_models.mean_standard_error, player_models.MEAN_STANDARD_ERROR_SQL),
     (spam_models.roc_curve, spam_models.ROC_CURVE_SQL),
     (spam_models.roc_auc, spam_models.ROC_AUC_SQL),
+    (spam_models.spam_feature_profile, spam_models.SPAM_FEATURE_PROFILE_SQL),
     (streaming_jobs.stream_word_count, streaming_jobs.STREAM_WORD_COUNT_SQL),
     (streaming_jobs.stream_top_words, streaming_jobs.STREAM_TOP_WORDS_SQL),
     (streaming_jobs.stream_bigram_count, streaming_jobs.STREAM_BIGRAM_COUNT_SQL),
     (streaming_jobs.stream_top_bigrams, streaming_jobs.STREAM_TOP_BIGRAMS_SQL),
     (streaming_jobs.stream_word_count_snapshots, streaming_jobs.STREAM_WORD_COUNT_SNAPSHOTS_SQL),
     (streaming_jobs.current_verdicts, streaming_jobs.CURRENT_VERDICTS_SQL),
+    (streaming_jobs.stream_hourly_traffic, streaming_jobs.STREAM_HOURLY_TRAFFIC_SQL),
 ]
 
 
