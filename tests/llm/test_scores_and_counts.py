@@ -44,6 +44,19 @@ def test_prose_stays_and_noise_goes(spark):
     assert judge_quality(none, fit_quality_rules(none)).count() == 0
 
 
+def test_rare_languages_have_their_own_band(spark):
+    rng = random.Random(18)
+    vocabulary = {x: ["".join(rng.choice(letters) for _ in range(rng.randrange(2, 8))) for _ in range(300)]
+                  for x, letters in {"en": "etaoinshr", "el": "αβγδεζηθ", "ka": "აბგდევზთ"}.items()}
+    text = lambda x: " ".join(rng.choice(vocabulary[x]) for _ in range(60))
+    rows = [(i, text("en"), "en") for i in range(30_000)] + [(40_000 + i, text("el"), "el") for i in range(25)]
+    rows += [(50_000 + i, text("ka"), "ka") for i in range(2)]  # too few for quartiles
+    noise = " ".join("".join(rng.choice("QXZJKV#%0183") for _ in range(6)) for _ in range(100))
+    docs = spark.createDataFrame([*rows, (60_000, noise, "el")], "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in judge_quality(docs, fit_quality_rules(docs)).where("kept and lang != 'en'").select("doc_id").collect()}
+    assert kept == {r[0] for r in rows if r[2] != "en"}
+
+
 def test_probabilities_of_a_context_add_up():
     rng = np.random.default_rng(9)
     codes, n = np.unique(rng.integers(0, 9, 3000) * 4161 % 2**24 | rng.integers(0, 64, 3000), return_counts=True)
