@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import pieces, utf8
+from quarry.llm.common import pieces, row_digest, utf8
 from quarry.llm.components import connected_components
 from quarry.sources.storage import cut_lineage, ship_package
 from quarry.sources.tables import read_table
@@ -189,10 +189,21 @@ def near_duplicate_groups(docs: DataFrame, width: int = 4, radius: int = 4) -> D
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 4, radius: int = 4) -> DataFrame:
-    """The documents with one left of each group: that with the smallest doc_id. Rows that repeat a doc_id go, too."""
-    groups = near_duplicate_groups(docs, width, radius)
-    first = groups.where("component_id is null or doc_id = component_id").select(F.col("doc_id").alias("first_id")).distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["first_id"]), "left_semi").dropDuplicates(["doc_id"])
+    """One document of each group: that with the smallest doc_id, a null coming last, then with the smallest row digest.
+
+    Different texts under one doc_id, or under none, are different documents.
+    """
+    # The text has a hash of its own: the row's digest doesn't tell which of its columns is null.
+    marks = {"doc_id": F.col("doc_id"), "digest": row_digest(docs), "text_hash": F.xxhash64("text")}
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), *marks)
+    printed = add_fingerprints(docs.select("text", *[c.alias(name) for name, c in marks.items()]), width)
+    classes = cut_lineage(printed.select("print", "packed.*").groupBy("print").agg(F.min(order).alias("first")))
+    roots = connected_components(link_fingerprints(classes.select("print"), radius))
+    rooted = classes.join(roots, F.col("print") == F.col("node"), "left").groupBy(F.coalesce("root", "print")).agg(F.min("first").alias("first"))
+    first = rooted.select(*[F.col(f"first.{name}").alias(f"first_{name}") for name in marks])
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("packed"), *[c.alias(name) for name, c in marks.items()])
+    same = [F.col(name).eqNullSafe(F.col(f"first_{name}")) for name in marks]
+    return rows.join(first, same, "left_semi").dropDuplicates(list(marks)).select("packed.*")
 
 
 def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,16 @@ def test_groups_equal_brute_force(spark):
     assert sorted(map(repr, expected)) == sorted(repr(tuple(r)) for r in near_duplicate_groups(docs).collect())
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == sorted(set(least.values()))
+    assert sorted(map(str, (r.doc_id for r in kept.collect()))) == sorted(str(least.get(r)) for r in set(root))
+
+
+def test_different_texts_under_one_id_all_stay(spark):
+    rng = random.Random(17)
+    rows = [(key, prose(rng, 80, 5000), None) for key in (None, None, None, 7, 7, 8)]
+    copies = [rows[0], rows[3], (9, rows[1][1], None), (3, rows[4][1], "en"), (None, None, "x"), (None, "x", None)]
+    kept = drop_near_duplicates(spark.createDataFrame(rows + copies, "doc_id long, text string, lang string").repartition(4)).collect()
+    expected = [rows[0], copies[2], rows[2], rows[3], copies[3], rows[5], *copies[4:]]
+    assert sorted(map(repr, expected)) == sorted(repr(tuple(r)) for r in kept)
 
 
 def test_no_close_pair_escapes_the_masks():
