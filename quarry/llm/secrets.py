@@ -10,17 +10,22 @@ from __future__ import annotations
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.sources.storage import cut_lineage
 
-LETTER = "[A-Za-z0-9+/_=-]"
-CANDIDATE = rf"(?<!{LETTER}){LETTER}{{20,}}+"
+LETTER = "[A-Za-z0-9+/_-]"
+SECRET_NAMES = "token|secret|passw|api|auth|key|credential"
+# An equals sign belongs to a candidate only as padding at its end, not where a value follows.
+PADDING = f"(?:={{1,2}}(?![\"']?[={LETTER[1:]}))?"
+CANDIDATE = f"(?<!{LETTER}){LETTER}{{20,}}+{PADDING}"
 # Characters looked at in front of a candidate and behind it.
 NEIGHBOURHOOD = 60
+# Pieces of text, candidates of 20 characters or more and what is between them, that surely fill a neighbourhood.
+PIECES = 2 * (NEIGHBOURHOOD // 20 + 1)
 CHANGES = "(?<=[a-z])(?=[A-Z0-9])|(?<=[A-Z])(?=[a-z0-9])|(?<=[0-9])(?=[A-Za-z])"
-FEATURES = ("length", "changes", "digits", "dictionary", "test_path", "assigned", "quoted", "named_secret", "named_digest")
+FEATURES = ("length", "changes", "digits", "dictionary", "test_path", "assigned", "quoted", "is_name", "named_secret", "named_digest")
 COMMON_WORDS = 200
 # Labelled findings that the forest is fitted on at most.
 SAMPLE = 20_000
@@ -39,10 +44,23 @@ def find_candidates(docs: DataFrame, dictionary: list[str], *keep: str) -> DataF
     """
     between, found = F.split("text", CANDIDATE, -1), F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
     rows = docs.where(F.col("text").rlike(CANDIDATE)).select("doc_id", "source", *keep, between.alias("between"), found.alias("found"))
-    rows = rows.select("doc_id", "source", *keep, "between", F.posexplode("found").alias("number", "candidate"))
-    rows = rows.select("doc_id", "source", *keep, "number", "candidate",
-                       F.lower(F.right(F.get("between", F.col("number")), F.lit(NEIGHBOURHOOD))).alias("front"),
-                       F.lower(F.left(F.get("between", F.col("number") + 1), F.lit(NEIGHBOURHOOD))).alias("behind"))
+
+    def ends(piece: Column) -> Column:
+        """What neighbours can see of a piece."""
+        seen = F.concat(F.left(piece, F.lit(NEIGHBOURHOOD)), F.right(piece, F.lit(NEIGHBOURHOOD)))
+        return F.when(F.length(piece) > 2 * NEIGHBOURHOOD, seen).otherwise(piece)
+
+    def neighbours(candidate: Column, number: Column) -> Column:
+        own = 2 * number + 2  # its place among the pieces, from 1
+        start = F.greatest(F.lit(1), own - PIECES)
+        front, behind = F.slice("pieces", start, own - start), F.slice("pieces", own + 1, F.lit(PIECES))
+        return F.struct(candidate.alias("candidate"), F.lower(F.right(F.array_join(front, ""), F.lit(NEIGHBOURHOOD))).alias("front"),
+                        F.lower(F.left(F.array_join(behind, ""), F.lit(NEIGHBOURHOOD))).alias("behind"))
+
+    pieces = F.flatten(F.transform("between", lambda x, i: F.array(ends(x), ends(F.coalesce(F.get("found", i), F.lit(""))))))
+    rows = rows.select("doc_id", "source", *keep, "found", pieces.alias("pieces"))
+    rows = rows.select("doc_id", "source", *keep, F.posexplode(F.transform("found", neighbours)).alias("number", "at"))
+    rows = rows.select("doc_id", "source", *keep, "number", "at.*")
     size = F.length("candidate")
     known = "|".join(sorted(dictionary, key=lambda w: (-len(w), w))) or "(?!)"
     around = F.concat_ws(" ", "front", "behind")
@@ -54,7 +72,8 @@ def find_candidates(docs: DataFrame, dictionary: list[str], *keep: str) -> DataF
         F.coalesce(F.lower("source").rlike("test|example|sample|fixture|lock"), F.lit(False)).cast("double").alias("test_path"),
         F.col("front").rlike("[=:]\\s*[\"']?$").cast("double").alias("assigned"),
         F.col("behind").rlike("^[\"']").cast("double").alias("quoted"),
-        around.rlike("token|secret|passw|api|auth|key|credential").cast("double").alias("named_secret"),
+        F.col("behind").rlike("^[\"']?[ \\t]*[=:][ \\t]*[^\\s=:]").cast("double").alias("is_name"),
+        around.rlike(SECRET_NAMES).cast("double").alias("named_secret"),
         around.rlike("commit|sha|md5|digest|checksum|hash|uuid|revision").cast("double").alias("named_digest"))
 
 
@@ -67,7 +86,8 @@ def fit_filter(findings: DataFrame) -> RandomForestClassificationModel:
 def scan_secrets(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """(doc_id, number, candidate, score, is_secret) for each candidate in ``docs``; ``number`` counts them in a document.
 
-    ``labelled`` (doc_id, source, text, label) has texts whose candidates are all secrets (1) or all false positives (0).
+    ``labelled`` (doc_id, source, text, label) has texts whose candidates are all secrets (1) or all false positives (0);
+    the name that a secret is assigned to counts as a false positive.
     The forest is fitted on at most ``sample`` of these texts, drawn by a hash. Without candidates of both
     kinds nothing can be told apart: then every candidate counts as a secret, with a null score. Repeated rows are
     reported each. Further columns play no part.
@@ -75,6 +95,7 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE) ->
     dictionary = common_words(docs)
     drawn = labelled.where("label is not null").orderBy(F.xxhash64("doc_id", "text"), "doc_id", "text", "label").limit(sample)
     findings = cut_lineage(find_candidates(drawn.withColumn("label", F.col("label").cast("double")), dictionary, "label"))
+    findings = findings.withColumn("label", F.when(F.col("is_name") == 1, 0.0).otherwise(F.col("label")))
     candidates = find_candidates(docs, dictionary)
     if findings.select("label").distinct().count() < 2:
         return candidates.select("doc_id", "number", "candidate", F.lit(None).cast("double").alias("score"), F.lit(True).alias("is_secret"))

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 
 from quarry.llm.quality import BITS, GramModel, fit_quality_rules, judge_quality
-from quarry.llm.secrets import scan_secrets
+from quarry.llm.secrets import find_candidates, scan_secrets
 from quarry.llm.token_counts import count_pieces
 from quarry.llm.toxicity import score_toxicity
 from tests.llm.texts import SCHEMA, collection, prose, words
@@ -115,3 +115,10 @@ def test_secrets_are_told_from_digests(spark):
     assert sorted(((r.doc_id, r.number, r.is_secret) for r in found), key=str) == [(1, 0, True), (1, 1, False), (None, 0, True)]
     assert all(r.is_secret and r.score is None for r in scan_secrets(docs, labelled.limit(0)).collect())
     assert scan_secrets(docs.limit(0), labelled).count() == 0
+
+
+def test_neighbours_include_other_candidates(spark):
+    text = "secret " + " ".join("x" * 20 for _ in range(2)) + " " + "commit=" + "0" * 40 + " end"  # made up
+    docs = spark.createDataFrame([(1, "a", text)], "doc_id long, source string, text string")
+    found = find_candidates(docs, []).orderBy("number").collect()
+    assert [(r.candidate[0], r.named_secret, r.named_digest, r.assigned) for r in found] == [("x", 1, 1, 0), ("x", 1, 1, 0), ("0", 1, 1, 1)]
