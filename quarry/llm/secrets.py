@@ -2,7 +2,9 @@
 
 The forest sees length, changes between kinds of characters, how much of the
 candidate is made of the collection's common words, what the path looks like,
-and the words around it. It learns from labelled findings.
+and the words around it. It learns from labelled findings. Runs of 20 characters
+are candidates anywhere; shorter values are where they are assigned to
+something, or stand in quotes after a word such as "password".
 """
 
 from __future__ import annotations
@@ -17,13 +19,16 @@ from quarry.sources.storage import cut_lineage
 
 LETTER = "[A-Za-z0-9+/_-]"
 SECRET_NAMES = "token|secret|passw|api|auth|key|credential"
+ASSIGNED = "(?<=[=:\\s\"'])(?<=[=:][ \\t]{0,3}[\"']?)"
+NAMED = f"(?<=[\"'])(?<=(?i:{SECRET_NAMES})[^\"'\\n]{{0,20}}[\"'])"
+VALUE = "[A-Za-z0-9+/_!@#$%^*~.-]{8,}(?<![.])"
 # An equals sign belongs to a candidate only as padding at its end, not where a value follows.
 PADDING = f"(?:={{1,2}}(?![\"']?[={LETTER[1:]}))?"
-CANDIDATE = f"(?<!{LETTER}){LETTER}{{20,}}+{PADDING}"
+CANDIDATE = f"(?:(?:{ASSIGNED}|{NAMED}){VALUE}|(?<!{LETTER}){LETTER}{{20,}}+){PADDING}"
 # Characters looked at in front of a candidate and behind it.
 NEIGHBOURHOOD = 60
-# Pieces of text, candidates of 20 characters or more and what is between them, that surely fill a neighbourhood.
-PIECES = 2 * (NEIGHBOURHOOD // 20 + 1)
+# Pieces of text, candidates of 8 characters or more and what is between them, that surely fill a neighbourhood.
+PIECES = 2 * (NEIGHBOURHOOD // 8 + 1)
 CHANGES = "(?<=[a-z])(?=[A-Z0-9])|(?<=[A-Z])(?=[a-z0-9])|(?<=[0-9])(?=[A-Za-z])"
 FEATURES = ("length", "changes", "digits", "dictionary", "test_path", "assigned", "quoted", "is_name", "named_secret", "named_digest")
 COMMON_WORDS = 200

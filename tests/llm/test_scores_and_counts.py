@@ -117,6 +117,19 @@ def test_secrets_are_told_from_digests(spark):
     assert scan_secrets(docs.limit(0), labelled).count() == 0
 
 
+def test_assigned_and_short_secrets_are_found(spark):
+    rng = random.Random(19)
+    draw = lambda n: "".join(rng.choice("0123456789abcdefGHJKLMNP") for _ in range(n))  # made-up credentials
+    forms = ["AWS_SECRET_ACCESS_KEY={}", 'AWS_SECRET_ACCESS_KEY="{}"', "token={}", "password = '{}'", "the password is '{}'"]
+    labelled = [(i, "src", forms[i % 5].format(draw(40 if i % 5 < 3 else 13)), 1) for i in range(300)]
+    labelled += [(1000 + i, "src", ["in commit {} by", "commit={}", "revision: {}"][i % 3].format(draw(40 if i % 3 else 12)), 0) for i in range(300)]
+    secrets = [draw(40), draw(40), draw(40) + "==", "Tr0ub4dor3xyz", "Tr0ub4dor3xyz"]
+    rows = [(i, "a", f"see {form.format(secret)} here") for i, (form, secret) in enumerate(zip(forms, secrets))]
+    found = scan_secrets(spark.createDataFrame(rows, "doc_id long, source string, text string"),
+                         spark.createDataFrame(labelled, "doc_id long, source string, text string, label int")).collect()
+    assert sorted((r.doc_id, r.candidate) for r in found if r.is_secret) == list(enumerate(secrets))
+
+
 def test_neighbours_include_other_candidates(spark):
     text = "secret " + " ".join("x" * 20 for _ in range(2)) + " " + "commit=" + "0" * 40 + " end"  # made up
     docs = spark.createDataFrame([(1, "a", text)], "doc_id long, source string, text string")
