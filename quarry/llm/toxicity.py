@@ -6,6 +6,7 @@ toxic ones it was seen. Filters one, two and three words wide run over a text,
 the strongest response of each is kept, and a logistic layer weighs them. Filters and
 weights are fitted in numpy. While fitting, a document's own words are taken
 out of the counts behind its embeddings, or every rare word would look telling.
+Thresholds by language then come from the scores of all labelled documents.
 """
 
 from __future__ import annotations
@@ -15,18 +16,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
-from quarry.llm.common import utf8
-from quarry.sources.storage import ship_package
+from quarry.llm.common import utf8, with_columns
+from quarry.sources.storage import job_folder, ship_package
 from quarry.sources.tables import read_table
 
 BUCKETS = 1 << 20
 WIDTHS, FILTERS = (1, 2, 3), 4
 # Labelled documents that the network is fitted on at most, drawn evenly.
 SAMPLE = 8000
+# Scores are counted in so many equal steps to place a threshold.
+BINS = 10_000
 SPACES = bytes(b if chr(b).isalnum() or b >= 128 else 32 for b in range(256))
 
 
@@ -47,7 +50,8 @@ class ToxicityModel:
     table: np.ndarray
     filters: list[np.ndarray]
     weights: np.ndarray
-    thresholds: dict[str | None, float]
+    counts: np.ndarray
+    rate: float
 
     def pooled(self, words: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         """Strongest response of each filter, not below 0, and where each came from. ``words`` has a row for each word."""
@@ -59,12 +63,16 @@ class ToxicityModel:
             best.append(np.maximum(heard.max(0), 0))
         return np.concatenate([*best, [1.0]]), places
 
-    def score(self, text: bytes) -> float:
-        return float(1 / (1 + np.exp(-self.pooled(self.table[word_rows(text)])[0] @ self.weights)))
+    def score(self, text: bytes, own: int | None = None) -> float:
+        """The score of a text. If the fit has seen it, ``own`` is its label, and its words are taken out of the counts."""
+        rows = word_rows(text)
+        words = self.table[rows] if own is None else embed(
+            np.maximum(self.counts[1, rows] - own, 0), np.maximum(self.counts[0, rows] - (1 - own), 0), self.rate)
+        return float(1 / (1 + np.exp(-self.pooled(words)[0] @ self.weights)))
 
 
-def fit_toxicity(texts: list[bytes], labels: np.ndarray, languages: list[str | None], passes: int = 6, seed: int = 3) -> ToxicityModel:
-    """Fit table, filters and weights, then a threshold for each language that has labelled documents of both kinds."""
+def fit_toxicity(texts: list[bytes], labels: np.ndarray, passes: int = 6, seed: int = 3) -> ToxicityModel:
+    """Fit table, filters and weights."""
     rng = np.random.default_rng(seed)
     rows = [word_rows(t) for t in texts]
     counts = np.zeros((2, BUCKETS), np.float32)
@@ -72,7 +80,7 @@ def fit_toxicity(texts: list[bytes], labels: np.ndarray, languages: list[str | N
         counts[int(y), np.unique(r)] += 1
     rate = float(np.clip(np.mean(labels) if len(labels) else 0.5, 0.01, 0.99))
     model = ToxicityModel(embed(counts[1], counts[0], rate), [np.zeros((w, 2, FILTERS), np.float32) for w in WIDTHS],
-                          np.full(len(WIDTHS) * FILTERS + 1, 0.1), {})
+                          np.full(len(WIDTHS) * FILTERS + 1, 0.1), counts, rate)
     for f in model.filters:
         f[:] = rng.normal(0, 0.05, f.shape)
         f[0] += 0.3
@@ -95,39 +103,53 @@ def fit_toxicity(texts: list[bytes], labels: np.ndarray, languages: list[str | N
             for x, slope, step in zip((*model.filters, model.weights), (*slopes, error * features), steps):
                 step += slope**2
                 x -= 0.1 * slope / np.sqrt(step + 1)
-    scores = np.array([1 / (1 + np.exp(-model.pooled(x)[0] @ model.weights)) for x in own])
-    for language in set(languages):
-        mine = np.array([x == language for x in languages])
-        s, y = scores[mine], labels[mine] == 1
-        if y.any() and not y.all():
-            cuts = np.unique(np.quantile(s, np.linspace(0, 1, 201)))
-            f1 = [2 * (y & (s >= c)).sum() / (y.sum() + (s >= c).sum()) for c in cuts]
-            model.thresholds[language] = float(cuts[int(np.argmax(f1))])
     return model
 
 
+def place_thresholds(scored: DataFrame) -> DataFrame:
+    """(lang, threshold) with the best F1 on ``scored`` (lang, toxic, score), for each language that has both labels.
+
+    The table is written out: Spark then knows its size when it chooses how to join it.
+    """
+    bins = scored.groupBy("lang", F.floor(F.col("score") * BINS).alias("bin")).agg(
+        F.min("score").alias("cut"), F.count("*").alias("n"), F.sum("toxic").alias("toxic"))
+    whole = Window.partitionBy("lang")
+    above = whole.orderBy(F.desc("bin"))
+    sums = bins.select("lang", "cut", F.sum("n").over(above).alias("flagged"), F.sum("toxic").over(above).alias("found"),
+                       F.sum("n").over(whole).alias("total"), F.sum("toxic").over(whole).alias("toxic"))
+    f1 = 2 * F.col("found") / (F.col("toxic") + F.col("flagged"))
+    best = sums.where("toxic > 0 and toxic < total").groupBy("lang").agg(F.max_by("cut", F.struct(f1, -F.col("cut"))).alias("threshold"))
+    path = job_folder(scored.sparkSession, "toxicity-thresholds")
+    best.write.parquet(path)
+    return scored.sparkSession.read.schema("lang string, threshold double").parquet(path)
+
+
 def score_toxicity(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """Add ``toxicity`` (0 to 1) and ``toxic`` (at or over the language's threshold) to every document.
 
     The network is fitted on at most ``sample`` rows of ``labelled`` (text, lang, toxic), drawn by a hash of the text; rows
-    without a label don't count. Only the text is scored. Null and empty texts get the score of no words. A language
-    without labelled documents has the threshold 0.5. Columns of the same names are replaced.
+    without a label don't count. Thresholds are placed on all labelled rows. Only the text is scored. Null and empty texts
+    get the score of no words. A language without labels of both kinds has the threshold 0.5; documents without a
+    language count as one language. Columns of the same names are replaced.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    drawn = labelled.where("toxic is not null").select("text", "lang", F.col("toxic").cast("int").alias("toxic")).orderBy(
-        F.xxhash64("text"), "lang", "toxic").limit(sample).toPandas()
-    model = fit_toxicity([(t or "").encode() for t in drawn["text"]], drawn["toxic"].to_numpy(float), drawn["lang"].tolist())
+    rows = labelled.where("toxic is not null").select("text", "lang", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("text").alias("mark"))
+    drawn = rows.orderBy("mark", "lang", "toxic").limit(sample).toPandas()
+    model = fit_toxicity([(t or "").encode() for t in drawn["text"]], drawn["toxic"].to_numpy(float))
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield pa.array([shared.value.score(t) for t in utf8(texts)], pa.float64())
-
-    known = [x for pair in model.thresholds.items() if pair[0] is not None for x in (F.lit(pair[0]), F.lit(pair[1]))]
-    threshold = F.coalesce(F.create_map(*known)[F.col("lang")], F.lit(0.5)) if known else F.lit(0.5)
-    return docs.withColumn("toxicity", score.asNondeterministic()("text")).withColumn("toxic", F.col("toxicity") >= threshold)
+    def score(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, own in batches:
+            yield pa.array([shared.value.score(t, y) for t, y in zip(utf8(texts), own.to_pylist())], pa.float64())
+
+    score = score.asNondeterministic()
+    seen = F.col("mark") <= int(drawn["mark"].max()) if len(drawn) else F.lit(False)
+    thresholds = place_thresholds(rows.select("lang", "toxic", score("text", F.when(seen, F.col("toxic"))).alias("score")))
+    scored = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("packed"), score("text", F.lit(None).cast("int")).alias("score"))
+    scored = scored.join(thresholds, F.col("packed.lang").eqNullSafe(thresholds["lang"]), "left")
+    return with_columns(scored, "packed", toxicity=F.col("score"), toxic=F.col("score") >= F.coalesce("threshold", F.lit(0.5)))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

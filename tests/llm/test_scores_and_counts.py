@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from quarry.llm.quality import BITS, GramModel, fit_quality_rules, judge_quality
 from quarry.llm.secrets import find_candidates, scan_secrets
@@ -103,6 +104,17 @@ def test_toxicity_of_unseen_texts(spark):
     assert score_toxicity(odd.limit(0), docs).count() == 0
 
 
+def test_thresholds_come_from_all_labels(spark):
+    rng = random.Random(20)
+    # In English one in three texts with the word "grim" is labelled toxic, in Icelandic each; all texts are made up.
+    texts = [prose(rng, 20, 30) + (" grim" if i % 3 == 0 else "") for i in range(900)]
+    texts = [r.text for r in spark.createDataFrame([(t,) for t in texts], "text string").orderBy(F.xxhash64("text")).collect()]
+    rows = [(t, "en" if i < 850 else "is", int("grim" in t and (i >= 850 or rng.random() < 0.3))) for i, t in enumerate(texts)]
+    labelled = spark.createDataFrame(rows, "text string, lang string, toxic int")
+    scored = score_toxicity(labelled.where("lang = 'is'"), labelled, sample=800).collect()
+    assert len(scored) == 50 and np.mean([r.toxic == ("grim" in r.text) for r in scored]) > 0.9
+
+
 def test_secrets_are_told_from_digests(spark):
     rng = random.Random(13)
     draw = lambda n: "".join(rng.choice("0123456789abcdef") for _ in range(n))  # made-up credentials and digests
