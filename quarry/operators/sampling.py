@@ -21,6 +21,14 @@ def row_hash(seed: int, purpose: str, *ids: Column) -> Column:
     return F.xxhash64(F.lit(int(seed)), F.lit(purpose), *ids)
 
 
+def hash_cut(n: int, size: int) -> int:
+    """The 64-bit hash at or below which about ``size`` of ``n`` distinct hashes lie; with fewer, the largest hash.
+
+    A sample drawn by this cut has the same rows and the same size however the input is partitioned.
+    """
+    return 2**63 - 1 if n <= size else 2**64 * size // n - 2**63
+
+
 def unit_uniform(seed: int, purpose: str, *ids: Column) -> Column:
     """A uniform draw in [0, 1) from the top 53 bits of the row hash."""
     return F.shiftrightunsigned(row_hash(seed, purpose, *ids), 11).cast("double") / float(1 << 53)
