@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.sampling import hash_cut
+
 # A word is a maximal run of characters other than space, tab and the line breaks 0A to 0D.
 # For bytes this is also what bytes.split() returns.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -38,6 +40,24 @@ def with_columns(rows: DataFrame, packed: str, **new: Column) -> DataFrame:
                        *[column.alias(name) for name, column in new.items()])
 
 
+def draw_texts(rows: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` of the distinct ``rows``, drawn by a hash of their column ``text``.
+
+    The cut-off comes from a count of distinct texts, so only rows of the sample leave their partitions. An eighth of
+    the sample is left free, since that count is an estimate.
+    """
+    mark = F.xxhash64("text")
+    n = rows.agg(F.approx_count_distinct(mark, 0.02)).first()[0]
+    return rows.where(mark <= hash_cut(n, most * 7 // 8)).distinct().limit(most)
+
+
+def add_column(rows: DataFrame, name: str, udf: Callable[[Column], Column], of: str) -> DataFrame:
+    """The rows plus ``udf`` of the column ``of``, in place of any column of the new name."""
+    kept = [F.col("packed").getField(c).alias(c) for c in rows.columns if c.lower() != name.lower()]
+    packed = rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("packed"))
+    return packed.select("packed", udf(F.col("packed").getField(of)).alias("added")).select(*kept, F.col("added").alias(name))
+
+
 def chunks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[list[tuple]]:
     """Lists of rows whose last column, the text, comes as bytes; each list ends where its texts reach ``most`` bytes."""
     rows, held = [], 0
@@ -57,3 +77,27 @@ def pieces(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBa
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
+
+
+def blocks(texts: Iterable[str | None], most: int) -> Iterator[list[tuple[int, str]]]:
+    """Lists of (number of the text, part of it) with about ``most`` characters each.
+
+    A long text is cut only in front of a space behind a visible character, where every tokenizer here starts a new
+    word; one without such a place stays whole. Nulls and empty texts have no part.
+    """
+    parts, held = [], 0
+    for number, text in enumerate(texts):
+        begin = 0
+        while text and begin < len(text):
+            end = begin + most
+            while (end := text.find(" ", end)) > 0 and text[end - 1].isspace():
+                end += 1
+            end = len(text) if end < 0 else end
+            parts.append((number, text[begin:end]))
+            held += end - begin
+            begin = end
+            if held >= most:
+                yield parts
+                parts, held = [], 0
+    if parts:
+        yield parts

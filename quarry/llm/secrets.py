@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.common import draw_texts
 from quarry.sources.storage import cut_lineage
 
 LETTER = "[A-Za-z0-9+/_-]"
@@ -98,7 +99,7 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE) ->
     reported each. Further columns play no part.
     """
     dictionary = common_words(docs)
-    drawn = labelled.where("label is not null").orderBy(F.xxhash64("doc_id", "text"), "doc_id", "text", "label").limit(sample)
+    drawn = draw_texts(labelled.where("label is not null").select("doc_id", "source", "text", "label"), sample).repartition("text")
     findings = cut_lineage(find_candidates(drawn.withColumn("label", F.col("label").cast("double")), dictionary, "label"))
     findings = findings.withColumn("label", F.when(F.col("is_name") == 1, 0.0).otherwise(F.col("label")))
     candidates = find_candidates(docs, dictionary)

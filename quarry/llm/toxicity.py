@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
-from quarry.llm.common import utf8, with_columns
+from quarry.llm.common import draw_texts, utf8, with_columns
 from quarry.sources.storage import job_folder, ship_package
 from quarry.sources.tables import read_table
 
@@ -127,15 +127,15 @@ def place_thresholds(scored: DataFrame) -> DataFrame:
 def score_toxicity(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """Add ``toxicity`` (0 to 1) and ``toxic`` (at or over the language's threshold) to every document.
 
-    The network is fitted on at most ``sample`` rows of ``labelled`` (text, lang, toxic), drawn by a hash of the text; rows
-    without a label don't count. Thresholds are placed on all labelled rows. Only the text is scored. Null and empty texts
+    The network is fitted on at most ``sample`` rows of ``labelled`` (text, lang, toxic), drawn by a hash of the text; copies
+    count once, and rows without a label don't count. Thresholds are placed on all labelled rows. Only the text is scored. Null and empty texts
     get the score of no words. A language without labels of both kinds has the threshold 0.5; documents without a
     language count as one language. Columns of the same names are replaced.
     """
     spark = docs.sparkSession
     ship_package(spark)
     rows = labelled.where("toxic is not null").select("text", "lang", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("text").alias("mark"))
-    drawn = rows.orderBy("mark", "lang", "toxic").limit(sample).toPandas()
+    drawn = draw_texts(rows, sample).toPandas().sort_values(["mark", "lang", "toxic"], ignore_index=True)
     model = fit_toxicity([(t or "").encode() for t in drawn["text"]], drawn["toxic"].to_numpy(float))
     shared = spark.sparkContext.broadcast(model)
 
