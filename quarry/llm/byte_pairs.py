@@ -35,8 +35,8 @@ from quarry.sources.tables import read_table
 # signs with at most one space before them; white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-BLOCK = 1 << 20  # characters of text, or tokens, that one query takes
-KNOWN_WORDS = 600_000
+BLOCK = 1 << 19  # characters of text, or tokens, that one query takes
+KNOWN_WORDS = 400_000
 LONG_WORD = 256
 
 # Every round writes the remaining words anew, so a word's tokens are the rows of its last round.
