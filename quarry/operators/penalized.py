@@ -11,6 +11,7 @@ path, or a path per cross-validation fold, costs one aggregate.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -77,78 +78,52 @@ def ridge_path(m: Moments, y: str, xs: list[str], lambdas: list[float]) -> list[
     return out
 
 
-def _soft(z: float, t: float) -> float:
-    return math.copysign(max(abs(z) - t, 0.0), z)
+def _lasso_segments(st: _Standardized, lowest: float) -> Iterator[tuple[float, list[int], np.ndarray, np.ndarray]]:
+    """(lower end, support, u, v) of each stretch of penalties, downwards: there the support's slopes are u - penalty * v.
 
-
-def _lasso_polish(st: _Standardized, lam: float, beta: np.ndarray) -> np.ndarray | None:
-    """Solve exactly on the current support with the current signs.
-
-    Returns the exact solution when it keeps those signs and meets the
-    optimality conditions off the support, otherwise None.
-    """
-    support = np.nonzero(beta)[0]
-    off = np.setdiff1d(np.nonzero(st.active)[0], support)
-    if len(support) == 0:
-        grad = st.target - st.corr @ beta
-        return beta if not len(off) or np.max(np.abs(grad[off])) <= lam * (1 + 1e-12) else None
-    sign = np.sign(beta[support])
-    try:
-        sol = np.linalg.solve(st.corr[np.ix_(support, support)], st.target[support] - lam * sign)
-    except np.linalg.LinAlgError:
-        return None
-    if np.any(np.sign(sol) != sign):
-        return None
-    cand = np.zeros_like(beta)
-    cand[support] = sol
-    grad = st.target - st.corr @ cand
-    if len(off) and np.max(np.abs(grad[off])) > lam * (1 + 1e-12):
-        return None
-    return cand
-
-
-def _descend(st: _Standardized, lam: float, beta: np.ndarray, sweeps: int) -> float:
-    """Run coordinate-descent sweeps in place; return the largest change of the last sweep."""
-    grad = st.target - st.corr @ beta
-    biggest = 0.0
-    for _ in range(sweeps):
-        biggest = 0.0
-        for k in np.nonzero(st.active)[0]:
-            old = beta[k]
-            rho = grad[k] + st.corr[k, k] * old
-            new = _soft(rho, lam) / st.corr[k, k]
-            if new != old:
-                grad -= st.corr[:, k] * (new - old)
-                beta[k] = new
-                biggest = max(biggest, abs(new - old))
-        if biggest < 1e-15:
-            break
-    return biggest
-
-
-def lasso_path(m: Moments, y: str, xs: list[str], lambdas: list[float], chunk: int = 25, max_sweeps: int = 20000) -> list[PenalizedFit]:
-    """Coordinate descent with warm starts along decreasing penalties.
-
-    After every few sweeps the exact solution on the current support and signs
-    is tried; once it meets the optimality conditions it is the answer, so the
-    result is exact (zeros included) without running descent to convergence.
+    A stretch ends where a slope reaches zero, or where another predictor's correlation with the residual reaches the
+    penalty. A predictor that depends on the support can't exceed the penalty, so it never has to join.
     """
+    lam, support, signs = float(np.max(np.abs(st.target), initial=0.0)), [], []
+    yield lam, [], np.zeros(0), np.zeros(0)
+    while lam > lowest:
+        inside = st.corr[np.ix_(support, support)]
+        others = np.setdiff1d(np.nonzero(st.active)[0], support)
+        solved = np.linalg.solve(inside, np.column_stack([st.target[support], np.array(signs, float), st.corr[np.ix_(support, others)]]))
+        u, v, shared = solved[:, 0], solved[:, 1], solved[:, 2:]
+        across = st.corr[np.ix_(others, support)]
+        rest, slope = st.target[others] - across @ u, across @ v
+        free = 1.0 - np.einsum("ij,ji->i", across, shared) > 1e-9
+        events = [(u[i] / v[i], -1, i) for i in range(len(support)) if signs[i] * v[i] < 0]
+        leaving = len(events)
+        for sign in (1, -1):
+            reach = 1.0 - sign * slope
+            events += [(sign * rest[j] / reach[j], sign, j) for j in np.flatnonzero(free & (reach > 1e-12))]
+        at = max(range(len(events)), key=lambda e: events[e][0], default=None)
+        lower = min(lam, events[at][0]) if at is not None else 0.0
+        yield max(lower, 0.0), list(support), u, v
+        if lower <= 0:
+            return
+        lam, (_, sign, place) = lower, events[at]
+        if at < leaving:
+            del support[place], signs[place]
+        else:
+            support.append(int(others[place]))
+            signs.append(sign)
+
+
+def lasso_path(m: Moments, y: str, xs: list[str], lambdas: list[float]) -> list[PenalizedFit]:
+    """Exact lasso fits, zeros included: slopes are linear in the penalty between the points where the support changes."""
     st = _standardize(m, y, xs)
-    beta = np.zeros(len(xs))
-    by_lambda = {}
+    fits, segments = {}, _lasso_segments(st, min(lambdas, default=0.0))
+    lower, support, u, v = next(segments)
     for lam in sorted(lambdas, reverse=True):
-        done = 0
-        while True:
-            exact = _lasso_polish(st, lam, beta)
-            if exact is not None:
-                beta = exact
-                break
-            change = _descend(st, lam, beta, chunk)
-            done += chunk
-            if done >= max_sweeps or change < 1e-15:
-                break
-        by_lambda[lam] = _to_original(st, lam, beta.copy())
-    return [by_lambda[lam] for lam in lambdas]
+        while lam < lower:
+            lower, support, u, v = next(segments)
+        beta = np.zeros(len(xs))
+        beta[support] = u - lam * v
+        fits[lam] = _to_original(st, lam, beta)
+    return [fits[lam] for lam in lambdas]
 
 
 def squared_error(m_test: Moments, y: str, xs: list[str], fit: PenalizedFit) -> float:

@@ -1,12 +1,11 @@
 """Global ranks and running sums without a single-partition window.
 
 A window with an ORDER BY but no PARTITION BY runs on one task. Here the
-rows are cut into buckets of consecutive keys instead: cut keys come from a
-hash-seeded sample of the order keys, each row finds its bucket by comparing
-its key with the cut keys, a window partitioned by bucket computes local
-running sums, and the per-bucket totals (one row per bucket) give each
-bucket's offset. Everything runs in the JVM; the input is checkpointed once
-so that every pass reads the same rows.
+rows are partitioned by ranges of their keys instead, a window over each range
+computes local running sums, and the totals of the ranges (one row each) give
+each range's offset. Spark finds the ranges from a sample of bounded size and
+each row's range by binary search. The ranged rows are checkpointed once, so
+that every pass sees the same ranges.
 """
 
 from __future__ import annotations
@@ -16,8 +15,6 @@ from pyspark.sql import functions as F
 
 from quarry.sources.storage import cut_lineage
 
-_SAMPLE_PER_BUCKET = 64
-
 # An order is a list of (column name, direction) with direction "asc" (NULLs
 # first), "asc_nulls_last" or "desc" (numeric columns only, NULLs last).
 Order = list[tuple[str, str]]
@@ -39,12 +36,6 @@ def _order_key(order: Order) -> Column:
     return F.struct(*fields)
 
 
-def _struct_literal(row, dtype) -> Column:
-    return F.struct(*[
-        F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in dtype.fields
-    ])
-
-
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
         return num_partitions
@@ -62,42 +53,19 @@ def running_totals(
     receives the sum of each weight over all rows.
     """
     names = list(weights)
-    keyed = cut_lineage(df.select("*", _order_key(order).alias("_key"),
-                                  *[weights[n].cast("long").alias(f"_w_{n}") for n in names]))
-    buckets = _partitions(df, num_partitions)
-    cuts: list = []
-    if buckets > 1:
-        # A uniform sample of bounded size: the rows with the smallest hash draws (a top-k per partition).
-        draw = F.xxhash64(F.lit("cut"), F.col("_key"))
-        sample = keyed.select("_key", draw.alias("_draw")).orderBy("_draw").limit(buckets * _SAMPLE_PER_BUCKET)
-        rows = sample.orderBy("_key").select("_key").collect()
-        # A sample smaller than its limit is the whole input, which then fits one bounded bucket.
-        if len(rows) >= buckets * _SAMPLE_PER_BUCKET:
-            step = len(rows) / buckets
-            cuts = [rows[int(i * step)]["_key"] for i in range(1, buckets)]
-    key_type = keyed.schema["_key"].dataType
-    if cuts:
-        bounds = F.array(*[_struct_literal(c, key_type) for c in cuts])
-        bucket = F.size(F.filter(bounds, lambda b: b < F.col("_key")))
-    else:
-        bucket = F.lit(0)
-    bucketed = keyed.withColumn("_bucket", bucket.cast("int"))
-    totals = {r["_bucket"]: r for r in bucketed.groupBy("_bucket").agg(*[F.sum(f"_w_{x}").alias(x) for x in names]).collect()}
-    offsets: dict[str, list[int]] = {x: [] for x in names}
-    running = {x: 0 for x in names}
-    for b in range(len(cuts) + 1):
-        for x in names:
-            offsets[x].append(running[x])
-            if b in totals:
-                running[x] += int(totals[b][x] or 0)
+    keyed = df.select("*", _order_key(order).alias("_key"), *[weights[x].cast("long").alias(f"_w_{x}") for x in names])
+    placed = cut_lineage(keyed.repartitionByRange(_partitions(df, num_partitions), "_key").withColumn("_bucket", F.spark_partition_id()))
+    sums = placed.groupBy("_bucket").agg(*[F.sum(f"_w_{x}").alias(x) for x in names])
     if grand_totals is not None:
-        grand_totals.update(running)
-    window = Window.partitionBy("_bucket").orderBy("_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    result = bucketed
-    for x in names:
-        table = F.array(*[F.lit(v).cast("long") for v in offsets[x]])
-        result = result.withColumn(f"{x}_through", F.sum(f"_w_{x}").over(window) + F.get(table, F.col("_bucket")))
-    return result.drop("_key", "_bucket", *[f"_w_{x}" for x in names])
+        totals = sums.agg(*[F.sum(x).alias(x) for x in names]).first()
+        grand_totals.update({x: totals[x] or 0 for x in names})
+    # One row for each bucket, so a single task can add them up and every task can hold them.
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_bucket", *[F.coalesce(F.sum(x).over(earlier), F.lit(0)).alias(f"_before_{x}") for x in names])
+    through = Window.partitionBy("_bucket").orderBy("_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return placed.join(F.broadcast(offsets), "_bucket").select(
+        *[F.col(f"`{c}`") for c in df.columns],
+        *[(F.sum(f"_w_{x}").over(through) + F.col(f"_before_{x}")).alias(f"{x}_through") for x in names])
 
 
 def rank_rows(df: DataFrame, order: Order, rank_col: str = "rank", num_partitions: int | None = None) -> DataFrame:

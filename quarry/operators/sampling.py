@@ -6,14 +6,15 @@ gives the same result however the rows are split into partitions or ordered.
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _BUCKET_BITS = 16
 _COLLECT_LIMIT = 1024
-_POISSON_TERMS = 20
 
 
 def row_hash(seed: int, purpose: str, *ids: Column) -> Column:
@@ -29,11 +30,6 @@ def hash_cut(n: int, size: int) -> int:
     return 2**63 - 1 if n <= size else 2**64 * size // n - 2**63
 
 
-def unit_uniform(seed: int, purpose: str, *ids: Column) -> Column:
-    """A uniform draw in [0, 1) from the top 53 bits of the row hash."""
-    return F.shiftrightunsigned(row_hash(seed, purpose, *ids), 11).cast("double") / float(1 << 53)
-
-
 def assign_folds(df: DataFrame, id_col: str, k: int = 10, seed: int = 1, name: str = "fold") -> DataFrame:
     """An independent uniform fold in 1..k for each row."""
     return df.withColumn(name, (F.pmod(row_hash(seed, "fold", F.col(id_col)), F.lit(k)) + 1).cast("int"))
@@ -82,36 +78,28 @@ def exact_split(df: DataFrame, id_col: str, train_size: int, seed: int = 1, name
     return keyed.withColumn(name, F.when(in_train, "train").otherwise("test")).drop("_h")
 
 
-def poisson_weight(u: Column, terms: int = 20) -> Column:
-    """Inverse-CDF draw from Poisson(1) for a uniform ``u``: the number of CDF steps below ``u``."""
-    cdf, term, acc = [], math.exp(-1.0), 0.0
-    for k in range(terms):
-        acc += term
-        cdf.append(acc)
-        term /= k + 1
-    w = F.lit(0)
-    for c in cdf:
-        w = w + (u > F.lit(c)).cast("int")
-    return w
-
-
-def bootstrap_replicate_means(df: DataFrame, id_col: str, value: str, replicates: int, seed: int = 1) -> DataFrame:
+def bootstrap_replicate_means(df: DataFrame, value: str, replicates: int, seed: int = 1) -> DataFrame:
     """Mean of ``value`` in each Poisson-bootstrap replicate.
 
-    Each row gets a Poisson(1) weight per replicate; the weighted sums are
-    aggregated straight after the expansion, so expanded rows never shuffle.
-    Values become integers of up to 40 bits, scaled to the largest magnitude,
-    and their upper and lower halves are summed apart. The sums are exact for
-    up to 2^38 rows, so the result does not depend on partitioning.
+    Rows with equal values need no weights of their own: the sum of n Poisson(1) weights is one Poisson(n) draw. So each
+    distinct value gets one draw for each replicate, seeded by the value, and a task returns one row for each replicate.
+    Values become integers of up to 40 bits, scaled to the largest magnitude, and their upper and lower halves are
+    summed apart. The sums are exact for up to 2^38 rows, so the result does not depend on partitioning.
     """
     rows = df.where(F.col(value).isNotNull())
     top = float(rows.agg(F.max(F.abs(F.col(value).cast("double")))).first()[0] or 0.0)
     scale, half = 2.0**40 / top if top > 0 else 1.0, 1 << 20
-    rep = F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate")
-    scaled = rows.select(F.col(id_col), F.rint(F.col(value).cast("double") * F.lit(scale)).cast("long").alias("x"))
-    halves = scaled.select(id_col, F.floor(F.col("x") / half).alias("high"), F.pmod("x", F.lit(half)).alias("low"))
-    expanded = halves.select(id_col, "high", "low", rep).withColumn("u", unit_uniform(seed, "boot", F.col(id_col), F.col("replicate")))
-    weighted = expanded.withColumn("w", poisson_weight(F.col("u"), _POISSON_TERMS))
-    sums = weighted.groupBy("replicate").agg(
-        (F.sum(F.col("w") * F.col("high")) * F.lit(float(half)) + F.sum(F.col("w") * F.col("low"))).alias("sx"), F.sum("w").alias("sw"))
-    return sums.select("replicate", F.try_divide(F.col("sx") / F.lit(scale), F.col("sw").cast("double")).alias("mean"))
+    counts = rows.groupBy(F.rint(F.col(value).cast("double") * F.lit(scale)).cast("long").alias("x")).count()
+    keyed = counts.select("x", "count", row_hash(seed, "boot", F.col("x")).alias("key"))
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((3, replicates), np.int64)
+        for batch in batches:
+            for x, n, key in zip(*(c.to_pylist() for c in batch.columns)):
+                weights = np.random.Generator(np.random.Philox(key=key % 2**64)).poisson(n, replicates)
+                sums += np.array([[x // half], [x % half], [1]]) * weights
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(1, replicates + 1), pa.int32()), *map(pa.array, sums)], ["replicate", "high", "low", "n"])
+
+    sums = keyed.mapInArrow(draw, "replicate int, high long, low long, n long").groupBy("replicate").agg(
+        (F.sum("high") * F.lit(float(half)) + F.sum("low")).alias("sx"), F.sum("n").alias("n"))
+    return sums.select("replicate", F.try_divide(F.col("sx") / F.lit(scale), F.col("n").cast("double")).alias("mean"))

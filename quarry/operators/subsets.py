@@ -1,17 +1,17 @@
-"""Exhaustive best-subset search, distributed over subset bit masks.
+"""Best subsets of every size, by branch and bound.
 
 The moments of every group (a whole table, or the training part of each
-cross-validation fold) are small and shipped to the tasks. ``spark.range``
-enumerates (group, mask) pairs; each task solves its masks in batches of
-equal size with stacked NumPy solves, and a ``min_by`` aggregate keeps the
-lowest-RSS subset per (group, size); each task already keeps only its own best
-subset per (group, size), so almost nothing is shuffled. Work grows as 2^p,
-not with the rows.
+cross-validation fold) are small. From all candidates, predictors are dropped
+one at a time; a branch whose RSS is already above the best known subset can't
+lead to a better one and is given up. The first steps run where the moments
+are; branches still open then are explored by Spark tasks, each of which
+returns its best subset for each group and size. Work doesn't grow with the rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -21,6 +21,11 @@ from pyspark.sql import functions as F
 from quarry.operators.moments import Moments
 from quarry.sources.storage import ship_package
 
+# Added to the diagonal, so that dependent predictors can be dropped too; bounds are loosened by ten times as much.
+SLACK = 1e-10
+# Steps of each group's search before its open branches go to tasks.
+LOCAL_NODES = 300
+
 
 def _standardized(m: Moments, y: str, xs: list[str]) -> tuple[np.ndarray, np.ndarray, float]:
     idx = [m.index(x) for x in xs]
@@ -44,52 +49,77 @@ def _batch_rss(a: np.ndarray, b: np.ndarray, myy: float, sets: np.ndarray) -> np
     return np.maximum(myy - np.einsum("bi,bi->b", sub_b, sol), 0.0)
 
 
-def best_subsets_by_group(
-    spark: SparkSession, groups: dict, y: str, candidates: list[str], num_slices: int | None = None
-) -> dict:
+@dataclass
+class _Search:
+    """The best subset found so far for each size: (rss, tie-break, members)."""
+
+    system: tuple[np.ndarray, np.ndarray, float]
+    best: dict[int, tuple[float, int, tuple[int, ...]]]
+
+    def offer(self, members: Iterable[int]) -> None:
+        members = tuple(sorted(members))
+        rss = float(_batch_rss(*self.system, np.array([members]))[0])
+        tie = -sum(1 << len(self.system[1]) - 1 - i for i in members)
+        self.best[len(members)] = min(self.best.get(len(members), (np.inf, 0, ())), (rss, tie, members))
+
+    def branch(self, members: list[int], fixed: int) -> Iterator[tuple[list[int], int]]:
+        """Drop each member behind the first ``fixed`` ones; yield the remainders that may hold better subsets.
+
+        No subset has a smaller RSS than the set it is taken from. So a remainder is given up once its own RSS is above
+        the best one known for the smallest size that it leads to, which is the largest of the best ones.
+        """
+        a, b, myy = self.system
+        inverse = np.linalg.inv(a[np.ix_(members, members)] + SLACK * np.eye(len(members)))
+        slopes = inverse @ b[members]
+        grown = myy - b[members] @ slopes + slopes**2 / np.diag(inverse) - 10 * SLACK * (myy + slopes @ slopes)
+        for i in range(fixed, len(members)):
+            rest = members[:i] + members[i + 1:]
+            if rest and grown[i] <= self.best[len(rest)][0]:
+                self.offer(rest)
+            if max(i, 1) < len(rest) and grown[i] <= self.best[max(i, 1)][0]:
+                yield rest, i
+
+
+def _start(system: tuple[np.ndarray, np.ndarray, float]) -> tuple[_Search, list[tuple[list[int], int]]]:
+    """A search that knows the subsets of backward elimination, and its root: all candidates, those that matter most first."""
+    search, left, dropped = _Search(system, {}), list(range(len(system[1]))), []
+    while left:
+        search.offer(left)
+        inverse = np.linalg.inv(system[0][np.ix_(left, left)] + SLACK * np.eye(len(left)))
+        dropped.append(left.pop(int(np.argmin((inverse @ system[1][left])**2 / np.diag(inverse)))))
+    return search, [(dropped[::-1], 0)] if dropped else []
+
+
+def best_subsets_by_group(spark: SparkSession, groups: dict, y: str, candidates: list[str]) -> dict:
     """For each group and size 1..p: (rss, candidate indices) of the best subset.
 
     Ties in RSS go to the subset that comes first comparing the candidate
     positions lexicographically.
     """
-    p = len(candidates)
     keys = list(groups)
-    systems = [_standardized(groups[g], y, candidates) for g in keys]
-    masks = 1 << p
-    total = len(keys) * masks
+    searches, branches = [], []
+    for number, key in enumerate(keys):
+        search, nodes = _start(_standardized(groups[key], y, candidates))
+        for _ in range(LOCAL_NODES):
+            if nodes:
+                nodes += search.branch(*nodes.pop(0))
+        searches.append(search)
+        branches += [(number, *node) for node in nodes]
 
-    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits = 1 << np.arange(p, dtype=np.int64)
-        reversed_weight = 1 << (p - 1 - np.arange(p, dtype=np.int64))
+    def explore(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            ids = pdf["id"].to_numpy()
-            g_idx, mask = ids // masks, ids % masks
-            member = (mask[:, None] & bits[None, :]) != 0
-            size = member.sum(axis=1)
-            rss = np.empty(len(ids))
-            for gi in np.unique(g_idx):
-                a, b, myy = systems[gi]
-                for k in np.unique(size[g_idx == gi]):
-                    sel = np.where((g_idx == gi) & (size == k))[0]
-                    sets = np.nonzero(member[sel])[1].reshape(len(sel), k) if k else np.zeros((len(sel), 0), int)
-                    rss[sel] = _batch_rss(a, b, myy, sets)
-            order_key = -(member * reversed_weight[None, :]).sum(axis=1)
-            # Keep only this batch's best subset per (group, size) before anything leaves the task.
-            order = np.lexsort((order_key, rss, size, g_idx))
-            first = np.ones(len(order), dtype=bool)
-            first[1:] = (g_idx[order][1:] != g_idx[order][:-1]) | (size[order][1:] != size[order][:-1])
-            keep = order[first]
-            yield pd.DataFrame({"g": g_idx[keep].astype("int32"), "size": size[keep].astype("int32"),
-                                "rss": rss[keep], "tie": order_key[keep], "mask": mask[keep]})
-
-    ship_package(spark)
-    ranged = spark.range(0, total, numPartitions=num_slices or max(1, min(10_000, total // 8192)))
-    scored = ranged.mapInPandas(solve, "g int, size int, rss double, tie long, mask long")
-    best = scored.where(F.col("size") > 0).groupBy("g", "size").agg(
-        F.min(F.struct("rss", "tie", "mask")).alias("best")
-    )
-    out: dict = {g: {} for g in keys}
-    for r in best.collect():
-        mask = r["best"]["mask"]
-        out[keys[r["g"]]][r["size"]] = (r["best"]["rss"], [i for i in range(p) if mask >> i & 1])
-    return out
+            for number, members, fixed in pdf.itertuples(index=False):
+                search, stack = searches[number], [([int(i) for i in members], fixed)]
+                while stack:
+                    stack += search.branch(*stack.pop())
+        found = [(number, rss, tie, list(members)) for number, search in enumerate(searches) for rss, tie, members in search.best.values()]
+        yield pd.DataFrame(found, columns=["number", "rss", "tie", "members"])
+
+    if branches:
+        ship_package(spark)
+        tasks = spark.createDataFrame(branches, "number int, members array<int>, fixed int").repartition(min(len(branches), 1000))
+        found = tasks.mapInPandas(explore, "number int, rss double, tie long, members array<int>")
+        best = found.groupBy("number", F.size("members")).agg(F.min(F.struct("rss", "tie", "members")).alias("best"))
+        for r in best.collect():
+            searches[r["number"]].best[len(r["best"]["members"])] = tuple(r["best"])
+    return {key: {k: (rss, list(members)) for k, (rss, _, members) in sorted(search.best.items())} for key, search in zip(keys, searches)}

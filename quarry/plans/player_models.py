@@ -123,7 +123,7 @@ def assign_folds(spark: SparkSession, data_dir: str, k: int = 10, seed: int = SE
 def _bootstrap(spark: SparkSession, data_dir: str, replicates: int, seed: int) -> tuple[float, float, float]:
     rows = players(spark, data_dir).where(F.col("salary").isNotNull())
     estimate = rows.agg(F.avg("salary")).first()[0]
-    reps = bootstrap_replicate_means(rows, "player_id", "salary", replicates, seed)
+    reps = bootstrap_replicate_means(rows, "salary", replicates, seed)
     r = reps.agg(F.avg("mean").alias("m"), F.stddev_samp("mean").alias("sd")).first()
     return estimate, r["m"] - estimate, r["sd"]
 

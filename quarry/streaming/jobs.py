@@ -20,7 +20,7 @@ from quarry.operators.ranking import top_k
 from quarry.plans.common import output_folder
 from quarry.sources.sinks import write_lines
 from quarry.sources.storage import is_directory
-from quarry.sources.tables import SCHEMAS, table_path
+from quarry.sources.tables import SCHEMAS, read_table, table_path
 from quarry.streaming.keyed_table import KeyedTable
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -39,6 +39,14 @@ def stream_table(spark: SparkSession, source_dir: str, name: str, bytes_per_trig
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
 
 
+def stream_lines(spark: SparkSession, folder: str, partitions: str = "") -> DataFrame:
+    """Stream the lines of text files that arrive in ``folder``, as (value) and the ``partitions`` its subfolders name.
+
+    A line ends at a line feed, a carriage return or both.
+    """
+    return spark.readStream.schema(", ".join(filter(None, ["value string", partitions]))).text(folder)
+
+
 def run_to_table(stream: DataFrame, folder: str, keys: list[str]) -> KeyedTable:
     """Run an update-mode stream until the available input is consumed, upserting each batch."""
     spark = stream.sparkSession
@@ -86,6 +94,26 @@ def stream_bigram_count(spark: SparkSession, data_dir: str, out_dir: str | None
     return table.read(spark, "bigram string, n bigint")
 
 
+def count_arriving_files(spark: SparkSession, files: str, folder: str) -> DataFrame:
+    """Lines, words and characters for each ``doc``, from text files in the subfolders ``doc=...`` of ``files``.
+
+    Only files that have arrived since the last run with the same ``folder`` are read. The counts cover all so far.
+    """
+    lines = stream_lines(spark, files, "doc string")
+    counts = lines.groupBy("doc").agg(
+        F.count("value").alias("n_lines"), F.sum(F.size(word_tokens(F.col("value")))).alias("n_words"), F.sum(F.length("value")).alias("n_chars"))
+    return run_to_table(counts, folder, ["doc"]).read(spark, "doc string, n_lines bigint, n_words bigint, n_chars bigint")
+
+
+def stream_file_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Streaming job: write the corpus as text files, one for each doc, and count them as they arrive."""
+    folder = output_folder(spark, "stream_file_counts", out_dir)
+    lines = read_table(spark, data_dir, "corpus_lines").select("line_id", "doc", "line_no", "text").distinct()
+    files = lines.repartition("doc").sortWithinPartitions("doc", "line_no").select("doc", "text")
+    files.write.partitionBy("doc").mode("ignore").text(f"{folder}/files")
+    return count_arriving_files(spark, f"{folder}/files", folder)
+
+
 def _top_list(spark: SparkSession, counts: DataFrame, key: str, folder: str, k: int) -> DataFrame:
     """Write the top list of this run (table and 'key count' lines) into a fresh folder of its own."""
     run = f"{folder}/top/run-{uuid.uuid4().hex}"
@@ -118,32 +146,13 @@ def utc_hour(ts) -> F.Column:
 def stream_word_count_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Streaming upsert: each word's running total, latest hour and number of hours, one row per word.
 
-    The stream keeps a running count per (word, ingestion hour). Each batch
-    upserts its changed (word, hour) counts into an hourly table, then rebuilds
-    the rows of only the words it touched and upserts them into the word table.
+    A word's state is its total and the hours that hold it, so a batch needs nothing but its own lines and that state.
     """
     folder = output_folder(spark, "stream_word_count_snapshots", out_dir)
-    lines = _lines(spark, data_dir)
-    hourly = lines.select(utc_hour(F.col("ingested_at")).alias("hour"), F.explode(word_tokens(F.col("text"))).alias("word"))
-    counts = hourly.groupBy("word", "hour").agg(F.count(F.lit(1)).alias("n"))
-    by_hour = KeyedTable(f"{folder}/by_hour", ["word", "hour"])
-    words = KeyedTable(f"{folder}/table", ["word"])
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        touched = by_hour.merge(batch, batch_id).select("word").distinct()
-        current = by_hour.read(batch.sparkSession, as_of=batch_id)
-        rows = current.join(touched, "word", "left_semi").groupBy("word").agg(
-            F.sum("n").alias("n"), F.max("hour").alias("last_hour"), F.count(F.lit(1)).alias("n_hours")
-        )
-        words.merge(rows, batch_id)
-
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-    query = (
-        counts.writeStream.outputMode("update").foreachBatch(upsert)
-        .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    return words.read(spark, "word string, n bigint, last_hour timestamp, n_hours bigint")
+    words = _lines(spark, data_dir).select(utc_hour(F.col("ingested_at")).alias("hour"), F.explode(word_tokens(F.col("text"))).alias("word"))
+    counts = words.groupBy("word").agg(
+        F.count(F.lit(1)).alias("n"), F.max("hour").alias("last_hour"), F.size(F.collect_set("hour")).cast("long").alias("n_hours"))
+    return run_to_table(counts, folder, ["word"]).read(spark, "word string, n bigint, last_hour timestamp, n_hours bigint")
 
 
 def stream_hourly_traffic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -202,6 +211,14 @@ SELECT CAST(row_number() OVER (ORDER BY n DESC, bigram) AS INTEGER) AS rank, big
 FROM ({_BIGRAMS_SQL}) ORDER BY rank LIMIT 11
 """
 
+STREAM_FILE_COUNTS_SQL = r"""
+WITH lines AS (SELECT DISTINCT ON (line_id) line_id, doc, text FROM corpus_lines),
+split AS (SELECT doc, unnest(string_split_regex(text || chr(10), '\r\n|\r|\n')[:-2]) AS line FROM lines)
+SELECT doc, count(*) AS n_lines, CAST(sum(len(regexp_extract_all(lower(line), '[a-z0-9_]+'))) AS BIGINT) AS n_words,
+       CAST(sum(length(line)) AS BIGINT) AS n_chars
+FROM split GROUP BY doc
+"""
+
 STREAM_WORD_COUNT_SNAPSHOTS_SQL = r"""
 WITH lines AS (SELECT DISTINCT ON (line_id) line_id, text, ingested_at FROM corpus_lines),
 w AS (SELECT to_timestamp(floor(epoch(ingested_at) / 3600) * 3600) AS hour,

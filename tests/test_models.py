@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators import linear, penalized
-from quarry.operators.moments import compute_moments, grouped_moments
+from quarry.operators import linear, penalized, subsets
+from quarry.operators.moments import Moments, compute_moments, grouped_moments
 from quarry.operators.polynomial import fit_basis
 from quarry.operators.subsets import best_subsets_by_group
 from quarry.plans import player_models, salary_models, store_models
@@ -126,6 +126,44 @@ def test_best_subsets_match_brute_force(spark):
         assert tuple(best[k][1]) == brute[1]
 
 
+def random_moments(rng, p, rows=200):
+    """Moments of a target y and predictors x0 to x(p-1), some of them nearly or wholly dependent."""
+    x = rng.normal(size=(rows, p)) @ (np.eye(p) + 0.3 * rng.normal(size=(p, p)))
+    x[:, 1] = x[:, 0]
+    x[:, 3] = x[:, 2] + 1e-3 * x[:, 3]
+    data = np.column_stack([x @ rng.normal(size=p) + 5 * rng.normal(size=rows), x])
+    centred = data - data.mean(axis=0)
+    return Moments(["y", *[f"x{i}" for i in range(p)]], float(rows), data.mean(axis=0), centred.T @ centred)
+
+
+def test_branch_and_bound_equals_full_enumeration(spark, monkeypatch):
+    m = random_moments(np.random.default_rng(8), 15)
+    names = m.names[1:]
+    a, b, myy = subsets._standardized(m, "y", names)
+    for steps in (0, 300):  # with and without open branches for the tasks
+        monkeypatch.setattr(subsets, "LOCAL_NODES", steps)
+        best = best_subsets_by_group(spark, {"all": m}, "y", names)["all"]
+        for k in range(1, 15):
+            sets = np.array([c for c in itertools.combinations(range(15), k) if not {0, 1} <= set(c)])
+            if len(sets):
+                assert best[k][0] == pytest.approx(subsets._batch_rss(a, b, myy, sets).min(), rel=1e-6)
+
+
+def test_thirty_predictors_finish(spark):
+    best = best_subsets_by_group(spark, {"all": random_moments(np.random.default_rng(9), 30)}, "y", [f"x{i}" for i in range(30)])["all"]
+    assert len(best) == 30 and all(best[k + 1][0] <= best[k][0] * (1 + 1e-9) for k in range(1, 30))
+
+
+def test_lasso_path_is_optimal_for_dependent_predictors():
+    for seed in range(20):
+        m = random_moments(np.random.default_rng(seed), 8)
+        st = penalized._standardize(m, "y", m.names[1:])
+        for fit in penalized.lasso_path(m, "y", m.names[1:], [100.0, *np.geomspace(10, 1e-6, 60)]):
+            beta = fit.slopes * st.scale
+            grad = st.target - st.corr @ beta
+            assert np.all(np.abs(grad) <= fit.lam + 1e-8) and np.allclose(grad[beta != 0], fit.lam * np.sign(beta[beta != 0]), atol=1e-8)
+
+
 def test_best_subsets_rss_never_rises(spark, sf):
     got = salary_models.best_subsets(spark, sf).orderBy("size").toPandas()
     assert len(got) == 19 and (np.diff(got["rss"]) <= 1e-6).all()

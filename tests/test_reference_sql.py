@@ -58,6 +58,7 @@ CASES = [
     (streaming_jobs.stream_bigram_count, streaming_jobs.STREAM_BIGRAM_COUNT_SQL),
     (streaming_jobs.stream_top_bigrams, streaming_jobs.STREAM_TOP_BIGRAMS_SQL),
     (streaming_jobs.stream_word_count_snapshots, streaming_jobs.STREAM_WORD_COUNT_SNAPSHOTS_SQL),
+    (streaming_jobs.stream_file_counts, streaming_jobs.STREAM_FILE_COUNTS_SQL),
     (streaming_jobs.current_verdicts, streaming_jobs.CURRENT_VERDICTS_SQL),
     (streaming_jobs.stream_hourly_traffic, streaming_jobs.STREAM_HOURLY_TRAFFIC_SQL),
 ]

@@ -69,8 +69,8 @@ def test_bootstrap_is_seeded_and_close_to_theory(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(10, 2, 400)
     df = spark.createDataFrame([(i, float(v)) for i, v in enumerate(x)], "id long, x double")
-    a = bootstrap_replicate_means(df.repartition(1), "id", "x", 2000, 9).orderBy("replicate").collect()
-    b = bootstrap_replicate_means(df.repartition(6), "id", "x", 2000, 9).orderBy("replicate").collect()
+    a = bootstrap_replicate_means(df.repartition(1), "x", 2000, 9).orderBy("replicate").collect()
+    b = bootstrap_replicate_means(df.repartition(6), "x", 2000, 9).orderBy("replicate").collect()
     assert [r["mean"] for r in a] == [r["mean"] for r in b]
     means = np.array([r["mean"] for r in a])
     s = x.std(ddof=1) / math.sqrt(len(x))

@@ -31,6 +31,22 @@ def test_two_batches_then_restart(spark, scratch_dir):
     assert _counts(jobs.stream_word_count(spark, src, out)) == {"a": 2, "b": 1, "c": 1}
 
 
+def test_text_files_are_counted_as_they_arrive(spark, scratch_dir):
+    files, out = f"{scratch_dir}/files", f"{scratch_dir}/out"
+
+    def arrive(name, doc, text):
+        os.makedirs(f"{files}/doc={doc}", exist_ok=True)
+        with open(f"{files}/doc={doc}/{name}", "w", newline="") as f:
+            f.write(text)
+
+    count = lambda: {tuple(r) for r in jobs.count_arriving_files(spark, files, out).collect()}
+    arrive("1", "x", "One two\n\nthree\r\nfour\rfive")
+    assert count() == {("x", 5, 5, 20)}
+    arrive("2", "x", "six é\n")
+    arrive("1", "y", " \n")
+    assert count() == {("x", 6, 6, 25), ("y", 1, 0, 1)} == count()
+
+
 def test_snapshots_track_hours(spark, scratch_dir):
     src = f"{scratch_dir}/src"
     _lines(spark, src, [(1, "a b", 0), (2, "a", 2)])
