@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.moments import Moments, compute_moments
+
 
 @dataclass
 class Design:
@@ -44,22 +47,10 @@ class Design:
         return out
 
 
-MAX_LEVELS = 1000
-
-
 def factor_levels(df: DataFrame, factors: list[str]) -> dict[str, list[str]]:
-    """Sorted distinct non-null levels of each factor column.
-
-    Level counts are checked first with a sketch, so a column with more than
-    ``MAX_LEVELS`` levels (not a usable model factor) is rejected before any
-    level list is gathered.
-    """
+    """Sorted distinct non-null levels of each factor column. A model has a coefficient for each, so they fit in memory."""
     if not factors:
         return {}
-    sizes = df.agg(*[F.approx_count_distinct(f, 0.05).alias(f) for f in factors]).first()
-    for f in factors:
-        if sizes[f] > MAX_LEVELS * 1.2:
-            raise ValueError(f"factor {f} has about {sizes[f]} levels; at most {MAX_LEVELS} are supported")
     row = df.agg(*[F.sort_array(F.collect_set(f)).alias(f) for f in factors]).first()
     return {f: list(row[f]) for f in factors}
 
@@ -68,6 +59,42 @@ def learn_design(df: DataFrame, predictors: list[str], factors: list[str]) -> De
     return Design(predictors, factor_levels(df, factors))
 
 
+def design_moments(df: DataFrame, design: Design, extra: list[str]) -> Moments:
+    """Moments of the columns ``extra`` and of all terms of ``design``, over the rows complete in all of them.
+
+    A dummy is 1 on its level's rows only. So its cross-products with numbers are sums by level, and those with other
+    dummies are counts by pair of levels. One aggregate over the sets of grouping columns finds them all, and its size
+    follows the pairs that occur, not the square of the number of terms.
+    """
+    factors = [p for p in design.predictors if p in design.factors]
+    numbers = [*extra, *[p for p in design.predictors if p not in factors]]
+    rows = df.select(*factors, *[F.col(c).cast("double").alias(c) for c in numbers]).dropna()
+    base = compute_moments(rows, numbers)
+    if not factors or base.n == 0:
+        return base if not factors else Moments.empty(numbers + [t for t in design.terms() if t not in numbers])
+    sets = [[f] for f in factors] + [[f, g] for i, f in enumerate(factors) for g in factors[i + 1:]]
+    sums = [F.sum(F.col(c) - F.lit(float(base.mean[i]))).alias(f"_s{i}") for i, c in enumerate(numbers)]
+    table = rows.groupingSets([[F.col(c) for c in s] for s in sets], *factors).agg(
+        F.grouping_id(*factors).alias("_set"), F.count(F.lit(1)).alias("_n"), *sums).toPandas()
+
+    dummies = [(f, level) for f in factors for level in design.factors[f][1:]]
+    names, place = numbers + [f"{f}{level}" for f, level in dummies], {dummy: len(numbers) + i for i, dummy in enumerate(dummies)}
+    k, products, n = len(numbers), np.zeros((len(names), len(names))), np.zeros(len(names))
+    products[:k, :k] = base.comoment
+    for s in sets:
+        part = table[table["_set"] == sum(1 << len(factors) - 1 - i for i, f in enumerate(factors) if f not in s)]
+        at = [part[f].map(lambda level, f=f: place.get((f, level), -1)).to_numpy(int) for f in s]
+        known = np.logical_and.reduce([a >= 0 for a in at])
+        first, last, count = at[0][known], at[-1][known], part["_n"].to_numpy(float)[known]
+        products[first, last] = products[last, first] = count
+        if len(s) == 1:
+            n[first] = count
+            across = part[[f"_s{i}" for i in range(k)]].to_numpy(float)[known]
+            products[first, :k], products[:k, first] = across, across.T
+    products -= np.outer(n, n) / base.n
+    return Moments(names, base.n, np.append(base.mean, n[k:] / base.n), products)
+
+
 def long_form(df: DataFrame, id_col: str, terms: dict[str, Column]) -> DataFrame:
     """One row per (id, term) with the term's value."""
     entries = F.array(*[F.struct(F.lit(t).alias("term"), c.alias("value")) for t, c in terms.items()])

@@ -1,22 +1,27 @@
 """Undirected graph operators: cleaning, adjacency and triangle listing.
 
-Triangles are found with the degree-ordered edge iterator: every edge is
-directed from the endpoint of smaller (degree, id) to the larger one, which
-bounds every out-neighbour set by sqrt(2m). Each directed edge (u, v) then
-intersects the out-neighbour sets of u and v; each common vertex w closes
-exactly one triangle, found once at its lowest-ranked vertex. No wedge pairs
-are materialized and no group larger than the sqrt(2m) bound is gathered.
+Triangles are found in groups of edges. Vertices get colours by a hash, and each
+triple of colours has a task with all edges between them, so a triangle lies
+whole in the task of its corners' colours. Edges are directed from the endpoint
+of smaller (degree, id) to the larger one, which bounds the edges that leave a
+vertex by sqrt(2m). Only edges are moved, never lists of neighbours.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.sources.sinks import write_table
-from quarry.sources.storage import cut_lineage, job_folder
+from quarry.sources.storage import cut_lineage, job_folder, ship_package
+
+# Edges that a triple of colours should have at most.
+TRIPLE_EDGES = 1_000_000
 
 
 def undirected_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -67,30 +72,70 @@ def oriented_edges(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _closing_vertices(edges: DataFrame) -> DataFrame:
-    oriented = cut_lineage(oriented_edges(undirected_edges(edges)))
-    out_sets = cut_lineage(oriented.groupBy(F.col("low").alias("vertex")).agg(F.collect_list("high").alias("out")))
-    left = out_sets.select(F.col("vertex").alias("low"), F.col("out").alias("out_low"))
-    right = out_sets.select(F.col("vertex").alias("high"), F.col("out").alias("out_high"))
-    return (
-        oriented.join(left, "low")
-        .join(right, "high")
-        .select("low", "high", F.array_intersect("out_low", "out_high").alias("closing"))
-    )
+def _by_colours(edges: DataFrame) -> DataFrame:
+    """Directed edges (low, high, low_colour, high_colour) copied to every triple of colours that holds both of theirs.
+
+    The number of colours doubles until no triple has much more than ``TRIPLE_EDGES`` edges. With q colours an edge is copied q
+    times and a triple has about 6/q^2 of all edges.
+    """
+    oriented, q = cut_lineage(oriented_edges(undirected_edges(edges))), 1
+    while True:
+        colour = lambda name: F.pmod(F.xxhash64(name), F.lit(q)).cast("int")
+        coloured = oriented.select("low", "high", colour("low").alias("low_colour"), colour("high").alias("high_colour"))
+        pair = F.array_sort(F.array("low_colour", "high_colour"))
+        largest = coloured.groupBy(pair.alias("pair")).count().agg(F.max("count")).first()[0] or 0
+        # More colours don't part the edges of a single vertex from each other for ever; the square root of all edges is enough.
+        if 3 * largest <= TRIPLE_EDGES or q * q > 3 * largest:
+            break
+        q *= 2
+    third = F.explode(F.sequence(F.lit(0), F.lit(q - 1)))
+    return coloured.select("*", third.alias("third")).select(
+        F.array_sort(F.array("low_colour", "high_colour", "third")).alias("triple"), "low", "high", "low_colour", "high_colour")
+
+
+def _triangles_of_triple(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Triangles whose corners have exactly the triple's colours, as arrays of their vertices, some millions of candidates at a time."""
+    low, high = (table[c].to_numpy() for c in ("low", "high"))
+    vertices, codes = np.unique(np.concatenate([low, high]), return_inverse=True)
+    n, m = len(vertices), len(low)
+    colours = np.empty(n, np.int64)
+    colours[codes] = np.concatenate([table[c].to_numpy() for c in ("low_colour", "high_colour")])
+    keys = np.sort(codes[:m] * n + codes[m:])
+    low, high = keys // n, keys % n
+    begin = np.searchsorted(low, np.arange(n + 1))
+    fan = np.diff(begin)[high]  # each edge goes on along every edge that starts where it ends
+    ends, start = np.cumsum(fan), 0
+    while start < m:
+        stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + 4_000_000)))
+        edge = np.repeat(np.arange(start, stop), fan[start:stop])
+        step = np.arange(len(edge)) - np.repeat(ends[start:stop] - fan[start:stop], fan[start:stop]) + (ends[start - 1] if start else 0)
+        corner = high[begin[high[edge]] + step]
+        wanted = low[edge] * n + corner
+        found = np.flatnonzero(keys[np.minimum(np.searchsorted(keys, wanted), m - 1)] == wanted)
+        corners = np.stack([low[edge[found]], high[edge[found]], corner[found]])
+        own = (np.sort(colours[corners], axis=0) == np.array(table["triple"][0].as_py())[:, None]).all(axis=0)
+        yield tuple(np.sort(vertices[corners[:, own]], axis=0))
+        start = stop
 
 
 def triangles(edges: DataFrame) -> DataFrame:
     """Every triangle once, as a sorted vertex triple (a < b < c)."""
-    closing = _closing_vertices(edges)
-    triple = closing.select("low", "high", F.explode("closing").alias("w")).select(
-        F.array_sort(F.array("low", "high", "w")).alias("t")
-    )
-    return triple.select(F.col("t")[0].alias("a"), F.col("t")[1].alias("b"), F.col("t")[2].alias("c"))
+    ship_package(edges.sparkSession)
+
+    def listed(table: pa.Table) -> pa.Table:
+        return pa.table([np.concatenate(corner) for corner in zip(*_triangles_of_triple(table))], ["a", "b", "c"])
+
+    return _by_colours(edges).groupBy("triple").applyInArrow(listed, "a long, b long, c long")
 
 
 def triangle_count(edges: DataFrame) -> DataFrame:
     """The number of distinct triangles, without listing them."""
-    return _closing_vertices(edges).agg(F.coalesce(F.sum(F.size("closing")), F.lit(0)).cast("long").alias("n"))
+    ship_package(edges.sparkSession)
+
+    def counted(table: pa.Table) -> pa.Table:
+        return pa.table({"n": [sum(len(a) for a, _, _ in _triangles_of_triple(table))]})
+
+    return _by_colours(edges).groupBy("triple").applyInArrow(counted, "n long").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
 
 
 def clustering(edges: DataFrame) -> DataFrame:

@@ -109,22 +109,24 @@ class LinearFit:
 
 
 def independent_terms(m: Moments, xs: list[str], tol: float = 1e-9) -> list[str]:
-    """Terms kept in order: a term is dropped when it is (numerically) a combination of earlier ones."""
+    """Terms kept in order: a term is dropped when it is (numerically) a combination of earlier ones.
+
+    The inverse of the kept terms' Cholesky factor grows by a row with each of them, so a model with thousands of terms
+    takes no more work than solving it.
+    """
+    place = {name: i for i, name in enumerate(m.names)}
+    spread = np.sqrt(np.diag(m.comoment))
     kept: list[str] = []
+    at, inverse = np.zeros(len(xs), int), np.zeros((len(xs), len(xs)))
     for x in xs:
-        j = m.index(x)
-        mjj = m.comoment[j, j]
-        if not mjj > 0:
+        j, k = place[x], len(kept)
+        if not spread[j] > 0:
+            continue
+        shared = inverse[:k, :k] @ (m.comoment[at[:k], j] / (spread[at[:k]] * spread[j]))
+        left = 1.0 - shared @ shared
+        if left <= tol:
             continue
-        if kept:
-            idx = [m.index(k) for k in kept]
-            a = m.comoment[np.ix_(idx, idx)]
-            b = m.comoment[idx, j]
-            scale = np.sqrt(np.diag(a))
-            sol = np.linalg.solve(a / np.outer(scale, scale), b / scale) / scale
-            resid = mjj - float(b @ sol)
-            if resid <= tol * mjj:
-                continue
+        inverse[k, :k], inverse[k, k], at[k] = -(shared @ inverse[:k, :k]) / np.sqrt(left), 1 / np.sqrt(left), j
         kept.append(x)
     return kept
 
@@ -135,7 +137,8 @@ def solve_subset(m: Moments, y: str, kept: list[str]) -> tuple[np.ndarray, np.nd
     myy = m.comoment[iy, iy]
     if not kept:
         return np.zeros(0), np.zeros((0, 0)), myy
-    idx = [m.index(k) for k in kept]
+    place = {name: i for i, name in enumerate(m.names)}
+    idx = [place[k] for k in kept]
     a = m.comoment[np.ix_(idx, idx)]
     b = m.comoment[idx, iy]
     scale = np.sqrt(np.diag(a))

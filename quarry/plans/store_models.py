@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import linear
-from quarry.operators.features import Design, learn_design, long_form
-from quarry.operators.moments import compute_moments, grouped_moments
+from quarry.operators.features import Design, design_moments, learn_design, long_form
+from quarry.operators.moments import grouped_moments
 from quarry.operators.relational import replace_where
 from quarry.operators.stats import exact_quantiles, histogram_counts, pairwise_correlation, summarize
 from quarry.operators.subsets import best_subsets_by_group
@@ -121,8 +121,7 @@ def split_by_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fit(rows: DataFrame) -> tuple[Design, linear.LinearFit]:
     design = learn_design(rows, PREDICTORS, FACTORS)
-    cols = {"sales": F.col("sales").cast("double"), **design.columns()}
-    moments = compute_moments(rows, cols)
+    moments = design_moments(rows, design, ["sales"])
     return design, linear.fit_ols(moments, "sales", design.terms())
 
 
@@ -245,7 +244,7 @@ def stepwise_aic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-way stepwise search over whole terms, from the full model, while AIC falls."""
     rows = model_rows(spark, data_dir)
     design = learn_design(rows, PREDICTORS, FACTORS)
-    moments = compute_moments(rows, {"sales": F.col("sales").cast("double"), **design.columns()})
+    moments = design_moments(rows, design, ["sales"])
     groups = dict(design.term_groups())
     n = moments.n
 

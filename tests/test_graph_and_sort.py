@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -87,3 +89,15 @@ def test_hot_key_is_spread_over_files(spark, scratch_dir):
     assert out.groupby("file").size().max() <= 0.15 * len(out)
     bounds = out.groupby("file")["key"].agg(["min", "max"]).sort_index()
     assert all(bounds["max"].iloc[i] <= bounds["min"].iloc[i + 1] for i in range(len(bounds) - 1))
+
+
+def test_triangles_in_many_colours(spark, monkeypatch):
+    rng = random.Random(3)
+    pairs = {tuple(sorted(rng.sample(range(60), 2))) for _ in range(500)} | {(0, i) for i in range(1, 60)}
+    edges = spark.createDataFrame(list(pairs), "src long, dst long")
+    expected = {c for c in itertools.combinations(range(60), 3) if {c[:2], c[1:], (c[0], c[2])} <= pairs}
+    for most in (10, 200, 10_000):
+        monkeypatch.setattr(graph, "TRIPLE_EDGES", most)
+        found = [tuple(r) for r in graph.triangles(edges).collect()]
+        assert len(found) == len(expected) and set(found) == expected
+        assert graph.triangle_count(edges).first().n == len(expected)
