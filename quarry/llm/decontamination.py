@@ -1,12 +1,12 @@
 """Finds passages of a benchmark in documents.
 
-A passage is a window with as many words as the item. A document is looked at
-where it shares enough word shingles with an item, which every window similar
-enough to count does. There, each item-sized window gets a SimHash
-fingerprint. An index over the bytes of the items' fingerprints yields every
-item within the radius: if two fingerprints differ in 23 bits or fewer, one of
-their eight bytes differs in two at most. What it yields is settled by the
-exact similarity of the two multisets of shingles.
+A passage is a window with as many words as the item, or the whole text where
+that is shorter. A shingle index picks items and places: a document is looked
+at where it shares enough word shingles with an item, which every window
+similar enough to count does. There, each window gets a SimHash fingerprint,
+which has to be within the radius of the item's: if two fingerprints differ in
+23 bits or fewer, one of their eight bytes differs in two at most. What is left
+is settled by the exact similarity of the two multisets of shingles.
 """
 
 from __future__ import annotations
@@ -59,6 +59,11 @@ def weighted_similarity(a: Counter, b: Counter) -> float:
     return shared / (sum(a.values()) + sum(b.values()) - shared)
 
 
+def least_shared(a: int, b: int) -> float:
+    """How many elements multisets of ``a`` and ``b`` elements share at least if they are similar enough."""
+    return SIMILARITY * (a + b) / (1 + SIMILARITY) - 1e-9
+
+
 class BenchmarkIndex:
     """Shingles and fingerprints of a block of items (id, text); items without words are left out."""
 
@@ -90,19 +95,18 @@ class BenchmarkIndex:
             for i in np.unique(item).tolist():
                 _, n, _, own = self.items[i]
                 places = at[item == i]
-                # Two multisets of m with a similarity of s share 2 s m / (1 + s).
-                if len(places) < 2 * SIMILARITY * len(own) / (1 + SIMILARITY) - 1e-9 or len(words) < n:
+                if len(places) < least_shared(len(own), min(len(own), len(hashes))):
                     continue
                 if best := self._best_window(hashes, places, i):
-                    found.append({"item_id": self.items[i][0], "first_word": best[1], "n_words": n, "similarity": best[0]})
+                    found.append({"item_id": self.items[i][0], "first_word": best[1], "n_words": min(n, len(words)), "similarity": best[0]})
         return found
 
     def _best_window(self, hashes: np.ndarray, places: np.ndarray, i: int) -> tuple[float, int] | None:
-        size = len(self.items[i][3])
+        size = min(len(self.items[i][3]), len(hashes))
         shared = np.zeros(len(hashes) + 1, np.int64)
         shared[places + 1] = 1
         shared = np.cumsum(shared)
-        enough = shared[size:] - shared[:-size] >= 2 * SIMILARITY * size / (1 + SIMILARITY) - 1e-9
+        enough = shared[size:] - shared[:-size] >= least_shared(len(self.items[i][3]), size)
         best = None
         starts = np.flatnonzero(enough)
         for run in np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1) if len(starts) else []:

@@ -100,10 +100,11 @@ def test_leaks_are_found_where_they_are(spark):
         (1, f"{prose(rng, 50)} {items[0][1].upper()} {prose(rng, 50)}", "in full"), (2, prose(rng, 2000), "clean"), (3, None, "null"),
         (4, "", "empty"), (5, prose(rng, 9) + " " + " ".join(changed), "one word changed"), (5, items[2][1], "repeated id"),
         (6, " ".join(items[2][1].split()[:90]), "less than half"), (None, items[3][1] + " " + items[6][1], "two"),
+        (7, items[1][1].rsplit(" ", 1)[0], "last word missing"), (8, " ".join(items[0][1].split()[4:]), "first words missing"),
     ]
     docs = spark.createDataFrame(rows, "doc_id long, text string, leaks string")
     found = add_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
     places = {r.text: sorted(((x.item_id, x.first_word) for x in r.leaks), key=str) for r in found}
-    assert [places[r[1]] for r in rows] == [[(0, 50)], [], [], [], [(1, 9)], [(2, 0)], [], [(3, 0), (None, 3)]]
+    assert [places[r[1]] for r in rows] == [[(0, 50)], [], [], [], [(1, 9)], [(2, 0)], [], [(3, 0), (None, 3)], [(1, 0)], [(0, 0)]]
     none = add_leaks(docs, spark.createDataFrame([], "item_id long, text string")).collect()
     assert all(r.leaks == [] for r in none)
