@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from quarry.operators.ranking import rank_rows, top_k
 from quarry.operators.relational import argmax_by
 from quarry.plans.common import output_folder, publish
-from quarry.sources.tables import read_table
+from quarry.sources.readers import read_delimited
+from quarry.sources.sinks import write_delimited
+from quarry.sources.tables import TRACTS, read_table
 
 
 def top_land_area(spark: SparkSession, data_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
@@ -21,6 +23,27 @@ def top_land_area(spark: SparkSession, data_dir: str, k: int = 10, out_dir: str
     return publish(spark, result, folder, lambda d: F.concat_ws("\t", F.coalesce("state", F.lit("")), F.coalesce(F.col("land").cast("string"), F.lit(""))), order=[F.col("rank")])
 
 
+def population_grid(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Batch job: tracts, people, housing and land in each one-degree cell, from a tab-separated tract file."""
+    path = f"{output_folder(spark, 'population_grid', out_dir)}/tracts"
+    write_delimited(read_table(spark, data_dir, "tracts"), path)
+    tracts = read_delimited(spark, path, TRACTS).dropDuplicates(["geoid"])
+    cells = tracts.groupBy(F.floor("intptlat").cast("int").alias("lat"), F.floor("intptlong").cast("int").alias("lon")).agg(
+        F.count("*").alias("n_tracts"), F.sum("pop10").alias("population"), F.sum("hu10").alias("housing"), F.sum("aland").alias("land"),
+        F.sum(F.when(F.col("aland").isNotNull(), F.col("pop10"))).alias("on_land"))
+    return cells.select("lat", "lon", "n_tracts", "population", "housing", "land",
+                        F.try_divide(1e6 * F.col("on_land"), F.col("land").cast("double")).alias("density"))
+
+
+POPULATION_GRID_SQL = """
+WITH t AS (SELECT DISTINCT ON (geoid) * FROM tracts)
+SELECT CAST(floor(intptlat) AS INTEGER) AS lat, CAST(floor(intptlong) AS INTEGER) AS lon, count(*) AS n_tracts,
+       CAST(sum(pop10) AS BIGINT) AS population, CAST(sum(hu10) AS BIGINT) AS housing, CAST(sum(aland) AS BIGINT) AS land,
+       1e6 * sum(pop10) FILTER (WHERE aland IS NOT NULL) / nullif(sum(aland), 0) AS density
+FROM t GROUP BY 1, 2
+"""
+
+
 def language_groups(repos: DataFrame) -> DataFrame:
     """Per language: repository count, most-starred repository (ties to the smaller name) and its stars."""
     groups = repos.groupBy("language").agg(

@@ -22,6 +22,9 @@ from quarry.operators.polynomial import fit_basis
 from quarry.operators.sampling import assign_folds as hash_folds
 from quarry.operators.sampling import bootstrap_replicate_means, exact_split
 from quarry.operators.stats import exact_quantiles
+from quarry.plans.common import output_folder
+from quarry.sources.readers import read_table as read_text_table
+from quarry.sources.sinks import write_named_rows, write_table
 from quarry.sources.storage import ship_package
 from quarry.sources.tables import PLAYER_SEASONS, read_table
 
@@ -42,6 +45,21 @@ def players(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "player_seasons")
 
 
+def load_player_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The columns of the player table after a trip through a text file with row names, with the types found there.
+
+    The loaded rows are written as a typed table.
+    """
+    folder = output_folder(spark, "load_player_table", out_dir)
+    write_named_rows(read_table(spark, data_dir, "player_seasons"), f"{folder}/players.txt", "player_id")
+    loaded = write_table(read_text_table(spark, f"{folder}/players.txt"), f"{folder}/table")
+    columns = [c for c in loaded.dtypes if c[0] != "row_name"]
+    counts = loaded.agg(F.count("*").alias("rows"), *[F.count(f"`{name}`").alias(f"n{i}") for i, (name, _) in enumerate(columns)])
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(i + 1).alias("position"), F.lit(name).alias("column"), F.lit(kind).alias("type"), F.col(f"n{i}").alias("n_values"),
+                 (F.col("rows") - F.col(f"n{i}")).alias("n_missing")) for i, (name, kind) in enumerate(columns)])))
+
+
 def complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Player rows with no missing value."""
     return players(spark, data_dir).dropna(how="any")

@@ -7,12 +7,13 @@ first (a partial aggregate drops local copies before the shuffle).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import REGEX_SPACE, adjacent_pairs, bigram_tokens, whitespace_tokens, word_tokens
 from quarry.operators.ranking import rank_rows, top_k
 from quarry.plans.common import output_folder, publish
+from quarry.sources.readers import read_lines
 from quarry.sources.tables import read_table
 
 
@@ -128,6 +129,39 @@ def inverted_index(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return publish(spark, index, output_folder(spark, "inverted_index", out_dir))
 
 
+def write_corpus_files(spark: SparkSession, data_dir: str, path: str) -> None:
+    """The corpus as text files in a subfolder ``doc=...`` for each doc, unless ``path`` has them already."""
+    lines = read_table(spark, data_dir, "corpus_lines").select("line_id", "doc", "line_no", "text").distinct()
+    files = lines.repartition("doc").sortWithinPartitions("doc", "line_no").select("doc", "text")
+    files.write.partitionBy("doc").mode("ignore").text(path)
+
+
+def file_keywords(spark: SparkSession, data_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
+    """Batch job: the ``k`` words that set each file of the corpus apart, by count and rarity, from text files.
+
+    A word's score in a file is its count there times the logarithm of the files for each one that holds it.
+    """
+    path = f"{output_folder(spark, 'file_keywords', out_dir)}/files"
+    write_corpus_files(spark, data_dir, path)
+    lines = read_lines(spark, path, "doc string")
+    n_files = lines.agg(F.count_distinct("doc")).first()[0]
+    counts = lines.select("doc", F.explode(word_tokens(F.col("line"))).alias("word")).groupBy("doc", "word").agg(F.count("*").alias("n"))
+    spread = counts.groupBy("word").agg(F.count("*").alias("n_docs")).where(F.col("n_docs") < n_files)
+    scored = counts.join(spread, "word").withColumn("score", F.round(F.col("n") * F.log(F.lit(float(n_files)) / F.col("n_docs")), 6)).where("score > 0")
+    rank = F.row_number().over(Window.partitionBy("doc").orderBy(F.desc("score"), "word"))
+    return scored.withColumn("rank", rank).where(F.col("rank") <= k).select("doc", "rank", "word", "n", "n_docs", "score")
+
+
+FILE_KEYWORDS_SQL = """
+WITH lines AS (SELECT DISTINCT ON (line_id) doc, text FROM corpus_lines),
+w AS (SELECT doc, unnest(regexp_extract_all(lower(text), '[a-z0-9_]+')) AS word FROM lines),
+c AS (SELECT doc, word, count(*) AS n FROM w GROUP BY ALL),
+d AS (SELECT word, count(*) AS n_docs FROM c GROUP BY word),
+s AS (SELECT doc, word, n, n_docs, round(n * ln((SELECT count(DISTINCT doc) FROM lines) / n_docs), 6) AS score FROM c JOIN d USING (word))
+SELECT doc, CAST(row_number() OVER (PARTITION BY doc ORDER BY score DESC, word) AS INTEGER) AS rank, word, n, n_docs, score
+FROM s WHERE score > 0 QUALIFY rank <= 10
+"""
+
 WORD_COUNT_RANKED_SQL = r"""
 WITH lines AS (SELECT DISTINCT ON (line_id) line_id, text FROM corpus_lines),
 toks AS (

@@ -15,9 +15,9 @@ from quarry.functions.parsing import parse_number, unescape_field
 from quarry.sources.sinks import HEADED_FIELDS
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of a file or directory: ``(line string)``."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+def read_lines(spark: SparkSession, path: str, partitions: str = "") -> DataFrame:
+    """One row per line of a file or directory: ``(line string)`` and the ``partitions`` that subfolders name."""
+    return spark.read.schema(", ".join(filter(None, ["value string", partitions]))).text(path).withColumnRenamed("value", "line")
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType | str, sep: str = "\t") -> DataFrame:
@@ -87,35 +87,33 @@ def read_headed_fields(spark: SparkSession, path: str, schema: T.StructType) ->
         for f in schema.fields])
 
 
-_NUMERIC_ORDER = ("bigint", "double")
+# What all values of a column look like, by its type; the first that fits is taken.
+TYPE_PATTERNS = {
+    "boolean": r"^(T|F|TRUE|FALSE|true|false)$",
+    "bigint": r"^[+-]?[0-9]+$",
+    "double": r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$",
+}
+MISSING = "NA"
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """A whitespace-separated table with a header line and inferred column types.
 
-    When the header has one field fewer than the data lines, the first data
-    column holds row names and is returned as ``row_name``. Each column's type
-    is the narrowest of bigint, double and string that parses every value; it
-    is found with one aggregate of ``try_cast`` checks over all lines.
+    Each file of ``path`` starts with the same header line. When that has one field fewer than the data lines, the first
+    data column holds row names and is returned as ``row_name``. ``NA`` is null. A column's type is the narrowest of
+    boolean, bigint, double and string that all of its values fit; one aggregate over all lines finds it. Texts are
+    unescaped as ``write_headed_fields`` escapes them.
     """
-    lines = spark.read.text(path).select(F.monotonically_increasing_id().alias("_pos"), F.trim(F.col("value")).alias("v"))
-    lines = lines.where(F.col("v") != "")
-    first = lines.orderBy("_pos").select("v").first()
+    lines = spark.read.text(path).select(F.trim("value").alias("line")).where("line != ''")
+    first = lines.first()
     if first is None:
         return spark.createDataFrame([], "row_name string")
-    header = first["v"].split()
-    body = lines.where(F.col("_pos") != lines.agg(F.min("_pos")).first()[0])
-    parts = F.split(F.col("v"), r"\s+")
+    header, parts = first["line"].split(), F.split("line", r"\s+")
+    body = lines.where(F.col("line") != first["line"])
     width = body.agg(F.max(F.size(parts))).first()[0] or len(header)
-    names = (["row_name"] + header) if width == len(header) + 1 else header
-    raw = body.select(*[F.get(parts, i).alias(n) for i, n in enumerate(names)])
-    checks = []
-    for n in names:
-        for t in _NUMERIC_ORDER:
-            checks.append(F.count_if(F.col(n).isNotNull() & F.col(n).try_cast(t).isNull()).alias(f"{n}__{t}"))
-    bad = raw.agg(*checks).first()
-    cols = []
-    for n in names:
-        chosen = next((t for t in _NUMERIC_ORDER if n != "row_name" and bad[f"{n}__{t}"] == 0), "string")
-        cols.append(F.col(n).try_cast(chosen).alias(n) if chosen != "string" else F.col(n))
-    return raw.select(*cols)
+    names = ["row_name", *header] if width == len(header) + 1 else header
+    raw = body.select(*[F.nullif(F.get(parts, F.lit(i)), F.lit(MISSING)).alias(n) for i, n in enumerate(names)])
+    misfits = raw.agg(*[F.count_if(~F.col(f"`{n}`").rlike(pattern)).alias(f"{i} {kind}")
+                        for i, n in enumerate(names) for kind, pattern in TYPE_PATTERNS.items()]).first()
+    kinds = [next((k for k in TYPE_PATTERNS if n != "row_name" and misfits[f"{i} {k}"] == 0), "string") for i, n in enumerate(names)]
+    return raw.select(*[(unescape_field(F.col(f"`{n}`")) if kind == "string" else F.col(f"`{n}`").cast(kind)).alias(n) for n, kind in zip(names, kinds)])

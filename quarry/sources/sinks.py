@@ -27,6 +27,14 @@ def write_headed_fields(df: DataFrame, path: str) -> None:
     df.select(*fields).write.options(**HEADED_FIELDS).csv(path)
 
 
+def write_named_rows(df: DataFrame, path: str, row_name: str) -> None:
+    """Fields separated by spaces, each line led by its row's name, under a header line for the other columns; null is NA."""
+    others = [c for c in df.columns if c != row_name]
+    texts = {name for name, kind in df.dtypes if kind == "string"}
+    fields = [F.coalesce(escape_field(F.col(f"`{c}`")) if c in texts else F.col(f"`{c}`").cast("string"), F.lit("NA")) for c in [row_name, *others]]
+    df.select(F.concat_ws(" ", *fields).alias(" ".join(others))).write.options(**HEADED_FIELDS | {"sep": "\0"}).csv(path)
+
+
 def write_lines(df: DataFrame, path: str, line: Column) -> None:
     """One formatted text line per row, keeping the row order of ``df``."""
     df.select(line.alias("value")).write.text(path)

@@ -18,9 +18,10 @@ from quarry.functions.network import payload_bytes
 from quarry.functions.text import adjacent_pairs, normalized_tokens, word_tokens
 from quarry.operators.ranking import top_k
 from quarry.plans.common import output_folder
+from quarry.plans.text_jobs import write_corpus_files
 from quarry.sources.sinks import write_lines
 from quarry.sources.storage import is_directory
-from quarry.sources.tables import SCHEMAS, read_table, table_path
+from quarry.sources.tables import SCHEMAS, table_path
 from quarry.streaming.keyed_table import KeyedTable
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -108,9 +109,7 @@ def count_arriving_files(spark: SparkSession, files: str, folder: str) -> DataFr
 def stream_file_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Streaming job: write the corpus as text files, one for each doc, and count them as they arrive."""
     folder = output_folder(spark, "stream_file_counts", out_dir)
-    lines = read_table(spark, data_dir, "corpus_lines").select("line_id", "doc", "line_no", "text").distinct()
-    files = lines.repartition("doc").sortWithinPartitions("doc", "line_no").select("doc", "text")
-    files.write.partitionBy("doc").mode("ignore").text(f"{folder}/files")
+    write_corpus_files(spark, data_dir, f"{folder}/files")
     return count_arriving_files(spark, f"{folder}/files", folder)
 
 

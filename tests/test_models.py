@@ -240,3 +240,26 @@ def test_degree_ten_basis_on_continuous_values(spark):
     vals = np.array([r[0] for r in df.select(basis.values(F.col("x"))).collect()])
     assert np.allclose(vals.T @ vals, np.eye(10), atol=1e-8)
     assert np.allclose(vals.sum(axis=0), 0.0, atol=1e-8)
+
+
+def test_player_table_comes_back_with_its_types(spark, sf):
+    """Every column of the table is an integer, but for salary and the single letters."""
+    from quarry.sources.tables import read_table
+
+    players = read_table(spark, sf, "player_seasons")
+    found = {r.column: r for r in player_models.load_player_table(spark, sf).collect()}
+    assert [r.column for r in sorted(found.values(), key=lambda r: r.position)] == players.columns[1:]
+    texts = {"league", "division", "new_league"}
+    assert {c: r.type for c, r in found.items()} == {c: "string" if c in texts else "double" if c == "salary" else "bigint" for c in players.columns[1:]}
+    assert {r.n_values + r.n_missing for r in found.values()} == {players.count()}
+    assert found["salary"].n_missing == players.where("salary is null").count()
+
+
+def test_selection_criteria_follow_from_the_subsets(spark, sf):
+    n = player_models.complete_rows(spark, sf).count()
+    best = {r["size"]: r["rss"] for r in salary_models.best_subsets(spark, sf).collect()}
+    tss = float(np.diag(player_models.salary_moments(player_models.complete_rows(spark, sf)).comoment)[0])
+    rows = salary_models.selection_criteria(spark, sf).collect()
+    assert len(rows) == 19
+    for r in rows:
+        assert r["adj_r2"] == pytest.approx(1 - best[r["size"]] / (n - r["size"] - 1) / (tss / (n - 1)), rel=1e-9)

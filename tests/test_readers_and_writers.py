@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from quarry.sources import readers
-from quarry.sources.sinks import read_sequence_file, write_delimited, write_outputs, write_sequence_file
+from quarry.sources.sinks import read_sequence_file, write_delimited, write_named_rows, write_outputs, write_sequence_file
 
 
 def _write(folder: str, name: str, text: str) -> str:
@@ -49,6 +49,17 @@ def test_table_with_row_names_and_csv_without_header(spark, scratch_dir):
     assert readers.read_csv(spark, csv, header=False).count() == 3
 
 
+def test_types_follow_from_all_values(spark, scratch_dir):
+    rows = [("1", 5, 1.5, "T", "a b", None, 7), ("2", None, 2.0, "F", "", None, 7), ("3", -3, 1e300, None, "x%", None, 7)]
+    df = spark.createDataFrame(rows, "id string, whole int, number double, flag string, text string, none string, odd int").repartition(3)
+    write_named_rows(df, f"{scratch_dir}/named", "id")
+    got = readers.read_table(spark, f"{scratch_dir}/named")
+    assert dict(got.dtypes) == {"row_name": "string", "whole": "bigint", "number": "double", "flag": "boolean", "text": "string",
+                                "none": "boolean", "odd": "bigint"}
+    assert sorted(tuple(r) for r in got.collect()) == [
+        ("1", 5, 1.5, True, "a b", None, 7), ("2", None, 2.0, False, "", None, 7), ("3", -3, 1e300, None, "x%", None, 7)]
+
+
 def test_delimited_and_sequence_round_trips(spark, scratch_dir):
     df = spark.createDataFrame([("a", 1, None), ("b", None, "z")], "k string, n int, s string")
     write_delimited(df, f"{scratch_dir}/out")

@@ -27,6 +27,8 @@ CASES = [
     (network_jobs.packets_after_block, network_jobs.PACKETS_AFTER_BLOCK_SQL),
     (network_jobs.host_traffic, network_jobs.HOST_TRAFFIC_SQL),
     (catalog_jobs.top_land_area, catalog_jobs.TOP_LAND_AREA_SQL),
+    (catalog_jobs.population_grid, catalog_jobs.POPULATION_GRID_SQL),
+    (text_jobs.file_keywords, text_jobs.FILE_KEYWORDS_SQL),
     (catalog_jobs.language_leaders, catalog_jobs.LANGUAGE_LEADERS_SQL),
     (graph_jobs.clean_edges, graph_jobs.CLEAN_EDGES_SQL),
     (graph_jobs.vertex_neighbors, graph_jobs.VERTEX_NEIGHBORS_SQL),
