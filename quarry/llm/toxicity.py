@@ -16,11 +16,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from xxhash import xxh32_intdigest
+from xxhash import xxh32_intdigest, xxh64_intdigest
 
 from quarry.llm.common import draw_texts, utf8, with_columns
+from quarry.operators.sampling import hash_cut
 from quarry.sources.storage import job_folder, ship_package
 from quarry.sources.tables import read_table
 
@@ -124,39 +126,57 @@ def place_thresholds(scored: DataFrame) -> DataFrame:
     return scored.sparkSession.read.schema("lang string, threshold double").parquet(path)
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE) -> DataFrame:
-    """Add ``toxicity`` (0 to 1) and ``toxic`` (at or over the language's threshold) to every document.
+def fit_sample(drawn: DataFrame) -> Broadcast:
+    """The network fitted on the few rows ``drawn`` (text, toxic), and their labels by a hash of the text."""
+    ship_package(drawn.sparkSession)
+    rows = drawn.select("text", "toxic", F.xxhash64("text").alias("mark")).toPandas().sort_values(["mark", "toxic"], ignore_index=True)
+    texts = [(t or "").encode() for t in rows["text"]]
+    seen = dict(zip(map(xxh64_intdigest, texts), rows["toxic"].astype(int)))
+    return drawn.sparkSession.sparkContext.broadcast((fit_toxicity(texts, rows["toxic"].to_numpy(float)), seen))
 
-    The network is fitted on at most ``sample`` rows of ``labelled`` (text, lang, toxic), drawn by a hash of the text; copies
-    count once, and rows without a label don't count. Thresholds are placed on all labelled rows. Only the text is scored. Null and empty texts
-    get the score of no words. A language without labels of both kinds has the threshold 0.5; documents without a
-    language count as one language. Columns of the same names are replaced.
-    """
-    spark = docs.sparkSession
-    ship_package(spark)
-    rows = labelled.where("toxic is not null").select("text", "lang", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("text").alias("mark"))
-    drawn = draw_texts(rows, sample).toPandas().sort_values(["mark", "lang", "toxic"], ignore_index=True)
-    model = fit_toxicity([(t or "").encode() for t in drawn["text"]], drawn["toxic"].to_numpy(float))
-    shared = spark.sparkContext.broadcast(model)
+
+def scores(shared: Broadcast, text: str, fair: bool = False) -> Column:
+    """The score of each text. A ``fair`` one leaves out what the fit has learned from the text itself."""
 
     @F.arrow_udf("double")
-    def score(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, own in batches:
-            yield pa.array([shared.value.score(t, y) for t, y in zip(utf8(texts), own.to_pylist())], pa.float64())
-
-    score = score.asNondeterministic()
-    seen = F.col("mark") <= int(drawn["mark"].max()) if len(drawn) else F.lit(False)
-    thresholds = place_thresholds(rows.select("lang", "toxic", score("text", F.when(seen, F.col("toxic"))).alias("score")))
-    scored = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("packed"), score("text", F.lit(None).cast("int")).alias("score"))
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        model, seen = shared.value
+        for texts in batches:
+            yield pa.array([model.score(t, seen.get(xxh64_intdigest(t)) if fair else None) for t in utf8(texts)], pa.float64())
+
+    return score.asNondeterministic()(text)
+
+
+def judge(docs: DataFrame, shared: Broadcast, thresholds: DataFrame) -> DataFrame:
+    scored = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("packed"), scores(shared, "text").alias("score"))
     scored = scored.join(thresholds, F.col("packed.lang").eqNullSafe(thresholds["lang"]), "left")
     return with_columns(scored, "packed", toxicity=F.col("score"), toxic=F.col("score") >= F.coalesce("threshold", F.lit(0.5)))
 
 
+def score_toxicity(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE) -> DataFrame:
+    """Add ``toxicity`` (0 to 1) and ``toxic`` (at or over the language's threshold) to every document.
+
+    The network is fitted on at most ``sample`` rows of ``labelled`` (text, lang, toxic), drawn by a hash of the text; copies
+    count once, and rows without a label don't count. Thresholds are placed on all labelled rows. Only the text is scored.
+    Null and empty texts get the score of no words. A language without labels of both kinds has the threshold 0.5;
+    documents without a language count as one language. Columns of the same names are replaced.
+    """
+    rows = labelled.where("toxic is not null").select("text", "lang", F.col("toxic").cast("int").alias("toxic"))
+    shared = fit_sample(draw_texts(rows, sample))
+    return judge(docs, shared, place_thresholds(rows.select("lang", "toxic", scores(shared, "text", fair=True).alias("score"))))
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores for all documents. A fifth of them, by a checksum of doc_id, is held out of the fit."""
+    """Scores for all documents. A fifth of them, by a checksum of doc_id, is held out of the fit.
+
+    Labels meet scores, not texts: only ids and scores are shuffled. A null doc_id has no label, and ``held_out`` is null.
+    """
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    scored = score_toxicity(docs, docs.join(labels.where(~held_out), "doc_id"))
+    labels = read_table(spark, data_dir, "labels").where(~held_out & F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    drawn = labels.where(F.xxhash64("doc_id") <= hash_cut(labels.count(), SAMPLE * 7 // 8)).limit(SAMPLE)
+    shared = fit_sample(docs.join(F.broadcast(drawn), "doc_id").limit(SAMPLE))
+    fair = docs.select("doc_id", "lang", scores(shared, "text", fair=True).alias("score"))
+    scored = judge(docs, shared, place_thresholds(fair.join(labels, "doc_id")))
     return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), F.col("toxic").alias("over_language_threshold"))
