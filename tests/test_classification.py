@@ -80,3 +80,10 @@ def test_report_laws(spark, sf):
     n = spam_models.messages(spark, sf).count()
     assert ((got[["tp", "fp", "tn", "fn"]].sum(axis=1)) == n - n // 2).all()
     assert got.groupby("method")["auc"].nunique().eq(1).all() and got["auc"].between(0, 1).all()
+
+
+def test_decisions_follow_from_probabilities(spark, sf):
+    prob = {r["msg_id"]: r["prob"] for r in spam_models.logistic_predict(spark, sf).collect()}
+    decisions = spam_models.classify_threshold(spark, sf).collect()
+    assert len(decisions) == 3 * len(prob) and {r["threshold"] for r in decisions} == {0.5, 0.35, 0.17}
+    assert all(r["predicted"] == int(prob[r["msg_id"]] > r["threshold"]) for r in decisions)

@@ -263,3 +263,9 @@ def test_selection_criteria_follow_from_the_subsets(spark, sf):
     assert len(rows) == 19
     for r in rows:
         assert r["adj_r2"] == pytest.approx(1 - best[r["size"]] / (n - r["size"] - 1) / (tss / (n - 1)), rel=1e-9)
+
+
+def test_repeated_subset_search_has_one_best_size(spark, sf):
+    rows = salary_models.subset_cross_validation(spark, sf).collect()
+    assert sorted(r["size"] for r in rows) == list(range(1, 20)) and all(r["cv_mse"] > 0 for r in rows)
+    assert [r["cv_mse"] for r in rows if r["best"]] == [min(r["cv_mse"] for r in rows)]
