@@ -10,6 +10,8 @@ that every pass sees the same ranges.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,17 +57,16 @@ def running_totals(
     names = list(weights)
     keyed = df.select("*", _order_key(order).alias("_key"), *[weights[x].cast("long").alias(f"_w_{x}") for x in names])
     placed = cut_lineage(keyed.repartitionByRange(_partitions(df, num_partitions), "_key").withColumn("_bucket", F.spark_partition_id()))
-    sums = placed.groupBy("_bucket").agg(*[F.sum(f"_w_{x}").alias(x) for x in names])
+    # One row for each range, so their offsets are added up here.
+    totals = {r["_bucket"]: r for r in placed.groupBy("_bucket").agg(*[F.sum(f"_w_{x}").alias(x) for x in names]).collect()}
+    offsets = {x: [0, *accumulate(totals[i][x] or 0 if i in totals else 0 for i in range(max(totals, default=-1) + 1))] for x in names}
     if grand_totals is not None:
-        totals = sums.agg(*[F.sum(x).alias(x) for x in names]).first()
-        grand_totals.update({x: totals[x] or 0 for x in names})
-    # One row for each bucket, so a single task can add them up and every task can hold them.
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.select("_bucket", *[F.coalesce(F.sum(x).over(earlier), F.lit(0)).alias(f"_before_{x}") for x in names])
+        grand_totals.update({x: offsets[x][-1] for x in names})
     through = Window.partitionBy("_bucket").orderBy("_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return placed.join(F.broadcast(offsets), "_bucket").select(
+    before = {x: F.get(F.array(*[F.lit(v).cast("long") for v in offsets[x]]), F.col("_bucket")) for x in names}
+    return placed.select(
         *[F.col(f"`{c}`") for c in df.columns],
-        *[(F.sum(f"_w_{x}").over(through) + F.col(f"_before_{x}")).alias(f"{x}_through") for x in names])
+        *[(F.sum(f"_w_{x}").over(through) + before[x]).alias(f"{x}_through") for x in names])
 
 
 def rank_rows(df: DataFrame, order: Order, rank_col: str = "rank", num_partitions: int | None = None) -> DataFrame:
