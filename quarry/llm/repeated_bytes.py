@@ -145,6 +145,15 @@ def sort_segments(batches: Iterator[pa.RecordBatch], length: int = LENGTH) -> It
         yield solve()
 
 
+def join_texts(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Every document with what was ``found`` for its doc_id (of) and the hash of its text (of_text), or nulls.
+
+    Spark shuffles the texts once for all joins made here: they have the same left side, unfiltered, and the same keys.
+    """
+    return docs.select("doc_id", "text").join(
+        found, (F.xxhash64("text") == F.col("of_text")) & F.col("doc_id").eqNullSafe(F.col("of")), "left")
+
+
 def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(doc_id, text_hash, first, n): from byte ``first`` on, ``n`` strings of ``length`` bytes each occur elsewhere, too."""
     ship_package(docs.sparkSession)
@@ -167,12 +176,11 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in chunks(batches, CHUNK_BYTES):
-            if taken := take_segments(rows, common, length):
+            if taken := take_segments([r for r in rows if r[2]], common, length):
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*taken), KINDS)],
                                                  ["anchor", "doc_id", "text_hash", "first", "n", "before", "body"])
 
-    taken = texts.join(wanted, (F.col("text_hash") == F.col("of_text")) & F.col("doc_id").eqNullSafe(F.col("of")))
-    taken = taken.select("doc_id", "text_hash", "anchors", "text").mapInArrow(take, SEGMENT)
+    taken = join_texts(docs, wanted).select(F.col("doc_id").cast("long"), "of_text", "anchors", "text").mapInArrow(take, SEGMENT)
     return taken.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         lambda batches: sort_segments(batches, length), "doc_id long, text_hash long, first long, n long")
 
@@ -200,9 +208,7 @@ def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             out.append({"n_bytes": len(text), "n_removed": len(text) - len(kept), "n_spans": len(spans), "kept": kept})
         return pa.array(out, pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]))
 
-    joined = docs.select("doc_id", "text").join(
-        repeats, (F.xxhash64("text") == F.col("of_text")) & F.col("doc_id").eqNullSafe(F.col("of")), "left")
-    return joined.select("doc_id", remove("text", "repeats").alias("r")).select("doc_id", "r.*")
+    return join_texts(docs, repeats).select("doc_id", remove("text", "repeats").alias("r")).select("doc_id", "r.*")
 
 
 def document_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
