@@ -75,6 +75,23 @@ def rank_rows(df: DataFrame, order: Order, rank_col: str = "rank", num_partition
     return ranked.withColumn(rank_col, F.col("_rows_through").cast("int")).drop("_rows_through")
 
 
+def last_through(df: DataFrame, keys: list[str], order: list[str], value: str, name: str = "last", num_partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the newest non-null ``value`` among the rows of the same ``keys`` up to and including this one.
+
+    Rows go by ascending ``order`` (NULLs first), which should be total among the rows that have a value. A key's rows
+    may be spread over many tasks: each range passes its newest value on to the ranges behind it, as one row.
+    """
+    placed = cut_lineage(df.repartitionByRange(_partitions(df, num_partitions), *keys, *order).withColumn("_range", F.spark_partition_id()))
+    key = F.struct(*keys)
+    newest = F.max(F.when(F.col(value).isNotNull(), F.struct(key.alias("key"), F.struct(*order).alias("place"), F.col(value).alias("value"))))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    passed = placed.groupBy("_range").agg(newest.alias("_newest")).select("_range", F.max("_newest").over(earlier).alias("_passed"))
+    here = Window.partitionBy("_range", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = F.coalesce(F.last(value, ignorenulls=True).over(here), F.when(F.col("_passed.key").eqNullSafe(key), F.col("_passed.value")))
+    # One row for each range, so this side is small whatever the input.
+    return placed.join(F.broadcast(passed), "_range").select(*[F.col(f"`{c}`") for c in df.columns], found.alias(name))
+
+
 def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` numbered 1..k; fewer when the input is smaller.
 

@@ -8,12 +8,12 @@ repeated verdict still multiplies the output as a join would.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.network import dot_components, ipv4_host, payload_bytes, strip_port
 from quarry.functions.parsing import escape_field, unescape_field
-from quarry.operators.ranking import rank_rows, top_k
+from quarry.operators.ranking import last_through, rank_rows, top_k
 from quarry.plans.common import output_folder, publish
 from quarry.sources.readers import read_fields
 from quarry.sources.sinks import write_delimited
@@ -152,17 +152,16 @@ def packets_after_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """Firewall leaks: packets captured while the newest verdict of their connection was ``Blocked``.
 
     Packets and verdicts of a connection are laid in order of time, so each packet looks back at one verdict and no pairs
-    are formed.
+    are formed. A busy connection is spread over tasks by time.
     """
     none = lambda kind: F.lit(None).cast(kind)
     log = read_table(spark, data_dir, "block_log").where("connection_id is not null and logged_at is not null").select(
-        "connection_id", F.col("logged_at").alias("at"), F.struct("logged_at", "action").alias("verdict"), F.lit(0).alias("is_packet"),
+        "connection_id", F.col("logged_at").alias("at"), F.lit(0).alias("is_packet"), "action", F.struct("logged_at", "action").alias("verdict"),
         none("string").alias("time"), none("string").alias("source"), none("string").alias("destination"))
     trace = read_table(spark, data_dir, "ip_trace").where("connection_id is not null and captured_at is not null").select(
-        "connection_id", F.col("captured_at").alias("at"), none(log.schema["verdict"].dataType).alias("verdict"), F.lit(1).alias("is_packet"),
-        "time", "source", "destination")
-    order = Window.partitionBy("connection_id").orderBy("at", "is_packet", F.col("verdict.action").asc_nulls_first())
-    placed = log.unionByName(trace).withColumn("last", F.last("verdict", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        "connection_id", F.col("captured_at").alias("at"), F.lit(1).alias("is_packet"), none("string").alias("action"),
+        none(log.schema["verdict"].dataType).alias("verdict"), "time", "source", "destination")
+    placed = last_through(log.unionByName(trace), ["connection_id"], ["at", "is_packet", "action"], "verdict")
     return placed.where("is_packet = 1 and last.action = 'Blocked'").select(
         "time", "connection_id", "source", "destination", F.col("at").alias("captured_at"), F.col("last.logged_at").alias("blocked_at"))
 

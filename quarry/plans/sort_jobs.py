@@ -102,15 +102,15 @@ def sort_range_boundaries(spark: SparkSession, data_dir: str, num_ranges: int =
 def range_partitioned_sort(spark: SparkSession, data_dir: str, num_ranges: int = 10, out_dir: str | None = None) -> DataFrame:
     """Batch job: label each record with its range from exact cut keys, then write one sorted file per range.
 
-    File ``bucket=i`` holds range i, sorted by key. Each range goes to one task,
-    so ``num_ranges`` bounds the parallelism of the write.
+    File ``bucket=i`` holds range i, sorted by key. Each range has a task of its
+    own, so ``num_ranges`` bounds the parallelism of the write.
     """
     folder = output_folder(spark, "range_partitioned_sort", out_dir)
     staged = _stage(spark, data_dir, folder)
     cuts = range_boundaries(staged, "key", num_ranges)
     labelled = staged.withColumn("bucket", range_bucket(F.col("key"), cuts))
     (
-        labelled.repartition(num_ranges, "bucket")
+        labelled.repartitionById(num_ranges, F.col("bucket"))
         .sortWithinPartitions("bucket", "key")
         .write.partitionBy("bucket").parquet(f"{folder}/ranges")
     )
