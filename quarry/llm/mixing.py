@@ -53,16 +53,18 @@ def source_targets(sizes: DataFrame, most: float = 3.0) -> DataFrame:
     return levels.select("source", "source_size", target.alias("target"))
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame, most: float = 3.0, seed: int = 23) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: DataFrame, most: float = 3.0, seed: int = 23,
+                columns: list[str] | None = None) -> DataFrame:
     """Add ``size`` (words), ``source_size``, ``target`` and ``copies`` to every document.
 
     ``weights`` has one row (source, weight) for each source; a null source is a
     source, and one without a weight gets weight 0. Null and empty texts have size 0 and may
     be copied, which adds no words. Repeated rows are drawn one by one. An
-    empty table stays empty. Columns of the same names are replaced.
+    empty table stays empty. Columns of the same names are replaced. Of ``docs``, only ``columns`` are returned (all by
+    default), and texts that aren't among them aren't shuffled.
     """
     digest = row_digest(docs)
-    sized = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("packed"), F.col("source").alias("source"),
+    sized = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns or docs.columns]).alias("packed"), F.col("source").alias("source"),
                         word_total(F.col("text")).alias("size"), digest.alias("digest"))
     cells = ["source", "size_class", "part"]
     sized = sized.select("*", F.floor(F.log2(F.col("size") + 1) * 4).cast("int").alias("size_class"),
@@ -90,5 +92,5 @@ def mix_sources(docs: DataFrame, weights: DataFrame, most: float = 3.0, seed: in
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources takes, sources weighing 5, 2, 1 in turn."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    return mix_sources(docs, cyclic_weights(docs)).select(
+    return mix_sources(docs, cyclic_weights(docs), columns=["doc_id"]).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))

@@ -37,6 +37,8 @@ def test_mix_comes_near_its_targets(spark):
                     for d in (docs.repartition(3), docs.repartition(7)))
     assert sorted(map(repr, first)) == sorted(map(repr, again))
     assert len(first) == len(rows)
+    narrow = mix_sources(docs, cyclic_weights(docs), columns=["doc_id"]).select("doc_id", "size", "target", "copies").collect()
+    assert sorted(map(repr, map(tuple, narrow))) == sorted(repr((r.doc_id, r.size, r.target, r.copies)) for r in first)
     taken, target, largest = Counter(), {}, defaultdict(int)
     for r in first:
         assert r.size == len(words(r.text)) and 0 <= r.copies <= 3
