@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from quarry.operators.ranking import running_totals
 
 
-def order_by(df: DataFrame, *keys: Column) -> DataFrame:
-    """Global order: a sampled range exchange, then a sort inside each partition."""
-    return df.orderBy(*keys)
-
-
 def range_boundaries(df: DataFrame, key: str, n: int) -> list:
     """The ``n - 1`` equal-depth cut keys of ``key``: 0-based positions i*floor(m/n) of the m sorted keys.
 

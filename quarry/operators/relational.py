@@ -6,20 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def count_by(df: DataFrame, keys: list[str], name: str = "n") -> DataFrame:
-    """Rows per key, aggregated partially on each partition before the shuffle."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
-def sum_by(df: DataFrame, keys: list[str], col: str, name: str) -> DataFrame:
-    return df.groupBy(*keys).agg(F.sum(col).alias(name))
-
-
-def count_distinct_by(df: DataFrame, keys: list[str], col: str, name: str) -> DataFrame:
-    """Exact distinct count per key; NULL values are not counted."""
-    return df.groupBy(*keys).agg(F.count_distinct(col).alias(name))
-
-
 def argmax_by(score: Column, item: Column) -> Column:
     """Aggregate: the item with the highest score, ties to the smaller item; NULL scores never win.
 
@@ -29,24 +15,6 @@ def argmax_by(score: Column, item: Column) -> Column:
     return F.min(F.when(score.isNotNull(), F.struct((-score).alias("neg_score"), item.alias("item"))))
 
 
-def rows_in(df: DataFrame, ids: DataFrame, on: str) -> DataFrame:
-    return df.join(ids, on, "left_semi")
-
-
-def rows_not_in(df: DataFrame, ids: DataFrame, on: str) -> DataFrame:
-    return df.join(ids, on, "left_anti")
-
-
 def replace_where(df: DataFrame, col: str, predicate: Column, value) -> DataFrame:
     """Overwrite ``col`` with ``value`` where ``predicate`` holds."""
     return df.withColumn(col, F.when(predicate, F.lit(value)).otherwise(F.col(col)))
-
-
-def drop_missing(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Keep rows with no NULL in ``columns`` (all columns by default)."""
-    return df.dropna(how="any", subset=columns)
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Remove duplicate rows with a hash aggregate on all columns."""
-    return df.distinct()
