@@ -13,7 +13,7 @@ import base64
 import os
 from array import array
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import accumulate, pairwise
 from sys import byteorder
@@ -27,7 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import add_column, blocks
+from quarry.llm.common import add_column, blocks, with_columns
 from quarry.sources.storage import ship_package
 from quarry.sources.tables import read_table
 
@@ -164,6 +164,39 @@ def worker_encoder(shared: Broadcast) -> WordEncoder:
     return WordEncoder(*shared.value)
 
 
+def token_lists(texts: pa.Array, known: WordEncoder, split: Callable[[str], list[str]]) -> pa.ListArray:
+    """The token ids of each text."""
+    sizes, found = np.zeros(len(texts) + 1, np.int64), array("i")
+    for parts in blocks(texts.to_pylist(), BLOCK):
+        words = [split(part) for _, part in parts]
+        known.learn({w for some in words for w in some if w not in known})
+        for (row, _), some in zip(parts, words):
+            before = len(found)
+            found.frombytes(b"".join(map(known.__getitem__, some)))
+            sizes[row + 1] += len(found) - before
+        if len(known) > KNOWN_WORDS:
+            known.clear()
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.frombuffer(found, np.int32)))
+
+
+def open_vocabulary(ranks: dict[bytes, int]) -> duckdb.DuckDBPyConnection:
+    """A database that decodes: the bytes of each token, in hexadecimal digits."""
+    return open_database(vocabulary=pa.table({"id": pa.array(ranks.values(), pa.int32()), "piece": [p.hex() for p in ranks]}))
+
+
+def token_bytes(lists: pa.ListArray, database: duckdb.DuckDBPyConnection) -> pa.Array:
+    """What each list of token ids stands for."""
+    row, flat = pc.list_parent_indices(lists), pc.list_flatten(lists)
+    found: list[list[bytes]] = [[] for _ in range(len(lists))]
+    for at in range(0, len(flat), BLOCK):
+        some = flat.slice(at, BLOCK)
+        database.register("tokens", pa.table({"row": row.slice(at, BLOCK), "id": some, "place": np.arange(len(some), dtype=np.int32)}))
+        for number, data in database.execute(DECODE_SQL).fetchall():
+            found[number].append(data)
+        database.unregister("tokens")
+    return pa.array(map(b"".join, found), pa.binary())
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Add ``ids``, the token ids of the text column; null and empty texts have none.
 
@@ -179,17 +212,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", pattern
 
         known, split = worker_encoder(shared), regex.compile(pattern).findall
         for texts in batches:
-            sizes, found = np.zeros(len(texts) + 1, np.int64), array("i")
-            for parts in blocks(texts.to_pylist(), BLOCK):
-                words = [split(part) for _, part in parts]
-                known.learn({w for some in words for w in some if w not in known})
-                for (row, _), some in zip(parts, words):
-                    before = len(found)
-                    found.frombytes(b"".join(map(known.__getitem__, some)))
-                    sizes[row + 1] += len(found) - before
-                if len(known) > KNOWN_WORDS:
-                    known.clear()
-            yield pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.frombuffer(found, np.int32)))
+            yield token_lists(texts, known, split)
 
     return add_column(docs, "ids", ids.asNondeterministic(), text)
 
@@ -201,28 +224,42 @@ def decode(rows: DataFrame, ranks: dict[bytes, int], ids: str = "ids") -> DataFr
 
     @F.arrow_udf("binary")
     def bytes_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = shared.value
-        database = open_database(vocabulary=pa.table({"id": pa.array(pieces.values(), pa.int32()), "piece": [p.hex() for p in pieces]}))
-        for lists in batches:
-            row, flat = pc.list_parent_indices(lists), pc.list_flatten(lists)
-            found: list[list[bytes]] = [[] for _ in lists]
-            for at in range(0, len(flat), BLOCK):
-                some = flat.slice(at, BLOCK)
-                database.register("tokens", pa.table({"row": row.slice(at, BLOCK), "id": some, "place": np.arange(len(some), dtype=np.int32)}))
-                for number, data in database.execute(DECODE_SQL).fetchall():
-                    found[number].append(data)
-            yield pa.array(map(b"".join, found), pa.binary())
+        with open_vocabulary(shared.value) as database:
+            for lists in batches:
+                yield token_bytes(lists, database)
 
     return add_column(rows, "bytes", bytes_of.asNondeterministic(), ids)
 
 
+def round_trip(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """Add ``ids`` and ``bytes``: the same as ``encode`` followed by ``decode``.
+
+    Both happen in one Python process for each task, where the two operators in a row keep two of them in memory.
+    """
+    ship_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast((ranks, merge_table(ranks)))
+
+    @F.arrow_udf("struct<ids: array<int>, bytes: binary>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        import regex
+
+        known, split = worker_encoder(shared), regex.compile(pattern).findall
+        with open_vocabulary(known.ranks) as database:
+            for texts in batches:
+                lists = token_lists(texts, known, split)
+                yield pa.StructArray.from_arrays([lists, token_bytes(lists, database)], ["ids", "bytes"])
+
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("packed"))
+    found = packed.withColumn("found", both.asNondeterministic()(F.col("packed").getField(text)))
+    return with_columns(found, "packed", ids=F.col("found.ids"), bytes=F.col("found.bytes"))
+
+
 def document_byte_pairs(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
     """Number and hash of every document's token ids, and the hash of what they decode to.
 
     The vocabulary is a rank file of 50,256 tokens in the folder that TOKENIZER_DIR names, unless another is given.
     """
     ranks = read_ranks(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    encoded = encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), ranks).drop("text")
-    return decode(encoded, ranks).select(
+    return round_trip(read_table(spark, data_dir, "documents").select("doc_id", "text"), ranks).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
         F.sha2("bytes", 256).alias("decoded_sha256"))

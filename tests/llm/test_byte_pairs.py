@@ -8,7 +8,7 @@ import random
 import pytest
 import tiktoken
 
-from quarry.llm.byte_pairs import SPLIT_PATTERN, decode, encode, merge_table, read_ranks, WordEncoder
+from quarry.llm.byte_pairs import SPLIT_PATTERN, decode, document_byte_pairs, encode, merge_table, read_ranks, round_trip, WordEncoder
 from tests.llm.texts import SCHEMA, collection
 
 
@@ -40,6 +40,17 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, ranks, library):
     assert decode(encode(docs.limit(0), ranks), ranks).count() == 0
 
 
+def test_round_trip_equals_both_steps_and_needs_one_process(spark, ranks, scratch_dir):
+    rows = collection(5) + [(1000 + i, t, "x", "y", 0, "s", 0) for i, t in enumerate(odd_texts())]
+    docs = spark.createDataFrame(rows, SCHEMA.replace("size int", "Ids int")).repartition(3)
+    found, expected = round_trip(docs, ranks), decode(encode(docs, ranks), ranks)
+    assert found.columns == expected.columns
+    assert sorted(found.collect(), key=str) == sorted(expected.collect(), key=str)
+    docs.select("doc_id", "text").write.parquet(f"{scratch_dir}/documents.parquet")
+    plan = document_byte_pairs(spark, scratch_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_joined_windows_equal_the_encoding_of_the_whole(ranks, library):
     rng, words = random.Random(6), WordEncoder(ranks, merge_table(ranks))
     for size in range(1, 9):
