@@ -10,13 +10,16 @@ vertex by sqrt(2m). Only edges are moved, never lists of neighbours.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.ranking import running_totals
 from quarry.sources.sinks import write_table
 from quarry.sources.storage import cut_lineage, job_folder, ship_package
 
@@ -147,37 +150,113 @@ def clustering(edges: DataFrame) -> DataFrame:
     return joined.withColumn("coefficient", F.when(F.col("degree") > 1, 2 * F.col("n_triangles") / pairs))
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, slice_edges: int = 100_000) -> DataFrame:
+def _packed_links(pairs: DataFrame, vertices: DataFrame, block_vertices: int) -> DataFrame:
+    """Slices (block, part, sources, first, targets) of the links that leave a block's vertices.
+
+    Links are ordered by where they lead. ``sources`` are places in the block; the links to the i-th of ``targets`` start at the
+    i-th of ``first``. A block also has an empty slice, its part -1, by which its own state is passed on.
+    """
+    end = lambda name: vertices.select(F.col("vertex").alias(name), F.struct("number", "parts").alias(f"{name}_end"))
+    ends = pairs.join(end("u"), "u").join(end("v"), "v")
+    both = ends.select(F.inline(F.array(
+        F.struct(F.col("u_end").alias("source"), F.col("v_end.number").alias("target")),
+        F.struct(F.col("v_end").alias("source"), F.col("u_end.number").alias("target")))))
+    links = both.select(
+        F.floor(F.col("source.number") / block_vertices).alias("block"), F.pmod(F.xxhash64("target"), "source.parts").alias("part"),
+        (F.col("source.number") % block_vertices).cast("int").alias("source"), "target")
+
+    def packed(table: pa.Table) -> pa.Table:
+        source, target = table["source"].to_numpy(), table["target"].to_numpy()
+        order = np.argsort(target, kind="stable")
+        targets, first = np.unique(target[order], return_index=True)
+        arrays = source[order], first.astype(np.int32), targets
+        return pa.table({"block": table["block"][:1], "part": table["part"][:1],
+                         **{name: pa.array([a.tobytes()], pa.binary()) for name, a in zip(("sources", "first", "targets"), arrays)}})
+
+    kind = "block long, part long, sources binary, first binary, targets binary"
+    empty = F.lit(b"")
+    own = vertices.select("block").distinct().select("block", F.lit(-1).cast("long"), empty, empty, empty)
+    return links.groupBy("block", "part").applyInArrow(packed, kind).union(own)
+
+
+def _send(batches: Iterator[pa.RecordBatch], block_vertices: int) -> Iterator[pa.RecordBatch]:
+    """What each slice of links adds to the inflow of the vertices it leads to, as one row for each of their blocks."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            block, part, sources, first, targets, state = (c[row] for c in batch.columns)
+            if part.as_py() < 0:
+                rows = [(block.as_py(), None, state.as_py())]
+            else:
+                sources, first, targets = (np.frombuffer(c.as_buffer(), kind) for c, kind in ((sources, np.int32), (first, np.int32), (targets, np.int64)))
+                score, _, degree = np.frombuffer(state.as_buffer()).reshape(3, -1)
+                sums = np.add.reduceat((score / degree)[sources], first)
+                blocks, places = np.divmod(targets, block_vertices)
+                cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1), len(blocks)]
+                rows = [(int(blocks[a]), places[a:b].astype(np.int32).tobytes(), sums[a:b].tobytes()) for a, b in pairwise(cuts)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary()))],
+                                             ["block", "places", "amounts"])
+
+
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, slice_edges: int = 1_000_000,
+              block_vertices: int = 100_000) -> DataFrame:
     """(vertex, degree, score) of the undirected graph, each score within ``tolerance`` of its exact value, relatively.
 
     Scores solve score = (1 - damping) / N + damping * inflow. On an undirected graph the steps can be weighted by Chebyshev
     polynomials, which needs about a quarter of the plain number of steps; their number follows from N and the tolerance.
-    A vertex with many edges is cut into slices of about ``slice_edges``, so no task has to send all of its score. Every
-    vertex also has a link to itself that carries its own state, so a step reads the scores once.
+    Vertices are numbered in blocks of ``block_vertices``, and a block's scores are one array. Its links are packed once, in slices of about
+    ``slice_edges``, so that no task has to hold all links of a vertex. A step moves sums for whole arrays of vertices.
     """
     spark, folder = edges.sparkSession, job_folder(edges.sparkSession, "page-rank")
-    both = write_table(clean_edges(edges), f"{folder}/edges")
-    degrees = write_table(both.groupBy(F.col("src").alias("vertex")).agg(F.count(F.lit(1)).alias("degree")), f"{folder}/degrees")
+    ship_package(spark)
+    pairs = write_table(undirected_edges(edges), f"{folder}/edges")
+    degrees = write_table(symmetrize(pairs).groupBy(F.col("src").alias("vertex")).agg(F.count(F.lit(1)).alias("degree")), f"{folder}/degrees")
     n = degrees.count()
     if n == 0:
         return degrees.withColumn("score", F.lit(0.0))
-    slices = F.ceil(F.col("degree") / slice_edges).cast("int")
-    links = both.join(degrees, both.src == degrees.vertex).select("src", F.pmod(F.xxhash64("dst"), slices).cast("int").alias("part"), "dst")
-    own = degrees.select(F.col("vertex").alias("src"), F.lit(0).alias("part"), F.col("vertex").alias("dst"))
-    links = cut_lineage(links.unionByName(own).repartition("src", "part"))
+    numbered = running_totals(degrees, [("vertex", "asc")], {"rows": F.lit(1)}).select("vertex", "degree", (F.col("rows_through") - 1).alias("number"))
+    blocked = numbered.withColumn("block", F.floor(F.col("number") / block_vertices))
+    parts = F.ceil(F.sum("degree").over(Window.partitionBy("block")) / slice_edges)
+    vertices = write_table(blocked.withColumn("parts", parts), f"{folder}/vertices")
+    links = cut_lineage(_packed_links(pairs, vertices, block_vertices))
+    slices = write_table(links.select("block", "part"), f"{folder}/slices")
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _send(batches, block_vertices)
+
+    def begin(table: pa.Table) -> pa.Table:
+        degree = table.sort_by("number")["degree"].to_numpy().astype(float)
+        state = np.stack([np.full(len(degree), 1 / n), np.zeros(len(degree)), degree])
+        return pa.table({"block": table["block"][:1], "state": pa.array([state.tobytes()], pa.binary())})
+
+    def step_by(weight: float) -> Callable[[pa.Table], pa.Table]:
+        def step(table: pa.Table) -> pa.Table:
+            own = table.filter(pc.is_null(table["places"]))["amounts"][0]
+            score, before, degree = np.frombuffer(own.as_buffer()).reshape(3, -1)
+            inflow = np.zeros(len(score))
+            for places, amounts in zip(table["places"], table["amounts"]):
+                if places.is_valid:
+                    inflow[np.frombuffer(places.as_buffer(), np.int32)] += np.frombuffer(amounts.as_buffer())
+            plain = (1 - damping) / n + damping * inflow
+            state = np.stack([weight * (plain - before) + before, score, degree])
+            return pa.table({"block": table["block"][:1], "state": pa.array([state.tobytes()], pa.binary())})
+        return step
 
     rate = damping / (1 + math.sqrt(1 - damping**2))
     steps = math.ceil(math.log(tolerance * (1 - damping) / (4 * n)) / math.log(rate))
-    state, weight = degrees.select("vertex", "degree", F.lit(1 / n).alias("score"), F.lit(0.0).alias("before")), 1.0
-    is_own = F.col("src") == F.col("dst")
+    kind, weight = "block long, state binary", 1.0
+    state = vertices.select("block", "number", "degree").groupBy("block").applyInArrow(begin, kind)
     for step in range(1, steps + 1):
-        sent = state.select("*", F.explode(F.sequence(F.lit(0), slices - 1)).alias("part")).withColumnRenamed("vertex", "src")
-        met = links.join(sent, ["src", "part"]).groupBy(F.col("dst").alias("vertex")).agg(
-            F.sum(F.when(~is_own, F.col("score") / F.col("degree"))).alias("inflow"),
-            *[F.max(F.when(is_own, F.col(c))).alias(c) for c in ("degree", "score", "before")])
-        plain = (1 - damping) / n + damping * F.col("inflow")
-        state = met.select("vertex", "degree", (weight * (plain - F.col("before")) + F.col("before")).alias("score"), F.col("score").alias("before"))
+        met = links.join(slices.join(state, "block").hint("shuffle_hash"), ["block", "part"])
+        sent = met.select(*links.columns, "state").mapInArrow(send, "block long, places binary, amounts binary")
+        state = sent.groupBy("block").applyInArrow(step_by(weight), kind)
         weight = 1 / (1 - damping**2 * (weight / 4 if step > 1 else 0.5))
         if step % 5 == 0 or step == steps:
             state = write_table(state, f"{folder}/scores-{step}")
-    return state.select("vertex", "degree", "score")
+
+    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, packed in zip(*batch.columns):
+                score = np.frombuffer(packed.as_buffer()).reshape(3, -1)[0]
+                yield pa.RecordBatch.from_arrays([pa.array(block.as_py() * block_vertices + np.arange(len(score))), pa.array(score)], ["number", "score"])
+
+    return vertices.join(state.mapInArrow(scores, "number long, score double"), "number").select("vertex", "degree", "score")

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators import graph
 from quarry.operators.graph import page_rank
 from quarry.plans import graph_jobs, network_jobs, store_models, text_jobs
 from quarry.sources.readers import read_headed_fields
@@ -76,6 +77,18 @@ def test_page_rank_solves_its_equations(spark, sf, slice_edges):
     np.testing.assert_allclose(found.score, exact, rtol=1e-6)
 
 
+def test_page_rank_steps_move_arrays_of_vertices(spark, sf):
+    """Small blocks give the same scores, and a step reads a row for each slice of links, not for each link."""
+    edges = spark.read.parquet(f"{sf}/graph_edges.parquet").where("src < 300 and dst < 300")
+    whole, blocks = (page_rank(edges, block_vertices=size, slice_edges=500).toPandas().set_index("vertex").sort_index() for size in (1000, 70))
+    np.testing.assert_allclose(blocks.score, whole.score, rtol=1e-9)
+    read = []
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(graph, "cut_lineage", lambda df: read.append(df.count()) or df.checkpoint())
+        page_rank(edges)
+    assert read == [2]
+
+
 def test_ranks_from_text_sum_to_one(spark, odd):
     assert graph_jobs.page_rank(spark, odd).agg(F.sum("score")).first()[0] == pytest.approx(1)
 
