@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from quarry.llm.quality import BITS, GramModel, fit_quality_rules, judge_quality
+from quarry.llm.quality import BITS, GramModel, count_grams, fit_quality_rules, judge_quality
 from quarry.llm.secrets import find_candidates, scan_secrets
 from quarry.llm.token_counts import count_pieces
 from quarry.llm.toxicity import score_toxicity
@@ -58,13 +58,37 @@ def test_rare_languages_have_their_own_band(spark):
     assert kept == {r[0] for r in rows if r[2] != "en"}
 
 
-def test_probabilities_of_a_context_add_up():
+def test_probabilities_of_a_context_add_up(spark):
     rng = np.random.default_rng(9)
-    codes, n = np.unique(rng.integers(0, 9, 3000) * 4161 % 2**24 | rng.integers(0, 64, 3000), return_counts=True)
-    model = GramModel.fit(codes, n)
-    for context in (int(codes[0]) >> BITS, int(codes[-1]) >> BITS, 2**18 - 1):
-        every = np.arange(64, dtype=np.uint32) | np.uint32(context << BITS)
-        assert abs(np.exp(model.logs(every)).sum() - 1) < 1e-6
+    step = 1 + (1 << BITS) + (1 << 2 * BITS)
+    codes, n = np.unique(rng.integers(0, 9, 3000) * step << BITS | rng.integers(0, 64, 3000), return_counts=True)
+    model = GramModel.fit(spark.createDataFrame(list(zip(codes.tolist(), n.tolist())), "gram long, n long"))
+    for context in (int(codes[0]) >> BITS, int(codes[-1]) >> BITS, 2**46 - 1):
+        every = model.logs(spark.range(context << BITS, (context + 1) << BITS).toDF("gram"))
+        assert every.count() == 1 << BITS
+        assert abs(every.agg(F.sum(F.exp("log"))).first()[0] - 1) < 1e-6
+
+
+def test_letters_of_all_scripts_stay_apart(spark):
+    rng = random.Random(21)
+    texts = ["".join(chr(rng.randrange(0x4E00, 0x9FFF)) for _ in range(rng.randrange(0, 90))) for _ in range(400)] + [None, "", "жук", "ДОМ дом"]
+    found = count_grams(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)).collect()
+    expected = Counter(t[i:i + 4].replace(" ", "\0") for t in texts if t for i in range(len(t) - 3))
+    # The code of a run is its characters one after another; a space counts as 0.
+    assert {(r.gram % 2**64).to_bytes(8, "big").decode("utf-16-be"): r.n for r in found} == expected
+
+
+def test_rare_runs_count_like_frequent_ones(spark):
+    docs = spark.createDataFrame(collection(22), SCHEMA).repartition(3)
+    other = docs.withColumn("text", F.concat("text", F.lit(" Übung 漢字仮名"))).unionByName(docs)  # with runs that the model has never seen
+    results = []
+    for most in (1 << 20, 200, 0):
+        rules = fit_quality_rules(docs, common_runs=most)
+        assert len(rules.common.value[0]) <= most
+        judged = [r for rows in (docs, other) for r in judge_quality(rows, rules).collect()]
+        results.append(sorted((str(r.doc_id), str(r.text), str(r.lang), r.kept, round(r.bits or 0, 6)) for r in judged))
+    assert results[0] == results[1] == results[2]
+    assert len(results[0]) == 3 * docs.count()
 
 
 def test_pieces_equal_greedy_search(spark):
