@@ -24,6 +24,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -42,6 +43,7 @@ BLOCK = 1 << 20  # characters of text handled at a time
 KNOWN_WORDS = 400_000
 SPLITS = 16  # parts of each run, by the second tokenizer's id
 RUN_RECORDS = 1 << 21
+RUN_DOCUMENTS = 1 << 17  # bounds the scores that a task holds, however short the texts
 PLACE_BITS = 22  # a run has fewer documents than this many bits can number
 FAN_IN = 256  # runs merged at a time
 
@@ -197,7 +199,7 @@ def spill_links(docs: DataFrame, tokenizer_file: str, model_file: str) -> tuple[
                 if held > 8 << 20 or number == len(texts) - 1:
                     yield batch(rows, packed.slice(sent, len(rows)))
                     rows, held, sent = [], 0, sent + len(rows)
-                if run.held >= RUN_RECORDS:
+                if run.held >= RUN_RECORDS or len(run.rows) >= RUN_DOCUMENTS:
                     yield batch(list(run.write(base | runs, known.share * known.width)), None)
                     runs += 1
         if run.held:
@@ -266,35 +268,36 @@ def count_links(runs: DataFrame) -> DataFrame:
             return runs.drop("run")
 
 
-
-
-def send_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(row, n_best, count_sum) of the documents in each part of a run, given its split's totals in the same row."""
-    for batch in batches:
-        for width, *packed in zip(*(c.to_pylist() for c in batch.columns)):
-            times, totals = map(expand, packed[:2])
-            rows, records, pairs = map(expand_sorted, packed[2:])
-            first = np.flatnonzero(np.diff(pairs // width, prepend=-1))
-            highest = np.repeat(np.maximum.reduceat(totals, first), np.diff(first, append=len(pairs)))
+def send_back(runs: pa.Table, totals: pa.Table) -> pa.Table:
+    """(row, n_best, count_sum) of the documents in some whole runs, given the totals of every split."""
+    scores = {None: np.empty((3, 0), np.int64)}  # a task may have no run
+    for split, width, pairs, counts in zip(*(totals[c].to_pylist() for c in ("split", "width", "pairs", "totals"))):
+        pairs, counts = expand_sorted(pairs), expand(counts)
+        first = np.flatnonzero(np.diff(pairs // width, prepend=-1))
+        highest = np.repeat(np.maximum.reduceat(counts, first), np.diff(first, append=len(pairs)))
+        parts = runs.filter(pc.equal(runs["split"], split))
+        for run, rows, records, times in zip(*(parts[c].to_pylist() for c in ("run", "rows", "records", "times"))):
+            if run not in scores:
+                rows = expand_sorted(rows)
+                scores[run] = rows, *np.zeros((2, len(rows)), np.int64)
+            _, n_best, count_sum = scores[run]
+            records, times = expand_sorted(records), expand(times)
             at, places = np.searchsorted(pairs, records >> PLACE_BITS), records & (1 << PLACE_BITS) - 1
-            n_best, count_sum = np.zeros((2, len(rows)), np.int64)
-            np.add.at(n_best, places, times * (totals[at] == highest[at]))
-            np.add.at(count_sum, places, times * totals[at])
-            met = np.flatnonzero(count_sum)
-            yield pa.RecordBatch.from_arrays([pa.array(x[met]) for x in (rows, n_best, count_sum)], ["row", "n_best", "count_sum"])
+            np.add.at(n_best, places, times * (counts[at] == highest[at]))
+            np.add.at(count_sum, places, times * counts[at])
+    return pa.table([np.concatenate(column) for column in zip(*scores.values())], ["row", "n_best", "count_sum"])
 
 
 def link_scores(runs: DataFrame, width: int) -> DataFrame:
     """(row, n_best, count_sum) for every document in the runs.
 
-    A split's totals are copied once for every 16 runs, so that no task has to take all runs of a split.
+    All parts of a run go to one task, so each document has a single row of scores. A task takes about four runs and a
+    copy of all totals, which are much smaller.
     """
-    shares = max(1, runs.select("run").distinct().count() // 16)
-    totals = count_links(runs).withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    shares = max(1, runs.select("run").distinct().count() // 4)
+    totals = count_links(runs).select("*", F.lit(width).alias("width"), F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"))
     parts = runs.select("split", "run", "rows", "records", "times", F.pmod(F.xxhash64("run"), F.lit(shares)).cast("int").alias("share"))
-    met = parts.join(totals, ["split", "share"]).select(F.lit(width).alias("width"), "times", "totals", "rows", "records", "pairs")
-    scores = met.mapInArrow(send_back, "row long, n_best long, count_sum long")
-    return scores.groupBy("row").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
+    return parts.groupBy("share").cogroup(totals.groupBy("share")).applyInArrow(send_back, "row long, n_best long, count_sum long")
 
 
 def align_tokenizers(docs: DataFrame, tokenizer_file: str, model_file: str,

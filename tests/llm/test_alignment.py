@@ -70,3 +70,18 @@ def test_many_small_runs_merged_in_steps(spark, monkeypatch):
     monkeypatch.setattr(alignment, "FAN_IN", 3)
     rows = collection(10, 30)
     check(spark, rows)
+
+
+def test_scores_of_many_runs_are_one_row_a_document_before_any_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(alignment, "RUN_RECORDS", 50)
+    plans, link_scores = [], alignment.link_scores
+
+    def watched(runs, width):
+        assert runs.select("run").distinct().count() > 32
+        scores = link_scores(runs, width)
+        plans.append(scores._jdf.queryExecution().executedPlan().toString())
+        return scores
+
+    monkeypatch.setattr(alignment, "link_scores", watched)
+    check(spark, collection(12, 60) + [(2000 + i, t, "x", "y", 0, "s", 0) for i, t in enumerate([None, "", "again again", "again again"])])
+    assert len(plans) == 1 and "hashpartitioning(row" not in plans[0]
