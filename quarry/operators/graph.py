triangles: list the triangles of sparse graphs by joins

Symptom: cost grew faster than the edges. From 0.56 to 5.6 million edges (ten copies of a graph with shifted ids), shuffle went from 59 to 1580 MB (power 1.43) and JVM CPU from 12.5 to 308 seconds (power 1.39).
Evidence: each edge is copied once for every colour of vertices, and the number of colours grows with the root of the edges: 8 copies at 5.6 million edges. The graph has only two wedges (two edges that leave the same vertex) for each edge.
Fix: wedges are counted first. If there are fewer than copies, triangles are wedges joined with the edge that closes them; otherwise colours are used as before, which bounds the cost of dense graphs.
Effect: at 1 GB of input CPU 417 -> 243 s, shuffle 1.44 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 503 -> 117 MB; at 6 GB of input CPU 2691 -> 746 s, shuffle 16.99 -> 4.09 GB, spill 0.62 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 74 -> 10 s, peak JVM execution memory of a task 973 -> 604 MB; with hot keys, at 1 GB of input CPU 649 -> 266 s, shuffle 2.69 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 436 -> 151 MB.

@@ -1,10 +1,12 @@
 """Undirected graph operators: cleaning, adjacency and triangle listing.
 
-Triangles are found in groups of edges. Vertices get colours by a hash, and each
-triple of colours has a task with all edges between them, so a triangle lies
-whole in the task of its corners' colours. Edges are directed from the endpoint
-of smaller (degree, id) to the larger one, which bounds the edges that leave a
-vertex by sqrt(2m). Only edges are moved, never lists of neighbours.
+Edges are directed from the endpoint of smaller (degree, id) to the larger one,
+which bounds the edges that leave a vertex by sqrt(2m). In sparse graphs, joins
+find the triangles: every two edges that leave a vertex are a wedge, and an edge
+between their other ends closes it. Dense graphs have too many wedges. There,
+vertices get colours by a hash, and each triple of colours has a task with all
+edges between them, so a triangle lies whole in the task of its corners' colours.
+Only edges and wedges are moved, never lists of neighbours.
 """
 
 from __future__ import annotations
@@ -75,13 +77,28 @@ def oriented_edges(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _by_colours(edges: DataFrame) -> DataFrame:
+def _few_wedges(oriented: DataFrame) -> bool:
+    """Whether there are fewer pairs of edges that leave the same vertex than copies of edges that colours need."""
+    fans = oriented.groupBy("low").agg(F.count("*").alias("fan"))
+    edges, wedges = fans.agg(F.sum("fan"), F.sum(F.expr("fan * (fan - 1) div 2"))).first()
+    return not edges or wedges <= edges * math.sqrt(6 * edges / TRIPLE_EDGES)
+
+
+def _closed_wedges(oriented: DataFrame) -> DataFrame:
+    """Triangles (a, b, c), from every two edges that leave the same vertex and whose other ends are joined."""
+    pairs = oriented.select(F.least("low", "high").alias("u"), F.greatest("low", "high").alias("v"))
+    wedges = oriented.select("low", F.col("high").alias("u")).join(oriented.select("low", F.col("high").alias("v")), "low").where("u < v")
+    corners = {"a": F.least("low", "u"), "b": F.greatest("u", F.least("low", "v")), "c": F.greatest("low", "v")}
+    return wedges.join(pairs, ["u", "v"], "left_semi").select(*[corner.cast("long").alias(name) for name, corner in corners.items()])
+
+
+def _by_colours(oriented: DataFrame) -> DataFrame:
     """Directed edges (low, high, low_colour, high_colour) copied to every triple of colours that holds both of theirs.
 
     The number of colours doubles until no triple has much more than ``TRIPLE_EDGES`` edges. With q colours an edge is copied q
     times and a triple has about 6/q^2 of all edges.
     """
-    oriented, q = cut_lineage(oriented_edges(undirected_edges(edges))), 1
+    q = 1
     while True:
         colour = lambda name: F.pmod(F.xxhash64(name), F.lit(q)).cast("int")
         coloured = oriented.select("low", "high", colour("low").alias("low_colour"), colour("high").alias("high_colour"))
@@ -128,7 +145,10 @@ def triangles(edges: DataFrame) -> DataFrame:
     def listed(table: pa.Table) -> pa.Table:
         return pa.table([np.concatenate(corner) for corner in zip(*_triangles_of_triple(table))], ["a", "b", "c"])
 
-    return _by_colours(edges).groupBy("triple").applyInArrow(listed, "a long, b long, c long")
+    oriented = cut_lineage(oriented_edges(undirected_edges(edges)))
+    if _few_wedges(oriented):
+        return _closed_wedges(oriented)
+    return _by_colours(oriented).groupBy("triple").applyInArrow(listed, "a long, b long, c long")
 
 
 def triangle_count(edges: DataFrame) -> DataFrame:
@@ -138,7 +158,8 @@ def triangle_count(edges: DataFrame) -> DataFrame:
     def counted(table: pa.Table) -> pa.Table:
         return pa.table({"n": [sum(len(a) for a, _, _ in _triangles_of_triple(table))]})
 
-    return _by_colours(edges).groupBy("triple").applyInArrow(counted, "n long").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
+    oriented = cut_lineage(oriented_edges(undirected_edges(edges)))
+    return _by_colours(oriented).groupBy("triple").applyInArrow(counted, "n long").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
 
 
 def clustering(edges: DataFrame) -> DataFrame:

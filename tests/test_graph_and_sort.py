@@ -101,3 +101,19 @@ def test_triangles_in_many_colours(spark, monkeypatch):
         found = [tuple(r) for r in graph.triangles(edges).collect()]
         assert len(found) == len(expected) and set(found) == expected
         assert graph.triangle_count(edges).first().n == len(expected)
+
+
+def test_sparse_graphs_are_joined_and_dense_ones_coloured(spark, monkeypatch):
+    monkeypatch.setattr(graph, "TRIPLE_EDGES", 100)
+    ring = [(i, (i + step) % 300) for i in range(300) for step in (1, 2)] + [(0, i) for i in range(5, 200)]
+    dense = list(itertools.combinations(range(40), 2))
+    for pairs, joined in ((ring, True), (dense, False)):
+        odd = [(None, 1), (1, None), (7, 7), pairs[3], pairs[3][::-1]]
+        found = graph.triangles(spark.createDataFrame(pairs + odd, "src long, dst long"))
+        assert ("FlatMapGroupsInArrow" not in found._jdf.queryExecution().executedPlan().toString()) == joined
+        known = {tuple(sorted(p)) for p in pairs}
+        near = {v: {x for p in known if v in p for x in p} for p in known for v in p}
+        expected = sorted((a, b, c) for a, b in known for c in near[a] & near[b] if c > b)
+        assert found.dtypes == [("a", "bigint"), ("b", "bigint"), ("c", "bigint")]
+        assert sorted(map(tuple, found.collect())) == expected
+    assert graph.triangles(spark.createDataFrame([(None, 1), (2, 2)], "src long, dst long")).count() == 0
