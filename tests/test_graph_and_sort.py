@@ -117,3 +117,14 @@ def test_sparse_graphs_are_joined_and_dense_ones_coloured(spark, monkeypatch):
         assert found.dtypes == [("a", "bigint"), ("b", "bigint"), ("c", "bigint")]
         assert sorted(map(tuple, found.collect())) == expected
     assert graph.triangles(spark.createDataFrame([(None, 1), (2, 2)], "src long, dst long")).count() == 0
+
+
+def test_clustering_of_a_sparse_graph_copies_no_edges(spark, monkeypatch):
+    monkeypatch.setattr(graph, "TRIPLE_EDGES", 100)
+    pairs = [(i, (i + step) % 300) for i in range(300) for step in (1, 2)] + [(400, 401), (0, 400)]
+    odd = [(None, 1), (1, None), (7, 7), pairs[3], pairs[3][::-1]]
+    found = graph.clustering(spark.createDataFrame(pairs + odd, "src long, dst long"))
+    assert "FlatMapGroupsInArrow" not in found._jdf.queryExecution().executedPlan().toString()
+    # On the ring each vertex has four neighbours, three pairs of which are joined.
+    expected = {i: (4, 3, 0.5) for i in range(300)} | {0: (5, 3, 0.3), 400: (2, 0, 0.0), 401: (1, 0, None)}
+    assert {r.vertex: (r.degree, r.n_triangles, r.coefficient) for r in found.collect()} == expected
